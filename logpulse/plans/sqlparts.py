@@ -32,7 +32,7 @@ SELECT p.* EXCLUDE (g, is_valid),
   CASE WHEN is_valid THEN g.method END AS method,
   CASE WHEN is_valid THEN g.path END AS path,
   CASE WHEN is_valid THEN g.protocol END AS protocol,
-  CASE WHEN is_valid THEN CAST(g.status AS INTEGER) END AS status,
+  CASE WHEN is_valid THEN TRY_CAST(g.status AS INTEGER) END AS status,
   CASE WHEN is_valid THEN TRY_CAST(g.bytes AS BIGINT) END AS bytes,
   is_valid
 FROM (

@@ -5,16 +5,18 @@ DuckDB is an optional dependency used only here, for verification.
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 TABLES = ("raw_log_records", "log_file_lines", "result_records")
 
 
-def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
+def run_sql(sql: str, data_dir: str) -> pa.Table:
     import duckdb
 
     con = duckdb.connect()
@@ -23,7 +25,7 @@ def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.execute(sql).to_arrow_table()
 
 
 def _norm_value(v):
@@ -35,35 +37,37 @@ def _norm_value(v):
         return round(v, 9)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
-    if isinstance(v, pd.Timestamp):
+    if isinstance(v, datetime.datetime):
         if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
-    if hasattr(v, "isoformat"):
+    if isinstance(v, datetime.date):
         return v.isoformat()
-    if hasattr(v, "item"):
-        return _norm_value(v.item())
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, list):
+        return tuple(_norm_value(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
     return v
 
 
-def normalize(pdf: pd.DataFrame) -> list[tuple]:
-    rows = []
-    for rec in pdf.astype(object).itertuples(index=False, name=None):
-        rows.append(tuple(None if (x is pd.NaT or (not isinstance(x, (bytes, str, list, tuple))
-                                                   and pd.isna(x))) else _norm_value(x) for x in rec))
+def normalize(table: pa.Table) -> list[tuple]:
+    cols = table.column_names
+    rows = [tuple(_norm_value(r[c]) for c in cols) for r in table.to_pylist()]
     return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
-def spark_rows(df: DataFrame) -> pd.DataFrame:
-    return df.toPandas()
+def spark_rows(df: DataFrame) -> pa.Table:
+    return df.toArrow()
 
 
 def diff(spark_df: DataFrame, sql: str, data_dir: str, float_tol: float = 1e-6) -> str | None:
     """None when the Spark result equals the SQL result as a multiset of rows, else a description."""
     got = spark_rows(spark_df)
     want = run_sql(sql, data_dir)
-    if list(got.columns) != list(want.columns):
-        return f"columns differ: {list(got.columns)} vs {list(want.columns)}"
+    if got.column_names != want.column_names:
+        return f"columns differ: {got.column_names} vs {want.column_names}"
     g, w = normalize(got), normalize(want)
     if len(g) != len(w):
         return f"row counts differ: spark {len(g)} vs sql {len(w)}"
