@@ -58,3 +58,25 @@ def local_hour(time_text: Column) -> Column:
     """Hour of day written in ``time_text``, or null if it is not ``dd/Mon/yyyy:HH:MM:SS`` or above 23."""
     h = _num(time_text, 13, 2)
     return F.when(time_text.rlike(TIME_TEXT_PATTERN) & (h <= 23), h)
+
+
+# Truncations in UTC, independent of the session time zone.
+
+def utc_minute(ts: Column) -> Column:
+    """``ts`` cut down to the whole UTC minute."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 60) * 60)
+
+
+def utc_hour(ts: Column) -> Column:
+    """``ts`` cut down to the whole UTC hour."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def utc_day(ts: Column) -> Column:
+    """UTC calendar date of ``ts``."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """Hour of the UTC day of ``ts``, 0 to 23."""
+    return (F.floor(F.unix_seconds(ts) / 3600) % 24).cast("int")

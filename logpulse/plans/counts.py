@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.functions.parsing import ascii_upper
-from logpulse.functions.timeparse import log_time
+from logpulse.functions.timeparse import log_time, utc_hour
 from logpulse.operators import counts as C
 from logpulse.operators.ranking import top_k
 from logpulse.operators.requests import valid_rows
@@ -231,7 +231,7 @@ FROM valid GROUP BY ALL"""
 def hourly_requests_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per UTC hour of the log's own time, per offset and status."""
     v = _valid(spark, data_dir, "hour", "tz", "status",
-               derived={"hour": F.date_trunc("hour", log_time(F.col("time_text"), F.col("tz")))})
+               derived={"hour": utc_hour(log_time(F.col("time_text"), F.col("tz")))})
     return v.where(F.col("hour").isNotNull()).groupBy("hour", "tz", "status").agg(
         F.count(F.lit(1)).alias("n"))
 

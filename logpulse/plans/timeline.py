@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions.parsing import ascii_lower, resource
+from logpulse.functions.timeparse import utc_hour, utc_minute
 from logpulse.operators.ranking import top_k
 from logpulse.operators.requests import valid_rows
 from logpulse.operators.sequences import previous_row, running_sum
@@ -36,7 +37,7 @@ def _on_time(df: DataFrame, max_lateness_seconds: int) -> DataFrame:
 
 def minute_counts(df: DataFrame) -> DataFrame:
     """Requests and 503s per (tz, UTC minute of log time)."""
-    return df.groupBy("tz", F.date_trunc("minute", "log_time").alias("window_start")).agg(
+    return df.groupBy("tz", utc_minute(F.col("log_time")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("status") == 503, 1)).alias("n_503"))
 
 
@@ -121,7 +122,7 @@ SELECT tz, to_timestamp(first * 3600) AS period_start, to_timestamp((last + 1) *
 def zone_503_anomalies(spark: SparkSession, data_dir: str, min_count: int = 10, k: float = 5.0) -> DataFrame:
     """Hours whose 503 count is far above the offset's median hour (median plus k median deviations)."""
     v = _timed(spark, data_dir, "tz", "status")
-    hourly = v.groupBy("tz", F.date_trunc("hour", "log_time").alias("hour")).agg(
+    hourly = v.groupBy("tz", utc_hour(F.col("log_time")).alias("hour")).agg(
         F.count(F.when(F.col("status") == 503, 1)).alias("c"))
     span = hourly.groupBy("tz").agg(F.min("hour").alias("h0"), F.max("hour").alias("h1"))
     dense = span.select("tz", F.explode(F.sequence("h0", "h1", F.expr("INTERVAL 1 HOUR"))).alias("hour"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.functions.parsing import ascii_lower, referrer_agent, referrer_site, resource, section
-from logpulse.functions.timeparse import local_hour, log_time
+from logpulse.functions.timeparse import local_hour, log_time, utc_day, utc_minute
 from logpulse.operators.ranking import top_k
 from logpulse.operators.requests import valid_rows
 from logpulse.plans.sqlparts import RECORDS_CTE, SUFFIX_RE, TIMED_CTE, TIME_RE, lower_ascii, utc_date
@@ -20,7 +20,7 @@ from logpulse.sources.tables import raw_log_records
 
 HOST = {"host_lc": ascii_lower(F.col("host"))}
 RESOURCE = {"resource": resource(F.col("path"))}
-LOG_DAY = {"day": F.to_date(log_time(F.col("time_text"), F.col("tz")))}
+LOG_DAY = {"day": utc_day(log_time(F.col("time_text"), F.col("tz")))}
 
 
 def _valid(spark: SparkSession, data_dir: str, *cols: str, derived: dict[str, Column] | None = None) -> DataFrame:
@@ -149,7 +149,7 @@ def host_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     v = _valid(spark, data_dir, "host_lc", "log_time", derived=HOST).where(F.col("log_time").isNotNull())
     return v.groupBy(F.col("host_lc").alias("host")).agg(
         F.min("log_time").alias("first_seen"), F.max("log_time").alias("last_seen"),
-        F.countDistinct(F.to_date("log_time")).alias("active_days"), _count().alias("requests"))
+        F.countDistinct(utc_day(F.col("log_time"))).alias("active_days"), _count().alias("requests"))
 
 
 HOST_FIRST_LAST_SEEN_SQL = f"""WITH {TIMED_CTE}
@@ -161,7 +161,7 @@ FROM timed_ok GROUP BY 1"""
 def new_hosts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hosts were first seen on each UTC day."""
     first = host_first_last_seen(spark, data_dir)
-    return first.groupBy(F.to_date("first_seen").alias("day")).agg(_count().alias("new_hosts"))
+    return first.groupBy(utc_day(F.col("first_seen")).alias("day")).agg(_count().alias("new_hosts"))
 
 
 NEW_HOSTS_PER_DAY_SQL = f"""WITH {TIMED_CTE},
@@ -201,7 +201,7 @@ def heavy_hitter_hosts(spark: SparkSession, data_dir: str, share: float = 0.01)
 def rate_limit_violations(spark: SparkSession, data_dir: str, limit: int = 30) -> DataFrame:
     """(host, UTC minute of log time) pairs with more than ``limit`` valid requests."""
     v = _valid(spark, data_dir, "host_lc", "minute",
-               derived={**HOST, "minute": F.date_trunc("minute", log_time(F.col("time_text"), F.col("tz")))})
+               derived={**HOST, "minute": utc_minute(log_time(F.col("time_text"), F.col("tz")))})
     v = v.where(F.col("minute").isNotNull())
     c = v.groupBy(F.col("host_lc").alias("host"), F.col("minute").alias("window_start")).agg(
         _count().alias("requests"))
