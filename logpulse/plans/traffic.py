@@ -18,9 +18,17 @@ from logpulse.operators.requests import valid_rows
 from logpulse.plans.sqlparts import RECORDS_CTE, SUFFIX_RE, TIMED_CTE, TIME_RE, lower_ascii, utc_date
 from logpulse.sources.tables import raw_log_records
 
-HOST = {"host_lc": ascii_lower(F.col("host"))}
-RESOURCE = {"resource": resource(F.col("path"))}
-LOG_DAY = {"day": utc_day(log_time(F.col("time_text"), F.col("tz")))}
+
+def _host() -> dict[str, Column]:
+    return {"host_lc": ascii_lower(F.col("host"))}
+
+
+def _resource() -> dict[str, Column]:
+    return {"resource": resource(F.col("path"))}
+
+
+def _log_day() -> dict[str, Column]:
+    return {"day": utc_day(log_time(F.col("time_text"), F.col("tz")))}
 
 
 def _valid(spark: SparkSession, data_dir: str, *cols: str, derived: dict[str, Column] | None = None) -> DataFrame:
@@ -37,7 +45,7 @@ def _count() -> Column:
 
 def top_hosts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k client hosts sending the most valid requests."""
-    v = _valid(spark, data_dir, "host_lc", derived=HOST)
+    v = _valid(spark, data_dir, "host_lc", derived=_host())
     c = v.groupBy(F.col("host_lc").alias("host")).agg(_count().alias("requests"))
     return top_k(c, k, [F.col("requests").desc(), F.col("host")]).select("rank", "host", "requests")
 
@@ -50,7 +58,7 @@ FROM c ORDER BY requests DESC, host LIMIT 10"""
 
 def top_paths(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most requested resources, query strings ignored."""
-    v = _valid(spark, data_dir, "resource", derived=RESOURCE)
+    v = _valid(spark, data_dir, "resource", derived=_resource())
     c = v.groupBy("resource").agg(_count().alias("requests"))
     return top_k(c, k, [F.col("requests").desc(), F.col("resource")]).select("rank", "resource", "requests")
 
@@ -63,7 +71,7 @@ FROM c ORDER BY requests DESC, resource LIMIT 10"""
 
 def top_404_paths(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k resources most often answered 404, with how many distinct hosts asked."""
-    v = _valid(spark, data_dir, "resource", "host_lc", "status", derived={**RESOURCE, **HOST})
+    v = _valid(spark, data_dir, "resource", "host_lc", "status", derived={**_resource(), **_host()})
     v = v.where(F.col("status") == 404)
     c = v.groupBy("resource").agg(_count().alias("misses"), F.countDistinct("host_lc").alias("hosts"))
     return top_k(c, k, [F.col("misses").desc(), F.col("resource")]).select("rank", "resource", "misses", "hosts")
@@ -79,7 +87,7 @@ FROM c ORDER BY misses DESC, resource LIMIT 10"""
 
 def top_hosts_per_zone(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """For every offset, the k hosts sending the most valid requests."""
-    v = _valid(spark, data_dir, "tz", "host_lc", derived=HOST)
+    v = _valid(spark, data_dir, "tz", "host_lc", derived=_host())
     c = v.groupBy("tz", F.col("host_lc").alias("host")).agg(_count().alias("requests"))
     return top_k(c, k, [F.col("requests").desc(), F.col("host")], by=["tz"]).select(
         "tz", "rank", "host", "requests")
@@ -93,7 +101,7 @@ SELECT tz, CAST(rank AS BIGINT) AS rank, host, requests FROM r WHERE rank <= 3""
 
 def top_503_per_day(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each UTC day of log time, the k offsets with the most 503 responses."""
-    v = _valid(spark, data_dir, "day", "tz", "status", derived=LOG_DAY)
+    v = _valid(spark, data_dir, "day", "tz", "status", derived=_log_day())
     v = v.where((F.col("status") == 503) & F.col("day").isNotNull())
     c = v.groupBy("day", "tz").agg(_count().alias("n_503"))
     return top_k(c, k, [F.col("n_503").desc(), F.col("tz")], by=["day"]).select("day", "rank", "tz", "n_503")
@@ -111,7 +119,7 @@ SELECT day, CAST(rank AS BIGINT) AS rank, tz, n_503 FROM r WHERE rank <= 5"""
 
 def distinct_hosts_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct client hosts and requests per offset."""
-    v = _valid(spark, data_dir, "tz", "host_lc", derived=HOST)
+    v = _valid(spark, data_dir, "tz", "host_lc", derived=_host())
     return v.groupBy("tz").agg(F.countDistinct("host_lc").alias("hosts"), _count().alias("requests"))
 
 
@@ -125,14 +133,14 @@ def approx_distinct_hosts_per_zone(spark: SparkSession, data_dir: str, rsd: floa
     Each task keeps one fixed-size sketch per offset, so the estimate needs
     no shuffle of host names at all, however many hosts there are.
     """
-    v = _valid(spark, data_dir, "tz", "host_lc", derived=HOST)
+    v = _valid(spark, data_dir, "tz", "host_lc", derived=_host())
     return v.groupBy("tz").agg(F.approx_count_distinct("host_lc", rsd).alias("hosts_estimate"),
                                _count().alias("requests"))
 
 
 def bytes_served_by_host_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes served per host and UTC day of log time."""
-    v = _valid(spark, data_dir, "host_lc", "day", "bytes", derived={**HOST, **LOG_DAY})
+    v = _valid(spark, data_dir, "host_lc", "day", "bytes", derived={**_host(), **_log_day()})
     v = v.where(F.col("day").isNotNull())
     return v.groupBy(F.col("host_lc").alias("host"), "day").agg(
         _count().alias("requests"), F.sum("bytes").alias("bytes"))
@@ -146,7 +154,7 @@ FROM timed_ok GROUP BY 1, 2"""
 
 def host_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: first and last log time, active UTC days and requests."""
-    v = _valid(spark, data_dir, "host_lc", "log_time", derived=HOST).where(F.col("log_time").isNotNull())
+    v = _valid(spark, data_dir, "host_lc", "log_time", derived=_host()).where(F.col("log_time").isNotNull())
     return v.groupBy(F.col("host_lc").alias("host")).agg(
         F.min("log_time").alias("first_seen"), F.max("log_time").alias("last_seen"),
         F.countDistinct(utc_day(F.col("log_time"))).alias("active_days"), _count().alias("requests"))
@@ -171,7 +179,7 @@ SELECT {utc_date('first_seen')} AS day, count(*) AS new_hosts FROM f GROUP BY 1"
 
 def scanner_hosts(spark: SparkSession, data_dir: str, threshold: int = 20) -> DataFrame:
     """Hosts that got 404 for at least ``threshold`` distinct resources."""
-    v = _valid(spark, data_dir, "host_lc", "resource", "status", derived={**HOST, **RESOURCE})
+    v = _valid(spark, data_dir, "host_lc", "resource", "status", derived={**_host(), **_resource()})
     agg = v.groupBy(F.col("host_lc").alias("host")).agg(
         F.countDistinct(F.when(F.col("status") == 404, F.col("resource"))).alias("missing_resources"),
         _count().alias("requests"))
@@ -192,7 +200,7 @@ def heavy_hitter_hosts(spark: SparkSession, data_dir: str, share: float = 0.01)
     Counts are exact: a partial aggregate per task, one shuffle of one row
     per (task, host), and the total as a scalar subquery.
     """
-    v = _valid(spark, data_dir, "host_lc", derived=HOST)
+    v = _valid(spark, data_dir, "host_lc", derived=_host())
     counts = v.groupBy(F.col("host_lc").alias("host")).agg(_count().alias("requests_estimate"))
     total = v.agg(_count()).scalar()
     return counts.where(F.col("requests_estimate") >= F.lit(share) * total)
@@ -201,7 +209,7 @@ def heavy_hitter_hosts(spark: SparkSession, data_dir: str, share: float = 0.01)
 def rate_limit_violations(spark: SparkSession, data_dir: str, limit: int = 30) -> DataFrame:
     """(host, UTC minute of log time) pairs with more than ``limit`` valid requests."""
     v = _valid(spark, data_dir, "host_lc", "minute",
-               derived={**HOST, "minute": utc_minute(log_time(F.col("time_text"), F.col("tz")))})
+               derived={**_host(), "minute": utc_minute(log_time(F.col("time_text"), F.col("tz")))})
     v = v.where(F.col("minute").isNotNull())
     c = v.groupBy(F.col("host_lc").alias("host"), F.col("minute").alias("window_start")).agg(
         _count().alias("requests"))
@@ -221,7 +229,7 @@ SELECT * FROM c WHERE requests > 30"""
 def user_agent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid Combined-format requests and distinct hosts per exact user-agent text."""
     v = _valid(spark, data_dir, "agent", "host_lc",
-               derived={**HOST, "agent": referrer_agent(F.col("value")).getField("agent")})
+               derived={**_host(), "agent": referrer_agent(F.col("value")).getField("agent")})
     v = v.where(F.col("agent").isNotNull())
     return v.groupBy("agent").agg(_count().alias("requests"), F.countDistinct("host_lc").alias("hosts"))
 
@@ -253,7 +261,7 @@ BOT_PATTERN = "(?i)(bot|crawl|spider)"
 def bot_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of log time, the share of valid requests whose agent declares a robot."""
     v = _valid(spark, data_dir, "day", "is_bot",
-               derived={**LOG_DAY,
+               derived={**_log_day(),
                         "is_bot": F.coalesce(referrer_agent(F.col("value")).getField("agent").rlike(BOT_PATTERN),
                                              F.lit(False))})
     v = v.where(F.col("day").isNotNull())
@@ -291,7 +299,7 @@ FROM h WHERE local_hour <= 23 GROUP BY 1, 2"""
 
 def zone_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offset and UTC day: requests, bytes, 503 responses and distinct hosts."""
-    v = _valid(spark, data_dir, "tz", "day", "bytes", "status", "host_lc", derived={**HOST, **LOG_DAY})
+    v = _valid(spark, data_dir, "tz", "day", "bytes", "status", "host_lc", derived={**_host(), **_log_day()})
     v = v.where(F.col("day").isNotNull())
     return v.groupBy("tz", "day").agg(
         _count().alias("requests"), F.sum("bytes").alias("bytes"),
