@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from logpulse import schemas
 from logpulse.functions.timeparse import log_time
-from logpulse.operators.requests import with_parsed
-from logpulse.streaming.analysis import analysis_stream
+from logpulse.operators.requests import DEFAULT_RAW_TOPIC, RECORD_KEY, topic_is, with_parsed
 from logpulse.streaming.common import table_stream
 
 MAX_LATENESS_SECONDS = 2 * 3600
@@ -24,14 +23,17 @@ CLOCK_SKEW_SECONDS = 15 * 60
 
 
 def minute_window_stream(records: DataFrame, max_lateness_seconds: int = MAX_LATENESS_SECONDS,
-                         clock_skew_seconds: int = CLOCK_SKEW_SECONDS) -> DataFrame:
+                         clock_skew_seconds: int = CLOCK_SKEW_SECONDS, topic: str = DEFAULT_RAW_TOPIC) -> DataFrame:
     """Streaming (tz, minute window) counts of kept valid requests and 503s."""
-    p = with_parsed(analysis_stream(records)).where("is_valid")
+    p = with_parsed(records.where(topic_is(topic))).where("is_valid")
     p = p.withColumn("log_time", log_time(F.col("time_text"), F.col("tz"))).where(F.col("log_time").isNotNull())
     lag = F.unix_micros("timestamp") - F.unix_micros("log_time")
     kept = p.where(lag <= F.lit(int(max_lateness_seconds) * 1_000_000).cast("bigint"))
     delay = f"{int(max_lateness_seconds + clock_skew_seconds)} seconds"
-    agg = kept.withWatermark("log_time", delay).groupBy("tz", F.window("log_time", "1 minute")).agg(
+    # Landed copies are identical, log time included, so one watermark serves both
+    # the de-duplication and the windows.
+    once = kept.withWatermark("log_time", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+    agg = once.groupBy("tz", F.window("log_time", "1 minute")).agg(
         F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("status") == 503, 1)).alias("n_503"))
     return agg.select("tz", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "requests", "n_503")
