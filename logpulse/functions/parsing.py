@@ -43,25 +43,34 @@ PARSED_FIELDS = ["host", "ident", "auth_user", "time_text", "tz", "method",
                  "path", "protocol", "status", "bytes"]
 
 
-def _rewrite(line: Column) -> Column:
+def rewrite_line(line: Column) -> Column:
+    """The one regular-expression pass over a line.
+
+    A matching line comes back as its ten whitespace-free fields joined by
+    single spaces, followed by the whitespace character found before the
+    offset; a line that does not match comes back unchanged.  The rewrite
+    is strictly shorter than a matching line (brackets, quotes and any
+    trailing text are dropped), so comparing lengths tells the two apart
+    without a second match.
+    """
     return F.regexp_replace(line, F.lit("(?s)" + LINE_PATTERN + ".*"), F.lit(_REWRITE))
 
 
-def parse_line(line: Column) -> Column:
-    """Parse a line column into a struct of the ten fields plus ``is_valid``.
+def split_rewrite(rewritten: Column, line: Column) -> Column:
+    """Struct of the rewrite cut into its 11 parts and whether the line matched at all."""
+    return F.struct(F.split(rewritten, " ", 11).alias("parts"),
+                    (F.length(rewritten) < F.length(line)).alias("matched"))
 
-    The regular expression runs once per line.  A line that does not match is
-    returned unchanged by ``regexp_replace``; a line that matches comes back
-    strictly shorter (brackets, quotes and any trailing text are dropped), so
-    comparing lengths tells the two apart without a second match.  A size
-    beyond 2^63-1 makes the line invalid.  Invalid and null lines give null
-    fields and ``is_valid = false``.
+
+def fields_from_parts(split: Column) -> Column:
+    """Struct of the ten parsed fields and ``is_valid`` from ``split_rewrite``'s result.
+
+    A size beyond 2^63-1 makes the line invalid.  Invalid and null lines
+    give null fields and ``is_valid = false``.
     """
-    rewritten = _rewrite(line)
-    parts = F.split(rewritten, " ", 11)
-    matched = F.length(rewritten) < F.length(line)
+    parts = split.getField("parts")
     size = parts.getItem(9).try_cast("bigint")
-    valid = F.coalesce(matched & size.isNotNull(), F.lit(False))
+    valid = F.coalesce(split.getField("matched") & size.isNotNull(), F.lit(False))
 
     def field(i: int) -> Column:
         return F.when(valid, parts.getItem(i))
@@ -81,6 +90,16 @@ def parse_line(line: Column) -> Column:
     )
 
 
+def parse_line(line: Column) -> Column:
+    """Parse a line column into a struct of the ten fields plus ``is_valid``.
+
+    As one expression this repeats the rewrite for every field; on a
+    DataFrame use ``logpulse.operators.requests.with_parsed``, which runs
+    the regular expression once per row.
+    """
+    return fields_from_parts(split_rewrite(rewrite_line(line), line))
+
+
 def zone_status_label(tz: Column, status: Column) -> Column:
     """The changelog label of a key: offset, a plus sign and the status, e.g. ``-0400+503``."""
     return F.concat(tz, F.lit("+"), status.cast("string"))

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.functions.parsing import PARSED_FIELDS, parse_line, zone_status_label
+from logpulse.functions.parsing import (PARSED_FIELDS, fields_from_parts, rewrite_line, split_rewrite,
+                                        zone_status_label)
 from logpulse.functions.timeparse import lag_seconds, log_time
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -42,12 +43,35 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_KEY)
 
 
+def once_per_row(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` holding ``expr``, evaluated exactly once per row.
+
+    Catalyst copies a projected expression into every filter it pushes
+    below the projection, and into every later expression that uses it.
+    For an expensive expression such as a regular-expression pass that
+    would repeat the work; producing it from a one-element ``explode``
+    makes it a generated column, which nothing is pushed below.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def with_parsed(df: DataFrame, line_col: str = "value") -> DataFrame:
-    """Add the ten parsed fields and ``is_valid`` for the line in ``line_col``."""
-    parsed = df.withColumn("_req", parse_line(F.col(line_col)))
+    """Add the ten parsed fields and ``is_valid`` for the line in ``line_col``.
+
+    The line's regular expression runs once per row; the fields are cut
+    from its result with cheap string functions.
+    """
+    staged = once_per_row(df, "_rw", rewrite_line(F.col(line_col)))
+    staged = once_per_row(staged, "_split", split_rewrite(F.col("_rw"), F.col(line_col)))
+    parsed = staged.select(*df.columns, fields_from_parts(F.col("_split")).alias("_req"))
     return parsed.select(*df.columns, *[F.col(f"_req.{c}").alias(c) for c in PARSED_FIELDS + ["is_valid"]])
 
 
+def with_log_time(df: DataFrame) -> DataFrame:
+    """Add ``log_time`` (from ``time_text`` and ``tz``), computed once per row even under filters."""
+    return once_per_row(df, "log_time", log_time(F.col("time_text"), F.col("tz")))
+
+
 def parse_access_log(raw: DataFrame, topic: str = DEFAULT_RAW_TOPIC) -> DataFrame:
     """One row per distinct raw record with its parsed fields and validity flag."""
     recs = with_parsed(raw_topic(raw, topic))

@@ -11,9 +11,14 @@ levels:
    needs from the chunks before it (a count, a maximum, the last row); a
    window over these summaries is cheap, as their number grows with the
    span of the ordering column, not with the row count;
-3. a join on (group, chunk) brings that carry back.  The large side is
-   already partitioned by (group, chunk) from step 1, so only the summary
-   side is shuffled for the join.
+3. a join on (group, chunk) brings that carry back.
+
+The summaries are aggregated from the window output of step 1 (each
+summary reads a window column, so Catalyst cannot prune the window away
+and re-plan the summary from the raw input).  That output is already
+partitioned by (group, chunk), so the input is read and shuffled once (the
+second reader reuses the first one's shuffle) and only the small summary
+side is shuffled for the join.
 
 The chunk column must be non-decreasing along the order within a group.
 """
@@ -38,7 +43,7 @@ def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: C
     d = _with_chunk(df, chunk)
     w = Window.partitionBy(*by, CHUNK).orderBy(*order)
     d = d.withColumn("_local", F.row_number().over(w))
-    sizes = d.groupBy(*by, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = d.groupBy(*by, CHUNK).agg(F.max("_local").alias("_n"))
     before = sizes.select(*by, CHUNK, F.coalesce(
         F.sum("_n").over(Window.partitionBy(*by).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_base"))
@@ -52,7 +57,7 @@ def prior_max(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: Col
     d = _with_chunk(df, chunk)
     w = Window.partitionBy(*by, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_local", F.max(value).over(w))
-    maxes = d.groupBy(*by, CHUNK).agg(F.max(value).alias("_m"))
+    maxes = d.groupBy(*by, CHUNK).agg(F.max(F.greatest("_local", value)).alias("_m"))
     before = maxes.select(*by, CHUNK, F.max("_m").over(
         Window.partitionBy(*by).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)).alias("_base"))
     joined = d.join(before, on=[*by, CHUNK], how="inner")
@@ -70,7 +75,7 @@ def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk:
     w = Window.partitionBy(*by, CHUNK).orderBy(*order)
     d = d.select("*", F.row_number().over(w).alias("_rn"),
                  *[F.lag(c).over(w).alias(prefix + c) for c in carry])
-    last = d.groupBy(*by, CHUNK).agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
+    last = d.groupBy(*by, CHUNK).agg(F.max_by(F.struct(*carry), "_rn").alias("_last"))
     before = last.select(*by, CHUNK, F.lag("_last").over(Window.partitionBy(*by).orderBy(CHUNK)).alias("_before"))
     joined = d.join(before, on=[*by, CHUNK], how="inner")
     for c in carry:
@@ -85,7 +90,7 @@ def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: C
     d = _with_chunk(df, chunk)
     w = Window.partitionBy(*by, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_local", F.sum(value).over(w))
-    sums = d.groupBy(*by, CHUNK).agg(F.sum(value).alias("_s"))
+    sums = d.groupBy(*by, CHUNK).agg(F.max_by("_local", F.struct(*order)).alias("_s"))
     before = sums.select(*by, CHUNK, F.coalesce(F.sum("_s").over(
         Window.partitionBy(*by).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"))
     joined = d.join(before, on=[*by, CHUNK], how="inner")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.timeparse import log_time
 from logpulse.operators.repeats import rows_with_repeats
-from logpulse.operators.requests import DEFAULT_RAW_TOPIC, with_parsed
+from logpulse.operators.requests import DEFAULT_RAW_TOPIC, with_log_time, with_parsed
 from logpulse.operators.sequences import previous_row, prior_max, row_numbers
 from logpulse.plans import counts
 from logpulse.plans.sqlparts import RECORDS_CTE, log_time_sql, parse_sql
@@ -133,9 +133,8 @@ FROM q GROUP BY file_name"""
 
 def out_of_order_lines(spark: SparkSession, data_dir: str, min_behind_seconds: float = 60) -> DataFrame:
     """Lines whose log time is over a minute behind the latest log time of earlier lines of the file."""
-    p = _parsed_lines(spark, data_dir).where("is_valid").select(
-        "file_name", "byte_offset", log_time(F.col("time_text"), F.col("tz")).alias("log_time"))
-    p = p.where(F.col("log_time").isNotNull())
+    p = with_log_time(_parsed_lines(spark, data_dir).where("is_valid"))
+    p = p.select("file_name", "byte_offset", "log_time").where(F.col("log_time").isNotNull())
     p = prior_max(p, by=["file_name"], order=["byte_offset"], chunk=_chunk(), value="log_time")
     behind = (F.unix_micros("prior_max") - F.unix_micros("log_time")) / F.lit(1e6)
     return p.select("file_name", "byte_offset", "log_time", "prior_max", behind.alias("behind_seconds")).where(

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse import schemas
-from logpulse.functions.timeparse import log_time
-from logpulse.operators.requests import DEFAULT_RAW_TOPIC, RECORD_KEY, topic_is, with_parsed
+from logpulse.operators.requests import DEFAULT_RAW_TOPIC, RECORD_KEY, topic_is, with_log_time, with_parsed
 from logpulse.streaming.common import table_stream
 
 MAX_LATENESS_SECONDS = 2 * 3600
@@ -26,7 +25,7 @@ def minute_window_stream(records: DataFrame, max_lateness_seconds: int = MAX_LAT
                          clock_skew_seconds: int = CLOCK_SKEW_SECONDS, topic: str = DEFAULT_RAW_TOPIC) -> DataFrame:
     """Streaming (tz, minute window) counts of kept valid requests and 503s."""
     p = with_parsed(records.where(topic_is(topic))).where("is_valid")
-    p = p.withColumn("log_time", log_time(F.col("time_text"), F.col("tz"))).where(F.col("log_time").isNotNull())
+    p = with_log_time(p).where(F.col("log_time").isNotNull())
     lag = F.unix_micros("timestamp") - F.unix_micros("log_time")
     kept = p.where(lag <= F.lit(int(max_lateness_seconds) * 1_000_000).cast("bigint"))
     delay = f"{int(max_lateness_seconds + clock_skew_seconds)} seconds"
