@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from logpulse.functions.parsing import ascii_upper
 from logpulse.functions.timeparse import log_time, utc_hour
 from logpulse.operators import counts as C
+from logpulse.operators.changelog import published_messages
 from logpulse.operators.ranking import top_k
 from logpulse.operators.requests import valid_rows
 from logpulse.plans.sqlparts import RECORDS_CTE, TIMED_CTE, upper_ascii, utc_trunc
@@ -238,3 +239,38 @@ def hourly_requests_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOURLY_REQUESTS_UTC_SQL = f"""WITH {TIMED_CTE}
 SELECT {utc_trunc('hour', 'log_time')} AS hour, tz, status, count(*) AS n FROM timed_ok GROUP BY ALL"""
+
+
+# --------------------------------------------------------------------------
+# Changelog messages, recomputed in batch
+# --------------------------------------------------------------------------
+
+def _messages(spark: SparkSession, data_dir: str, message_type: str) -> DataFrame:
+    return published_messages(running_counts(spark, data_dir), message_type)
+
+
+def counts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every counts message the analysis sends: one per batch with valid lines, keys in order."""
+    return _messages(spark, data_dir, "TimeZoneResponseCodeCounts")
+
+
+def top_503_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every top-five message the analysis sends: one per batch with a 503, highest total first."""
+    return _messages(spark, data_dir, "TopTimeZone503")
+
+
+_ENTRY = "'(' || tz || '+' || CAST(status AS VARCHAR) || ',' || CAST(total AS VARCHAR) || ')'"
+
+_RUNNING = f"""{RECORDS_CTE},
+bc AS (SELECT batch_id, tz, status, count(*) AS n FROM valid GROUP BY ALL),
+rt AS (SELECT batch_id, tz, status,
+         CAST(sum(n) OVER (PARTITION BY tz, status ORDER BY batch_id) AS BIGINT) AS total FROM bc)"""
+
+COUNTS_PUBLISH_SQL = f"""WITH {_RUNNING}
+SELECT batch_id, 'TimeZoneResponseCodeCounts' AS message_type,
+  '[' || string_agg({_ENTRY}, ', ' ORDER BY tz, status) || ']' AS value FROM rt GROUP BY batch_id"""
+
+TOP_503_PUBLISH_SQL = f"""WITH {_RUNNING},
+tk AS (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY total DESC, tz) AS rank FROM rt WHERE status = 503)
+SELECT batch_id, 'TopTimeZone503' AS message_type,
+  '[' || string_agg({_ENTRY}, ', ' ORDER BY rank) || ']' AS value FROM tk WHERE rank <= 5 GROUP BY batch_id"""

@@ -84,6 +84,17 @@ SELECT 'raw_access_logs' AS topic, file_name, line_no, upper(lpad(printf('%x', l
 FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY byte_offset) AS line_no FROM log_file_lines)"""
 
 
+def raw_topic_publish(spark: SparkSession, data_dir: str, topic: str = DEFAULT_RAW_TOPIC) -> DataFrame:
+    """The Kafka records the file loader writes: topic, 4-byte key (as hex text) and line value."""
+    r = file_to_topic_ingest(spark, data_dir, topic)
+    return r.select("topic", F.col("key_hex").alias("key"), "value")
+
+
+RAW_TOPIC_PUBLISH_SQL = """
+SELECT 'raw_access_logs' AS topic, upper(lpad(printf('%x', line_no), 8, '0')) AS key, line AS value
+FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY byte_offset) AS line_no FROM log_file_lines)"""
+
+
 def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_parsed(log_file_lines(spark, data_dir), "line")
 
