@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logpulse.operators.requests import once_per_row
+
 COUNTS_TYPE = "TimeZoneResponseCodeCounts"
 TOP_TYPE = "TopTimeZone503"
 RESULT_TOPIC = "access_log_results"
@@ -33,30 +35,34 @@ def route(results: DataFrame, topic: str = RESULT_TOPIC) -> DataFrame:
     return kept.select("partition", "offset", "timestamp", "key", "value", view.alias("view"))
 
 
+# One list entry: an optional opening parenthesis, the label (offset text, a plus sign
+# and the status) before the first comma, the total, an optional closing parenthesis.
+ENTRY_PARTS = r"^\(?([^,]*)\+([0-9]+),([+-]?[0-9]+)\)?$"
+
+
 def unpack(routed: DataFrame) -> DataFrame:
     """One row per usable (tz, status, total) entry of each message, with its 1-based list position.
 
     The list brackets are removed and the text split on ``", "``; an entry
     ``(K,T)`` is kept when it has a comma, T is an integer and K ends in a
     plus sign and an integer status; tz is the text of K before that last
-    plus sign.  Positions count skipped entries too.
+    plus sign.  Positions count skipped entries too.  The entry pattern is
+    applied once per entry, before the filter on its result.
     """
     inner = F.regexp_replace(F.col("value"), r"^\[|\]$", "")
     exploded = routed.select("partition", "offset", "timestamp", F.col("key").alias("message_type"),
                              F.posexplode(F.split(inner, ", ")).alias("pos", "entry"))
-    body = F.regexp_replace(F.col("entry"), r"^\(|\)$", "")
-    label = F.substring_index(body, ",", 1)
-    total_text = F.regexp_extract(body, r"^[^,]*,(.*)$", 1)
-    has_comma = body.contains(",")
-    total_ok = total_text.rlike(r"^[+-]?[0-9]+$")
-    status_text = F.regexp_extract(label, r"\+([0-9]+)$", 1)
-    tz = F.regexp_extract(label, r"^(.*)\+[0-9]+$", 1)
-    out = exploded.select(
+    e = F.col("entry")
+    parts = F.struct(F.regexp_extract(e, ENTRY_PARTS, 1).alias("tz"),
+                     F.regexp_extract(e, ENTRY_PARTS, 2).alias("status"),
+                     F.regexp_extract(e, ENTRY_PARTS, 3).alias("total"))
+    staged = once_per_row(exploded, "_e", parts)
+    out = staged.select(
         "partition", "offset", "timestamp", "message_type",
         (F.col("pos") + 1).cast("int").alias("entry_pos"),
-        tz.alias("tz"),
-        status_text.try_cast("int").alias("status"),
-        F.when(has_comma & total_ok, total_text.try_cast("bigint")).alias("total"),
+        F.col("_e.tz").alias("tz"),
+        F.col("_e.status").try_cast("int").alias("status"),
+        F.col("_e.total").try_cast("bigint").alias("total"),
     )
     return out.where(F.col("total").isNotNull() & F.col("status").isNotNull())
 
