@@ -39,8 +39,16 @@ def raw_topic(raw: DataFrame, topic: str = DEFAULT_RAW_TOPIC) -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies of a landed row are identical, so any one is kept."""
-    return df.dropDuplicates(RECORD_KEY)
+    """One row per (topic, partition, offset) of a projection of raw records.
+
+    Copies of a landed record are identical in every column, and every
+    other column of ``df`` is computed from its row, so removing whole-row
+    duplicates keeps exactly one row per key.  A whole-row ``distinct`` is a
+    hash aggregate (partial per task, then final); dropping duplicates by
+    the key alone would carry the other columns in ``first`` buffers, which
+    Spark runs as a slower sort-based aggregate.
+    """
+    return df.distinct()
 
 
 def once_per_row(df: DataFrame, name: str, expr: Column) -> DataFrame:
@@ -85,20 +93,28 @@ def valid_rows(raw: DataFrame, *columns: str, topic: str = DEFAULT_RAW_TOPIC,
     A column is a raw or parsed column, ``log_time``, or a name in
     ``derived`` mapped to an expression over those.  Parsing, the validity
     filter and every derived expression run before the de-duplication
-    shuffle, and only the named columns travel through it.
+    shuffle, and only the named columns travel through it.  Computed
+    columns are evaluated once per row, even when a later filter on them is
+    pushed below the de-duplication.
     """
     recs = with_parsed(raw_topic(raw, topic)).where("is_valid")
-    exprs = []
+    plain, computed = [], []
     for c in columns:
         if c in RECORD_KEY:
             continue
         if derived and c in derived:
-            exprs.append(derived[c].alias(c))
+            computed.append(derived[c].alias(c))
         elif c == "log_time":
-            exprs.append(log_time(F.col("time_text"), F.col("tz")).alias(c))
+            computed.append(log_time(F.col("time_text"), F.col("tz")).alias(c))
         else:
-            exprs.append(F.col(c))
-    return distinct_records(recs.select(*RECORD_KEY, *exprs))
+            plain.append(c)
+    if computed:
+        recs = once_per_row(recs, "_derived", F.struct(*computed))
+        cols = [F.col(c) if c in plain else F.col(f"_derived.{c}").alias(c)
+                for c in columns if c not in RECORD_KEY]
+    else:
+        cols = [F.col(c) for c in plain]
+    return distinct_records(recs.select(*RECORD_KEY, *cols))
 
 
 def valid_requests(raw: DataFrame, topic: str = DEFAULT_RAW_TOPIC) -> DataFrame:
