@@ -108,8 +108,11 @@ def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = distinct_records(raw_topic(raw).where(F.col("key").isNotNull() & F.col("value").isNotNull())
                             .select(*RECORD_KEY, "key", "value"))
     cand = rows_with_repeats(recs, by=["topic", "partition"], compared=["key", "value"])
-    w = Window.partitionBy("topic", "partition", "key", "value")
-    first = cand.withColumn("first_offset", F.min("offset").over(w))
+    # An aggregate and a join rather than a window: a line sent very many times
+    # is then split across tasks (partial minimum, adaptive skew-join splitting).
+    line = ["topic", "partition", "key", "value"]
+    firsts = cand.groupBy(*line).agg(F.min("offset").alias("first_offset"))
+    first = cand.join(firsts, line)
     return first.where(F.col("offset") > F.col("first_offset")).select(*RECORD_KEY, "first_offset")
 
 
