@@ -40,7 +40,7 @@ def batch_messages(totals: DataFrame, top_n: int = 5, negative_zones_only: bool
     """The changelog messages (``batch_id``, ``message_type``, ``value``) of each batch's totals.
 
     ``negative_zones_only`` keeps offsets starting with ``+`` out of the top
-    list, as the original analysis did.
+    list (the compatibility mode of ``top_503_reference_mode``).
     """
     label = zone_status_label(F.col("tz"), F.col("status"))
     counts = totals.groupBy("batch_id").agg(

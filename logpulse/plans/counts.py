@@ -101,9 +101,8 @@ SELECT batch_id, CAST(rank AS BIGINT) AS rank, tz, total FROM rk WHERE rank <= 5
 def top_503_reference_mode(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Per-batch top 503 offsets where offsets starting with ``+`` never count as 503.
 
-    The original job split the label ``tz+status`` on plus signs and compared
-    the second piece with 503, which never matches for a positive offset;
-    this job keeps that behaviour so its output can be compared with it.
+    A compatibility mode for consumers of messages published by labels
+    split on plus signs, where a positive offset never reads as a 503.
     """
     running = running_503_counts(spark, data_dir).where(F.col("tz").startswith("-"))
     return _top_503_batches(running, k)
