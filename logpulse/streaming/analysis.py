@@ -53,6 +53,10 @@ class LogAnalysis:
     def __call__(self, micro: DataFrame, epoch: int) -> None:
         empty = self.spark.createDataFrame([], TOTALS_SCHEMA)
         previous = read_snapshot(self.spark, self.state_dir, epoch - 1, empty)
+        if micro.isEmpty():
+            # A batch run only to advance the watermark: no messages, same totals.
+            write_epoch(previous, self.state_dir, epoch)
+            return
         valid = valid_rows(micro, self.batch_col, "tz", "status")
         totals = batch_totals(valid, previous, self.batch_col).persist()
         try:

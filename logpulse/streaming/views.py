@@ -63,6 +63,10 @@ class ViewUpdater:
                                         self.spark.createDataFrame([], COUNTS_STATE))
             prev_board = read_snapshot(self.spark, self.board_dir, epoch - 1,
                                        self.spark.createDataFrame([], BOARD_STATE))
+            if micro.isEmpty():
+                write_epoch(prev_counts, self.counts_dir, epoch)
+                write_epoch(prev_board, self.board_dir, epoch)
+                return
             counts = merge_latest(prev_counts, entries.where(F.col("message_type") == M.COUNTS_TYPE),
                                   ["tz", "status"], _counts_order())
             board = merge_latest(prev_board, entries.where(F.col("message_type") == M.TOP_TYPE), ["tz"],
