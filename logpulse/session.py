@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # shuffle sizes from runtime statistics and splits skewed join partitions;
+# streaming state lives in RocksDB on executor disks rather than in memory;
 # times are read and written in UTC.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logpulse import schemas
 from logpulse.functions.timeparse import utc_day
-from logpulse.operators.requests import DEFAULT_RAW_TOPIC, RECORD_KEY, topic_matches
+from logpulse.operators.requests import DEFAULT_RAW_TOPIC, RECORD_KEY, distinct_records, topic_matches
 from logpulse.session import new_subfolder
 from logpulse.streaming.common import run_until_caught_up, table_stream
 
@@ -38,13 +38,18 @@ class Landing:
         self.pattern = pattern
 
     def __call__(self, micro: DataFrame, epoch: int) -> None:
-        recs = micro.where(topic_matches(self.pattern)).select(*LANDED_COLUMNS).dropDuplicates(RECORD_KEY)
+        recs = distinct_records(micro.where(topic_matches(self.pattern)).select(*LANDED_COLUMNS))
         recs = recs.withColumn("arrival_day", utc_day(F.col("timestamp"))).persist()
         try:
             existing = _landed(self.spark, self.table)
             if existing is not None:
-                days = [r[0] for r in recs.select("arrival_day").distinct().collect()]
-                keys = existing.where(F.col("arrival_day").isin(days)).select(*RECORD_KEY)
+                # Copies share their arrival time, so only landed rows of the same
+                # arrival days (partition pruning) and time range (row-group
+                # statistics) can match; the micro-batch's span is one small row.
+                span = recs.agg(F.collect_set("arrival_day").alias("days"), F.min("timestamp").alias("lo"),
+                                F.max("timestamp").alias("hi")).first()
+                keys = existing.where(F.col("arrival_day").isin(span.days)
+                                      & F.col("timestamp").between(span.lo, span.hi)).select(*RECORD_KEY)
                 recs_new = recs.join(keys, RECORD_KEY, "left_anti")
             else:
                 recs_new = recs
