@@ -214,3 +214,21 @@ def test_minute_windows_stream_writes_only_final_windows(spark, sf_dir):
     last = max(w[1] for w in want)
     settled = {w for w in want if w[2] <= last - dt.timedelta(hours=3)}
     assert settled <= got
+
+
+def test_published_messages_fold_into_the_expected_board(spark, f3_folder):
+    run = tempfile.mkdtemp(prefix="analysis-")
+    msgs = _run_analysis(spark, f3_folder.path, run)
+    rows = []
+    for (batch, kind), value in sorted(msgs.items()):
+        part = 0 if kind == "TimeZoneResponseCodeCounts" else 1
+        rows.append(("access_log_results", part, batch, kind, value, T0 + dt.timedelta(minutes=batch)))
+    topic = spark.createDataFrame(rows, schemas.RESULT_RECORDS)
+    handler = ViewUpdater(spark, tempfile.mkdtemp(prefix="views-"))
+    handler(topic, 0)
+    views = handler.views(0)
+    board = [(r.tz, r.total) for r in views.where("view = 'top_503'").orderBy("position").collect()]
+    assert board == [("-0500", 8), ("-0800", 4), ("-1000", 2), ("+0530", 9), ("-0400", 7), ("-0600", 5),
+                     ("-0700", 4)]
+    counts_view = {(r.tz, r.status): r.total for r in views.where("view = 'counts'").collect()}
+    assert counts_view[("-0400", 200)] == 3 and counts_view[("-0500", 503)] == 8
