@@ -33,65 +33,73 @@ from pyspark.sql import functions as F
 CHUNK = "_chunk"
 
 
-def _with_chunk(df: DataFrame, chunk: Column) -> DataFrame:
-    return df.withColumn(CHUNK, chunk)
+def _with_chunk(df: DataFrame, chunk: Column | str) -> tuple[DataFrame, str, list[str]]:
+    """The frame with its chunk column, that column's name, and what to drop afterwards.
+
+    ``chunk`` is an expression, or the name of a chunk column already in
+    ``df``; reusing one column across several operators lets Spark keep
+    the (group, chunk) partitioning from one to the next.
+    """
+    if isinstance(chunk, str):
+        return df, chunk, []
+    return df.withColumn(CHUNK, chunk), CHUNK, [CHUNK]
 
 
-def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: Column,
+def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: Column | str,
                 out: str = "row_no") -> DataFrame:
     """Number rows from 1 within each group of ``by`` in ``order``, without gaps."""
-    d = _with_chunk(df, chunk)
-    w = Window.partitionBy(*by, CHUNK).orderBy(*order)
+    d, ck, extra = _with_chunk(df, chunk)
+    w = Window.partitionBy(*by, ck).orderBy(*order)
     d = d.withColumn("_local", F.row_number().over(w))
-    sizes = d.groupBy(*by, CHUNK).agg(F.max("_local").alias("_n"))
-    before = sizes.select(*by, CHUNK, F.coalesce(
-        F.sum("_n").over(Window.partitionBy(*by).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)),
+    sizes = d.groupBy(*by, ck).agg(F.max("_local").alias("_n"))
+    before = sizes.select(*by, ck, F.coalesce(
+        F.sum("_n").over(Window.partitionBy(*by).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_base"))
-    joined = d.join(before, on=[*by, CHUNK], how="inner")
-    return joined.withColumn(out, (F.col("_base") + F.col("_local")).cast("bigint")).drop("_local", "_base", CHUNK)
+    joined = d.join(before, on=[*by, ck], how="inner")
+    return joined.withColumn(out, (F.col("_base") + F.col("_local")).cast("bigint")).drop("_local", "_base", *extra)
 
 
-def prior_max(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: Column, value: str,
+def prior_max(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: Column | str, value: str,
               out: str = "prior_max") -> DataFrame:
     """Largest ``value`` among the rows before each row of its group (null for the first)."""
-    d = _with_chunk(df, chunk)
-    w = Window.partitionBy(*by, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    d, ck, extra = _with_chunk(df, chunk)
+    w = Window.partitionBy(*by, ck).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_local", F.max(value).over(w))
-    maxes = d.groupBy(*by, CHUNK).agg(F.max(F.greatest("_local", value)).alias("_m"))
-    before = maxes.select(*by, CHUNK, F.max("_m").over(
-        Window.partitionBy(*by).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)).alias("_base"))
-    joined = d.join(before, on=[*by, CHUNK], how="inner")
-    return joined.withColumn(out, F.greatest("_local", "_base")).drop("_local", "_base", CHUNK)
+    maxes = d.groupBy(*by, ck).agg(F.max(F.greatest("_local", value)).alias("_m"))
+    before = maxes.select(*by, ck, F.max("_m").over(
+        Window.partitionBy(*by).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)).alias("_base"))
+    joined = d.join(before, on=[*by, ck], how="inner")
+    return joined.withColumn(out, F.greatest("_local", "_base")).drop("_local", "_base", *extra)
 
 
-def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: Column,
+def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: Column | str,
                  carry: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous row of the group.
 
     The previous row of a chunk's first row is the last row of the nearest
     earlier chunk of the same group that has rows.
     """
-    d = _with_chunk(df, chunk)
-    w = Window.partitionBy(*by, CHUNK).orderBy(*order)
+    d, ck, extra = _with_chunk(df, chunk)
+    w = Window.partitionBy(*by, ck).orderBy(*order)
     d = d.select("*", F.row_number().over(w).alias("_rn"),
                  *[F.lag(c).over(w).alias(prefix + c) for c in carry])
-    last = d.groupBy(*by, CHUNK).agg(F.max_by(F.struct(*carry), "_rn").alias("_last"))
-    before = last.select(*by, CHUNK, F.lag("_last").over(Window.partitionBy(*by).orderBy(CHUNK)).alias("_before"))
-    joined = d.join(before, on=[*by, CHUNK], how="inner")
+    last = d.groupBy(*by, ck).agg(F.max_by(F.struct(*carry), "_rn").alias("_last"))
+    before = last.select(*by, ck, F.lag("_last").over(Window.partitionBy(*by).orderBy(ck)).alias("_before"))
+    joined = d.join(before, on=[*by, ck], how="inner")
     for c in carry:
         joined = joined.withColumn(prefix + c, F.when(F.col("_rn") == 1, F.col("_before").getField(c))
                                    .otherwise(F.col(prefix + c)))
-    return joined.drop("_rn", "_before", CHUNK)
+    return joined.drop("_rn", "_before", *extra)
 
 
-def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: Column, value: str,
+def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: Column | str, value: str,
                 out: str = "running") -> DataFrame:
     """Sum of ``value`` over each row and all rows before it in its group."""
-    d = _with_chunk(df, chunk)
-    w = Window.partitionBy(*by, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d, ck, extra = _with_chunk(df, chunk)
+    w = Window.partitionBy(*by, ck).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_local", F.sum(value).over(w))
-    sums = d.groupBy(*by, CHUNK).agg(F.max_by("_local", F.struct(*order)).alias("_s"))
-    before = sums.select(*by, CHUNK, F.coalesce(F.sum("_s").over(
-        Window.partitionBy(*by).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"))
-    joined = d.join(before, on=[*by, CHUNK], how="inner")
-    return joined.withColumn(out, F.col("_base") + F.col("_local")).drop("_local", "_base", CHUNK)
+    sums = d.groupBy(*by, ck).agg(F.max_by("_local", F.struct(*order)).alias("_s"))
+    before = sums.select(*by, ck, F.coalesce(F.sum("_s").over(
+        Window.partitionBy(*by).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"))
+    joined = d.join(before, on=[*by, ck], how="inner")
+    return joined.withColumn(out, F.col("_base") + F.col("_local")).drop("_local", "_base", *extra)

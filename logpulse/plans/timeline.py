@@ -162,13 +162,15 @@ def sessionized(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_G
     """
     v = _timed(spark, data_dir, "host_lc", "resource", "bytes",
                derived={"host_lc": ascii_lower(F.col("host")), "resource": resource(F.col("path"))})
-    v = v.withColumnRenamed("host_lc", "host")
-    chunk = F.floor(F.unix_seconds("log_time") / TIME_CHUNK_SECONDS)
-    p = previous_row(v, by=["host"], order=SESSION_ORDER, chunk=chunk, carry=["log_time", "resource"])
+    # One chunk column for both passes, so the second keeps the first one's partitioning.
+    v = v.withColumnRenamed("host_lc", "host").withColumn(
+        "_tchunk", F.floor(F.unix_seconds("log_time") / TIME_CHUNK_SECONDS))
+    p = previous_row(v, by=["host"], order=SESSION_ORDER, chunk="_tchunk", carry=["log_time", "resource"])
     gap = F.unix_micros("log_time") - F.unix_micros("prev_log_time")
     p = p.withColumn("new_session", F.when(F.col("prev_log_time").isNull() | (gap > gap_seconds * 1_000_000), 1)
                      .otherwise(0))
-    return running_sum(p, by=["host"], order=SESSION_ORDER, chunk=chunk, value="new_session", out="session_no")
+    s = running_sum(p, by=["host"], order=SESSION_ORDER, chunk="_tchunk", value="new_session", out="session_no")
+    return s.drop("_tchunk")
 
 
 def host_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
