@@ -17,6 +17,7 @@ from logpulse.operators.requests import DEFAULT_RAW_TOPIC, with_log_time, with_p
 from logpulse.operators.sequences import previous_row, prior_max, row_numbers
 from logpulse.plans import counts
 from logpulse.plans.sqlparts import RECORDS_CTE, log_time_sql, parse_sql
+from logpulse.sources.files import read_text_lines
 from logpulse.sources.tables import log_file_lines
 from logpulse.sources.topics import MAX_LINE_NUMBER, seq_to_key_hex
 
@@ -59,13 +60,13 @@ SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY byte_offset
 FROM log_file_lines"""
 
 
-def topic_records(lines: DataFrame, topic: str = DEFAULT_RAW_TOPIC) -> DataFrame:
-    """Lines as raw-topic records keyed by their line number (8 hex digits of a 4-byte big-endian int).
+def records_from_numbered(numbered: DataFrame, topic: str = DEFAULT_RAW_TOPIC) -> DataFrame:
+    """Numbered lines (``file_name``, ``line_no``, ``line``) as raw-topic records.
 
-    A line number above 2^31-1 does not fit the key; the job fails rather
-    than truncate it.
+    The key is the line number as 8 hex digits of a 4-byte big-endian
+    integer; a line number above 2^31-1 does not fit, and the job fails
+    rather than truncate it.
     """
-    numbered = numbered_lines(lines)
     key_hex = F.when(F.col("line_no") > MAX_LINE_NUMBER,
                      F.raise_error(F.concat(F.lit("line number does not fit a 4-byte key in "), F.col("file_name")))
                      ).otherwise(seq_to_key_hex(F.col("line_no")))
@@ -73,6 +74,16 @@ def topic_records(lines: DataFrame, topic: str = DEFAULT_RAW_TOPIC) -> DataFrame
                            F.col("line").alias("value"))
 
 
+def topic_records(lines: DataFrame, topic: str = DEFAULT_RAW_TOPIC) -> DataFrame:
+    """Landed lines (``file_name``, ``byte_offset``, ``line``) as raw-topic records keyed by line number."""
+    return records_from_numbered(numbered_lines(lines), topic)
+
+
+def text_file_records(spark: SparkSession, paths: str | list[str], topic: str = DEFAULT_RAW_TOPIC) -> DataFrame:
+    """Raw text log files as raw-topic records keyed by line number."""
+    return records_from_numbered(read_text_lines(spark, paths), topic)
+
+
 def file_to_topic_ingest(spark: SparkSession, data_dir: str, topic: str = DEFAULT_RAW_TOPIC) -> DataFrame:
     """The records that loading every log file into the raw topic publishes."""
     return topic_records(log_file_lines(spark, data_dir), topic)
