@@ -38,6 +38,12 @@ def decode_raw_records(records: DataFrame) -> DataFrame:
         "line", F.col("value").cast("string"))
 
 
+def raw_records(kafka_df: DataFrame) -> DataFrame:
+    """Kafka source rows in the landed raw-topic layout: binary key, text value."""
+    return kafka_df.select("topic", "partition", "offset", "key", F.col("value").cast("string").alias("value"),
+                           "timestamp")
+
+
 def read_kafka(spark: SparkSession, bootstrap_servers: str, *, subscribe: str | None = None,
                subscribe_pattern: str | None = None, starting_offsets: str = "earliest",
                stream: bool = False, options: dict[str, str] | None = None) -> DataFrame:

@@ -36,10 +36,12 @@ class LogAnalysis:
     """The analysis as a ``foreachBatch`` handler.
 
     Messages go to ``messages_dir`` (one folder per micro-batch) and, when
-    ``kafka_servers`` is given, to the result topic as well.
+    ``kafka_servers`` is given, to the result topic as well.  With
+    ``batch_col=None`` (a live topic, whose records carry no landing batch)
+    each micro-batch is one batch, numbered by its micro-batch id.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, messages_dir: str, batch_col: str = "batch_id",
+    def __init__(self, spark: SparkSession, state_dir: str, messages_dir: str, batch_col: str | None = "batch_id",
                  kafka_servers: str | None = None, result_topic: str = RESULT_TOPIC,
                  negative_zones_only: bool = False):
         self.spark = spark
@@ -57,8 +59,11 @@ class LogAnalysis:
             # A batch run only to advance the watermark: no messages, same totals.
             write_epoch(previous, self.state_dir, epoch)
             return
-        valid = valid_rows(micro, self.batch_col, "tz", "status")
-        totals = batch_totals(valid, previous, self.batch_col).persist()
+        batch_col = self.batch_col or "batch_id"
+        if self.batch_col is None:
+            micro = micro.withColumn(batch_col, F.lit(epoch).cast("bigint"))
+        valid = valid_rows(micro, batch_col, "tz", "status")
+        totals = batch_totals(valid, previous, batch_col).persist()
         try:
             messages = batch_messages(totals, negative_zones_only=self.negative_zones_only)
             write_epoch(messages, self.messages_dir, epoch)

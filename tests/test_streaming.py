@@ -232,3 +232,19 @@ def test_published_messages_fold_into_the_expected_board(spark, f3_folder):
                      ("-0700", 4)]
     counts_view = {(r.tz, r.status): r.total for r in views.where("view = 'counts'").collect()}
     assert counts_view[("-0400", 200)] == 3 and counts_view[("-0500", 503)] == 8
+
+
+def test_micro_batches_as_batches(spark):
+    folder = RawFolder()
+    for i, lines in enumerate(F3):
+        folder.add(100 + i, lines)
+    run = tempfile.mkdtemp(prefix="analysis-")
+    stream = analysis_stream(table_stream(spark, folder.path, schemas.RAW_LOG_RECORDS, None, 1).drop("batch_id"))
+    handler = LogAnalysis(spark, f"{run}/state", f"{run}/messages", batch_col=None)
+    run_until_caught_up(stream, f"{run}/checkpoint", handler)
+    msgs = spark.read.parquet(f"{run}/messages").orderBy("batch_id", "message_type").collect()
+    tops = [m.value for m in msgs if m.message_type == "TopTimeZone503"]
+    assert tops == ["[(+0530+503,9), (-0400+503,7), (-0500+503,6), (-0600+503,5), (-0700+503,4)]",
+                    "[(-1000+503,2)]", "[(-0500+503,8), (-0800+503,4)]"]
+    assert [m.value for m in msgs if m.message_type == "TimeZoneResponseCodeCounts"][1:] == [
+        "[(-1000+503,2)]", "[(-0400+200,3)]", "[(-0500+503,8), (-0800+503,4)]"]
