@@ -55,16 +55,18 @@ class LogAnalysis:
     def __call__(self, micro: DataFrame, epoch: int) -> None:
         empty = self.spark.createDataFrame([], TOTALS_SCHEMA)
         previous = read_snapshot(self.spark, self.state_dir, epoch - 1, empty)
-        if micro.isEmpty():
-            # A batch run only to advance the watermark: no messages, same totals.
-            write_epoch(previous, self.state_dir, epoch)
-            return
         batch_col = self.batch_col or "batch_id"
         if self.batch_col is None:
             micro = micro.withColumn(batch_col, F.lit(epoch).cast("bigint"))
         valid = valid_rows(micro, batch_col, "tz", "status")
+        # The micro-batch is read once, into these cached totals.
         totals = batch_totals(valid, previous, batch_col).persist()
         try:
+            if totals.isEmpty():
+                # Nothing valid (or a batch run only to advance the watermark):
+                # no messages, same totals.
+                write_epoch(previous, self.state_dir, epoch)
+                return
             messages = batch_messages(totals, negative_zones_only=self.negative_zones_only)
             write_epoch(messages, self.messages_dir, epoch)
             if self.kafka_servers:

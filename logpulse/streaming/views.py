@@ -63,7 +63,7 @@ class ViewUpdater:
                                         self.spark.createDataFrame([], COUNTS_STATE))
             prev_board = read_snapshot(self.spark, self.board_dir, epoch - 1,
                                        self.spark.createDataFrame([], BOARD_STATE))
-            if micro.isEmpty():
+            if entries.isEmpty():
                 write_epoch(prev_counts, self.counts_dir, epoch)
                 write_epoch(prev_board, self.board_dir, epoch)
                 return
