@@ -87,7 +87,7 @@ def parse_access_log(raw: DataFrame, topic: str = DEFAULT_RAW_TOPIC) -> DataFram
 
 
 def valid_rows(raw: DataFrame, *columns: str, topic: str = DEFAULT_RAW_TOPIC,
-               derived: dict[str, Column] | None = None) -> DataFrame:
+               derived: dict[str, Column] | None = None, unique: bool = False) -> DataFrame:
     """Valid requests with only ``columns`` besides the record key, one row per distinct record.
 
     A column is a raw or parsed column, ``log_time``, or a name in
@@ -95,7 +95,9 @@ def valid_rows(raw: DataFrame, *columns: str, topic: str = DEFAULT_RAW_TOPIC,
     filter and every derived expression run before the de-duplication
     shuffle, and only the named columns travel through it.  Computed
     columns are evaluated once per row, even when a later filter on them is
-    pushed below the de-duplication.
+    pushed below the de-duplication.  ``unique=True`` states that ``raw``
+    already holds one row per record (such as a stream de-duplicated
+    upstream), which saves the de-duplication shuffle.
     """
     recs = with_parsed(raw_topic(raw, topic)).where("is_valid")
     plain, computed = [], []
@@ -114,7 +116,8 @@ def valid_rows(raw: DataFrame, *columns: str, topic: str = DEFAULT_RAW_TOPIC,
                 for c in columns if c not in RECORD_KEY]
     else:
         cols = [F.col(c) for c in plain]
-    return distinct_records(recs.select(*RECORD_KEY, *cols))
+    out = recs.select(*RECORD_KEY, *cols)
+    return out if unique else distinct_records(out)
 
 
 def valid_requests(raw: DataFrame, topic: str = DEFAULT_RAW_TOPIC) -> DataFrame:

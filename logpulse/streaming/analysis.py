@@ -39,11 +39,13 @@ class LogAnalysis:
     ``kafka_servers`` is given, to the result topic as well.  With
     ``batch_col=None`` (a live topic, whose records carry no landing batch)
     each micro-batch is one batch, numbered by its micro-batch id.
+    ``records_unique`` says the micro-batches come from ``analysis_stream``
+    (one row per record), so they need no second de-duplication.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, messages_dir: str, batch_col: str | None = "batch_id",
                  kafka_servers: str | None = None, result_topic: str = RESULT_TOPIC,
-                 negative_zones_only: bool = False):
+                 negative_zones_only: bool = False, records_unique: bool = False):
         self.spark = spark
         self.state_dir = state_dir
         self.messages_dir = messages_dir
@@ -51,6 +53,7 @@ class LogAnalysis:
         self.kafka_servers = kafka_servers
         self.result_topic = result_topic
         self.negative_zones_only = negative_zones_only
+        self.records_unique = records_unique
 
     def __call__(self, micro: DataFrame, epoch: int) -> None:
         empty = self.spark.createDataFrame([], TOTALS_SCHEMA)
@@ -58,7 +61,7 @@ class LogAnalysis:
         batch_col = self.batch_col or "batch_id"
         if self.batch_col is None:
             micro = micro.withColumn(batch_col, F.lit(epoch).cast("bigint"))
-        valid = valid_rows(micro, batch_col, "tz", "status")
+        valid = valid_rows(micro, batch_col, "tz", "status", unique=self.records_unique)
         # The micro-batch is read once, into these cached totals.
         totals = batch_totals(valid, previous, batch_col).persist()
         try:
@@ -96,7 +99,8 @@ def log_stream_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = new_subfolder(spark, "log-stream-analysis")
     stream = analysis_stream(table_stream(spark, data_dir, schemas.RAW_LOG_RECORDS, "raw_log_records.parquet"))
-    handler = LogAnalysis(spark, f"{run}/state", f"{run}/messages")
+    # The stream already drops landed copies, so each micro-batch has one row per record.
+    handler = LogAnalysis(spark, f"{run}/state", f"{run}/messages", records_unique=True)
     run_until_caught_up(stream, f"{run}/checkpoint", handler)
     return spark.read.parquet(f"{run}/messages").select("batch_id", "message_type", "value")
 

@@ -71,7 +71,8 @@ F3 = [
 
 def _run_analysis(spark, folder, run, negative_zones_only=False):
     stream = analysis_stream(table_stream(spark, folder, schemas.RAW_LOG_RECORDS, None, 1))
-    handler = LogAnalysis(spark, f"{run}/state", f"{run}/messages", negative_zones_only=negative_zones_only)
+    handler = LogAnalysis(spark, f"{run}/state", f"{run}/messages", negative_zones_only=negative_zones_only,
+                          records_unique=True)
     run_until_caught_up(stream, f"{run}/checkpoint", handler)
     msgs = spark.read.parquet(f"{run}/messages").collect()
     return {(m.batch_id, m.message_type): m.value for m in msgs}
