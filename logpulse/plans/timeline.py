@@ -120,21 +120,29 @@ SELECT tz, to_timestamp(first * 3600) AS period_start, to_timestamp((last + 1) *
 
 
 def zone_503_anomalies(spark: SparkSession, data_dir: str, min_count: int = 10, k: float = 5.0) -> DataFrame:
-    """Hours whose 503 count is far above the offset's median hour (median plus k median deviations)."""
+    """Hours whose 503 count is far above the offset's median hour (median plus k median deviations).
+
+    Hours of an offset's span without any request count as zero.  They are
+    not materialized: each offset contributes one weighted zero row, and the
+    exact weighted ``percentile`` gives the median over all hours of the
+    span, however long it is.
+    """
     v = _timed(spark, data_dir, "tz", "status")
     hourly = v.groupBy("tz", utc_hour(F.col("log_time")).alias("hour")).agg(
         F.count(F.when(F.col("status") == 503, 1)).alias("c"))
-    span = hourly.groupBy("tz").agg(F.min("hour").alias("h0"), F.max("hour").alias("h1"))
-    dense = span.select("tz", F.explode(F.sequence("h0", "h1", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    full = dense.join(hourly, on=["tz", "hour"], how="left").select("tz", "hour", F.coalesce("c", F.lit(0)).alias("c"))
-    # One value per hour of an offset's span, so the exact median is cheap.
-    med = full.groupBy("tz").agg(F.percentile("c", 0.5).alias("m"))
-    dev = full.join(med, "tz").groupBy("tz").agg(F.first("m").alias("m"),
-                                                  F.percentile(F.abs(F.col("c") - F.col("m")), 0.5).alias("a"))
-    j = full.join(dev, "tz")
+    span = hourly.groupBy("tz").agg(F.min("hour").alias("h0"), F.max("hour").alias("h1"),
+                                    F.count(F.lit(1)).alias("seen"))
+    silent = span.select("tz", F.lit(0).cast("bigint").alias("c"), (
+        (F.unix_seconds("h1") - F.unix_seconds("h0")) / 3600 + 1 - F.col("seen")).cast("bigint").alias("w"))
+    values = hourly.select("tz", "c", F.lit(1).cast("bigint").alias("w")).unionByName(silent.where(F.col("w") > 0))
+    values = values.groupBy("tz", "c").agg(F.sum("w").alias("w"))
+    med = values.groupBy("tz").agg(F.percentile("c", 0.5, F.col("w")).alias("m"))
+    dev = values.join(med, "tz").groupBy("tz").agg(
+        F.first("m").alias("m"), F.percentile(F.abs(F.col("c") - F.col("m")), 0.5, F.col("w")).alias("a"))
+    j = hourly.join(dev, "tz")
     flagged = j.where((F.col("c") >= min_count) & (F.col("c") > F.col("m") + k * F.greatest("a", F.lit(1.0))))
-    return flagged.select("tz", "hour", F.col("c").cast("bigint").alias("n_503"), F.col("m").cast("double").alias("baseline"),
-                          F.col("a").cast("double").alias("spread"))
+    return flagged.select("tz", "hour", F.col("c").cast("bigint").alias("n_503"),
+                          F.col("m").cast("double").alias("baseline"), F.col("a").cast("double").alias("spread"))
 
 
 ZONE_503_ANOMALIES_SQL = f"""WITH {TIMED_CTE},
