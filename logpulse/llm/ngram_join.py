@@ -15,17 +15,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
+from pyspark.sql.pandas.types import from_arrow_schema as to_spark
 
 from logpulse.llm.common import saved, small_or_shuffled, without_ids
 from logpulse.llm.components import connected_components
-from logpulse.llm.wordhash import mixed, windows, word_hashes
+from logpulse.llm.wordhash import mixed, text_slices, windows, word_hashes
 
 WORDS = 5
 # Links need 100 * intersection >= PERCENT * union.
 PERCENT = 75
 FAMILY_BLOCK = 4096
 FRAGMENTS = 8
+FRAGMENT = pa.schema({"fragment": pa.int32(), "source": pa.int64(), "counts": pa.binary(), "grams": pa.binary(), "ids": pa.binary(), "sizes": pa.binary()})
+PARTIAL = pa.schema({"source": pa.int64(), "ids": pa.binary(), "sizes": pa.binary(), "repeated": pa.binary()})
 
 
 def ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -43,67 +47,77 @@ def ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 
 def _cut_fragments(words: int, fragments: int):
-    """One row per batch and fragment: its documents, the size of each one's set, how many n-grams are here, and these.
+    """One row per batch and fragment: how many n-grams each document has here, and these.
 
-    Six bytes of each n-gram and its fragment tell it from others.
+    Six bytes of each n-gram and its fragment tell it from others. A batch's first row also brings
+    its documents' ids and the sizes of their sets.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for number, batch in enumerate(text_slices(batches)):
             sets = ngram_sets(batch.column("text"), words)
-            if not sets:
-                continue
-            grams = np.concatenate(sets)
+            grams, sizes = np.concatenate(sets), np.fromiter(map(len, sets), np.uint32, len(sets))
             place = ((grams >> np.uint64(48)) % np.uint64(fragments)).astype(np.uint16)
-            owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))
-            order = np.argsort(place, kind="stable")
-            counts = np.bincount(place.astype(np.int64) * len(sets) + owner, minlength=fragments * len(sets)).reshape(fragments, -1)
-            low = grams[order].view(np.uint8).reshape(-1, 8)[:, :6]
-            ends = np.concatenate([[0], np.cumsum(counts.sum(axis=1))])
-            ids, sizes = batch.column("id").to_numpy(), np.fromiter(map(len, sets), np.uint32, len(sets))
-            for f in np.flatnonzero(counts.any(axis=1)).tolist():
-                here = np.flatnonzero(counts[f])
-                yield pa.RecordBatch.from_arrays([pa.array([f], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (
-                    ids[here], sizes[here], counts[f][here].astype(np.uint32), np.ascontiguousarray(low[ends[f] : ends[f + 1]])))], names=["fragment", "ids", "sizes", "counts", "grams"])
+            owner = np.repeat(np.arange(len(sets)), sizes)
+            counts = np.bincount(place.astype(np.int64) * len(sets) + owner, minlength=fragments * len(sets)).reshape(fragments, -1).astype(np.uint32)
+            low = grams[np.argsort(place, kind="stable")].view(np.uint8).reshape(-1, 8)[:, :6]
+            ends = np.concatenate([[0], np.cumsum(counts.sum(axis=1), dtype=np.int64)])
+            source = TaskContext.get().partitionId() << 32 | number
+            for f in range(fragments):
+                yield pa.RecordBatch.from_pylist([{
+                    "fragment": f, "source": source, "counts": counts[f].tobytes(), "grams": low[ends[f] : ends[f + 1]].tobytes(),
+                    "ids": None if f else batch.column("id").to_numpy().tobytes(), "sizes": None if f else sizes.tobytes()}], schema=FRAGMENT)
 
     return cut
 
 
 def _repeated_of(rows: list[dict]) -> pa.RecordBatch:
-    """Documents of one fragment with how many of their n-grams here occur in another document too."""
-    ids = np.concatenate([np.frombuffer(r["ids"], np.int64) for r in rows])
-    counts = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in rows]).astype(np.int64)
-    sizes = np.concatenate([np.frombuffer(r["sizes"], np.uint32) for r in rows]).astype(np.int64)
-    grams = np.zeros((int(counts.sum()), 8), np.uint8)
-    grams[:, :6] = np.concatenate([np.frombuffer(r["grams"], np.uint8) for r in rows]).reshape(-1, 6)
+    """For each source batch, how many of each document's n-grams in this fragment occur in another document too."""
+    counts = [np.frombuffer(r["counts"], np.uint32) for r in rows]
+    ends = np.concatenate([[0], np.cumsum(np.concatenate(counts), dtype=np.int64)])
+    grams = np.zeros((ends[-1], 8), np.uint8)
+    grams[:, :6] = np.frombuffer(b"".join(r["grams"] for r in rows), np.uint8).reshape(-1, 6)
     grams = grams.view(np.uint64)[:, 0]
     order = np.argsort(grams)
     same = grams[order[1:]] == grams[order[:-1]]
-    repeated = np.zeros(len(grams), np.int64)
-    repeated[order[1:][same]] = 1
-    repeated[order[:-1][same]] = 1
-    partial = np.add.reduceat(repeated, np.cumsum(counts) - counts)
-    some = partial > 0
-    return pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(sizes[some]), pa.array(partial[some])], names=["id", "n", "repeated"])
+    repeated = np.zeros(len(grams), bool)
+    repeated[order[1:][same]] = True
+    repeated[order[:-1][same]] = True
+    sums = np.concatenate([[0], np.cumsum(repeated)])[ends]
+    partial = np.split(np.diff(sums).astype(np.uint32), np.cumsum(list(map(len, counts)))[:-1])
+    return pa.RecordBatch.from_pylist([{"source": r["source"], "ids": r["ids"], "sizes": r["sizes"], "repeated": p.tobytes()} for r, p in zip(rows, partial)], schema=PARTIAL)
 
 
-def _count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[dict] = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if held and held[0]["fragment"] != row["fragment"]:
-                yield _repeated_of(held)
-                held = []
-            held.append(row)
-    if held:
-        yield _repeated_of(held)
+def _grouped(key: str, finish):
+    """Apply finish to the rows of each value of key; rows arrive sorted by it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[dict] = []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if held and held[0][key] != row[key]:
+                    yield finish(held)
+                    held = []
+                held.append(row)
+        if held:
+            yield finish(held)
+
+    return run
+
+
+def _mostly_repeated(rows: list[dict]) -> pa.RecordBatch:
+    """The documents of a batch whose partial counts add up to enough repeated n-grams."""
+    first = next(r for r in rows if r["ids"] is not None)
+    ids, sizes = np.frombuffer(first["ids"], np.int64), np.frombuffer(first["sizes"], np.uint32).astype(np.int64)
+    repeated = sum(np.frombuffer(r["repeated"], np.uint32).astype(np.int64) for r in rows)
+    return pa.RecordBatch.from_arrays([pa.array(ids[(sizes > 0) & (100 * repeated >= PERCENT * sizes)])], names=["id"])
 
 
 def _summarize(words: int):
     """Per document the size of its set and, where it may have a near-duplicate, the set and a digest of it."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             sets = ngram_sets(batch.column("text"), words)
             size = np.fromiter(map(len, sets), np.int64, len(sets))
             maybe = batch.column("maybe").is_valid().to_numpy(zero_copy_only=False)
@@ -225,10 +239,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = texts.filter("id is not null")
     fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    maybe = saved(known.mapInArrow(_cut_fragments(words, fragments), "fragment int, ids binary, sizes binary, counts binary, grams binary")
-                  .repartition(fragments, "fragment").sortWithinPartitions("fragment").mapInArrow(_count_repeated, "id long, n long, repeated long")
-                  .groupBy("id").agg(F.sum("repeated").alias("repeated"), F.max("n").alias("n"))
-                  .filter(F.col("repeated") * 100 >= F.col("n") * PERCENT).select("id", F.lit(True).alias("maybe")))
+    parts = known.mapInArrow(_cut_fragments(words, fragments), to_spark(FRAGMENT)).repartition(fragments, "fragment").sortWithinPartitions("fragment")
+    partial = parts.mapInArrow(_grouped("fragment", _repeated_of), to_spark(PARTIAL)).repartition("source").sortWithinPartitions("source")
+    maybe = saved(partial.mapInArrow(_grouped("source", _mostly_repeated), "id long").distinct().withColumn("maybe", F.lit(True)))
     summary = saved(texts.join(small_or_shuffled(maybe), "id", "left")
                     .mapInArrow(_summarize(words), "id long, n long, digest long, digest2 long, grams array<long>"))
     digest = ["n", "digest", "digest2"]
