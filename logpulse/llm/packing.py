@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from logpulse.llm.common import saved
 from logpulse.llm.tokens import TextEncoder
+from logpulse.llm.wordhash import text_slices
 
 CAPACITY = 2048
 OPEN_BINS = 16384
@@ -64,8 +65,8 @@ def _pieces(vocabulary: str, end_id: int, capacity: int, id_type: pa.DataType):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder.shared(vocabulary, byte_level=False)
-        for batch in batches:
-            ids, offsets = encoder.encode_documents(batch.column(1), end_id)
+        for batch in text_slices(batches):
+            ids, offsets = encoder.encode_documents(batch.column("text"), end_id)
             sizes = np.diff(offsets)
             count = -(-sizes // capacity)
             owner = np.repeat(np.arange(len(sizes)), count)

@@ -18,8 +18,11 @@ SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{
 
 def ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The slices values[start : start + length], one after the other."""
-    before = np.cumsum(lengths) - lengths
-    return values[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
+    before, total = np.cumsum(lengths) - lengths, int(lengths.sum())
+    kind = np.int32 if max(total, len(values)) < 2**31 else np.int64
+    at = np.repeat((starts - before).astype(kind), lengths)
+    at += np.arange(total, dtype=kind)
+    return values[at]
 
 
 def split_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -68,6 +71,9 @@ class TextEncoder:
         self.byte_level = byte_level
         self.ids: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     @classmethod
     def shared(cls, vocabulary: str, byte_level: bool) -> TextEncoder:
@@ -83,11 +89,30 @@ class TextEncoder:
         for i in missing:
             found[i] = self.older.get(parts[i])
         new = [i for i in missing if found[i] is None]
-        for i, coded in zip(new, self.tokenizer.encode_batch_fast([parts[i] for i in new], add_special_tokens=False)):
-            found[i] = np.array(coded.ids, "<u4").tobytes()
+        for i, ids in zip(new, self._encode_new([parts[i] for i in new])):
+            found[i] = ids
         self.ids.update((parts[i], found[i]) for i in missing if len(parts[i]) < 64)
         return found
 
+    def _encode_new(self, parts: list[str]) -> list[bytes]:
+        """Parts of letters only, each one word, are encoded as one text and told apart by word-end tokens."""
+        coded: list[bytes] = [b""] * len(parts)
+        words = [i for i, part in enumerate(parts) if part.isalpha()] if self.ends_word.any() else []
+        if words:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(parts[i] for i in words)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            if len(ends) == len(words):
+                data = ids.tobytes()
+                for i, a, b in zip(words, [0, *ends], ends):
+                    coded[i] = data[a:b]
+            else:
+                words = []
+        done = set(words)
+        rest = [i for i in range(len(parts)) if i not in done]
+        for i, found in zip(rest, self.tokenizer.encode_batch_fast([parts[i] for i in rest], add_special_tokens=False)):
+            coded[i] = np.array(found.ids, "<u4").tobytes()
+        return coded
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, offsets): text i has the ids offsets[i] to offsets[i + 1]."""
         numbers, offsets, parts = number_parts(texts, self.byte_level)

@@ -9,10 +9,13 @@ blocks, which bounds the memory used besides the result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 18
+SLICE_BYTES = 10_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEP = 0x9E3779B97F4A7C15 | 1
 # What a byte belongs to: 0 white space, 1 a word, 2 punctuation.
@@ -41,6 +44,17 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut between rows so that column `text` has about `limit` bytes in each, or one row."""
+    for batch in batches:
+        _, offsets = text_bytes(batch.column(batch.schema.get_field_index("text")))
+        at = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of an Arrow text column; null texts count as empty."""
     texts = texts.fill_null("") if texts.null_count else texts
