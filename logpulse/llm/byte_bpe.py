@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
 from logpulse.llm.tokens import number_parts, ragged
+from logpulse.llm.wordhash import text_slices
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -138,10 +139,8 @@ def _number_words(path: str, pattern: str, fold_from: int, id_type: pa.DataType)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = _Words.shared(path, pattern)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            numbers, offsets, repeated, other = cutter.number(batch.column(1), fold_from)
+        for batch in text_slices(batches):
+            numbers, offsets, repeated, other = cutter.number(batch.column("text"), fold_from)
             ids = [cutter.encode(word) for word in other]
             rest = [None] * (batch.num_rows - 1)
             numbers = numbers.astype("<u4")
@@ -173,18 +172,25 @@ def _string_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text", pattern: str = PATTERN,
-                 fold_from: int = FOLD_FROM) -> DataFrame:
+                 fold_from: int = FOLD_FROM, decoded: bool = False) -> DataFrame:
     """Ids of every whole text by the rank file: columns id_col and ids, unsigned little-endian 32-bit binary.
 
     Words that occur fold_from times or more in a block of texts are encoded by the fold. Null and
-    empty texts have no ids; repeated rows stay repeated, and an empty table gives no rows.
+    empty texts have no ids; repeated rows stay repeated, and an empty table gives no rows. With decoded, the
+    ids are decoded in the same tasks, as by decode_texts.
     """
     kind = docs.schema[id_col].dataType
     numbered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         _number_words(ranks, pattern, fold_from, to_arrow_type(kind)),
         f"id {kind.simpleString()}, words binary, repeated array<binary>, other_ids binary, other_sizes binary")
     coded = numbered.withColumn("repeated", F.transform("repeated", lambda word: encode_word(word, ranks)))
-    return coded.mapInArrow(_string_together, f"id {kind.simpleString()}, ids binary").withColumnRenamed("id", id_col)
+    columns = f"id {kind.simpleString()}, ids binary"
+    if decoded:
+        decode = _decoder(ranks)
+        found = coded.mapInArrow(lambda batches: decode(_string_together(batches)), columns + ", bytes binary")
+    else:
+        found = coded.mapInArrow(_string_together, columns)
+    return found.withColumnRenamed("id", id_col)
 
 
 def _decoder(path: str):

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
-from logpulse.llm.wordhash import MIX, mixed, word_hashes
+from logpulse.llm.wordhash import MIX, mixed, text_slices, word_hashes
 
 FEATURE_BITS = 18
 SHARDS = 4
@@ -74,7 +74,7 @@ def _example(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _train(epochs: int):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = []
-        for batch in batches:
+        for batch in text_slices(batches):
             features, ends = text_features(batch.column("text"))
             examples += [(*_example(features[a:b]), label) for a, b, label in zip(ends, ends[1:], batch.column("label").to_pylist())]
         if examples:
@@ -104,7 +104,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
 def _scorer(weights):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             features, ends = text_features(batch.column("text"))
             known = weights.value[features] * (features != BIAS)
             sums = np.concatenate([[0.0], np.cumsum(known, dtype=np.float64)])

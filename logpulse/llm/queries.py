@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.llm.byte_bpe import decode_texts, encode_texts
+from logpulse.llm.byte_bpe import encode_texts
 from logpulse.llm.chat import canonical_turns, conversation_digests, format_turns
 from logpulse.llm.common import remainder_of_id, tokenizer_file
 from logpulse.llm.embedding_links import link_vectors
@@ -47,7 +47,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; per document the number of ids and digests of ids and decoded bytes."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    coded = decode_texts(encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
+    coded = encode_texts(read_table(spark, data_dir, "documents"), ranks, decoded=True)
     return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("bytes", 256).alias("decoded_sha256"))
 

@@ -1,7 +1,7 @@
 """Token ids of a corpus as binary files with constant-time access by document key.
 
-Each shard holds a range of keys in ascending order: `NAME.ids`, the raw little-endian unsigned
-32-bit ids of its documents one after the other, and `NAME.index`. The index is a minimal perfect
+Each shard holds a range of keys in ascending order: `NAME.ids`, the raw little-endian ids of its
+documents one after the other, in 16 bits if the vocabulary allows and else in 32, and `NAME.index`. The index is a minimal perfect
 hash of the shard's keys: it maps each key to its own slot, and the slot holds a fingerprint, which
 tells keys that are absent, and the place of the document's ids. `shards.json`, written last, lists
 the shards with their key ranges and how many ids lie before each.
@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from logpulse.llm.tokens import TextEncoder
-from logpulse.llm.wordhash import MIX, mixed
+from logpulse.llm.wordhash import MIX, mixed, text_slices
 
 NO_KEY = -(1 << 63)
 READ_IDS = 4_000_000
@@ -112,15 +112,14 @@ def _writer(vocabulary: str, folder: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, keys, sizes, out = TextEncoder.shared(vocabulary, byte_level=True), [], [], None
         store, path = file_system(folder)
+        kind = "<u2" if max(end_id, encoder.tokenizer.get_vocab_size()) < 1 << 16 else "<u4"
         # A name of its own for each attempt: only the shards of attempts that counted are listed.
         order = TaskContext.get().partitionId()
         name = f"shard-{order:06d}-{uuid.uuid4().hex[:8]}"
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in text_slices(batches):
             out = out or store.open_output_stream(f"{path}/{name}.ids")
             ids, offsets = encoder.encode_documents(batch.column("text"), end_id)
-            out.write(memoryview(ids).cast("B"))
+            out.write(memoryview(ids.astype(kind)).cast("B"))
             keys.append(batch.column("key").to_numpy())
             sizes.append(np.diff(offsets))
         if out:
@@ -129,7 +128,7 @@ def _writer(vocabulary: str, folder: str, end_id: int):
             with store.open_output_stream(f"{path}/{name}.index") as index:
                 index.write(_index_bytes(keys, sizes))
             yield pa.RecordBatch.from_pylist([{"place": order, "name": name, "first_key": int(keys[0]), "last_key": int(keys[-1]),
-                                               "documents": len(keys), "ids": int(sizes.sum())}])
+                                               "documents": len(keys), "ids": int(sizes.sum()), "kind": kind}])
 
     return write
 
@@ -145,7 +144,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
     store.create_dir(path)
     shards = (docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_KEY)).alias("key"), F.col(text_col).alias("text"))
               .repartitionByRange("key").sortWithinPartitions("key")
-              .mapInArrow(_writer(vocabulary, folder, end_id), "place long, name string, first_key long, last_key long, documents long, ids long"))
+              .mapInArrow(_writer(vocabulary, folder, end_id), "place long, name string, first_key long, last_key long, documents long, ids long, kind string"))
     listed, before = [], 0
     for shard in sorted(shards.collect(), key=lambda s: s["place"]):
         listed.append(shard.asDict() | {"start": before})
@@ -159,6 +158,11 @@ def _read(store: FileSystem, path: str) -> bytes:
         return source.read()
 
 
+def _read_ids(source: pa.NativeFile, kind: str, start: int, end: int) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.frombuffer(source.read_at(width * int(end - start), width * int(start)), kind).astype("<u4")
+
+
 def list_shards(folder: str) -> list[dict]:
     store, path = file_system(folder)
     return json.loads(_read(store, f"{path}/shards.json"))
@@ -174,14 +178,14 @@ def find_ids(folder: str, key: int) -> list[np.ndarray]:
         if hit[0]:
             first, count = values[0]
             with store.open_input_file(f"{path}/{shard['name']}.ids") as ids:
-                found += [np.frombuffer(ids.read_at(4 * int(offsets[i + 1] - offsets[i]), 4 * int(offsets[i])), "<u4") for i in range(first, first + count)]
+                found += [_read_ids(ids, shard["kind"], offsets[i], offsets[i + 1]) for i in range(first, first + count)]
     return found
 
 
 def _reader(folder: str):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = file_system(folder)
-        for name, before in ((n, s) for b in batches for n, s in zip(*(c.to_pylist() for c in b.columns))):
+        for name, before, kind in (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))):
             keys, offsets, index = read_index(_read(store, f"{path}/{name}.index"))
             values, hit = index.find(keys)
             if not hit.all() or (np.arange(len(keys)) - values[:, 0] >= values[:, 1]).any():
@@ -190,7 +194,7 @@ def _reader(folder: str):
                 at = 0
                 while at < len(keys):
                     end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + READ_IDS, "right")) - 1)
-                    ids = memoryview(source.read_at(4 * int(offsets[end] - offsets[at]), 4 * int(offsets[at])))
+                    ids = memoryview(_read_ids(source, kind, offsets[at], offsets[end])).cast("B")
                     cuts = (4 * (offsets[at : end + 1] - offsets[at])).tolist()
                     yield pa.RecordBatch.from_arrays([
                         pa.array(keys[at:end], mask=keys[at:end] == NO_KEY), pa.array(offsets[at:end] + before),
@@ -203,6 +207,6 @@ def _reader(folder: str):
 
 def describe_documents(spark: SparkSession, folder: str, id_col: str = "doc_id") -> DataFrame:
     """One row per document read back from the files: id_col, start (ids before it), n_tokens, ids_crc32."""
-    shards = [(s["name"], s["start"]) for s in list_shards(folder)]
-    return (spark.createDataFrame(shards, "name string, start long").repartition(max(1, len(shards)), "name")
+    shards = [(s["name"], s["start"], s["kind"]) for s in list_shards(folder)]
+    return (spark.createDataFrame(shards, "name string, start long, kind string").repartition(max(1, len(shards)), "name")
             .mapInArrow(_reader(folder), "key long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("key", id_col))

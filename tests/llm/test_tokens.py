@@ -55,7 +55,8 @@ def test_byte_bpe_equals_tiktoken_and_decodes_to_the_text(spark):
     texts, path = odd_texts(), tokenizer_file("byte_bpe_50k.tiktoken")
     encode = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=load_ranks(path), special_tokens={}).encode_ordinary
     for fold_from in (1, 1000):
-        coded = decode_texts(encode_texts(documents(spark, texts), path, fold_from=fold_from), path).collect()
+        encoded = encode_texts(documents(spark, texts), path, fold_from=fold_from, decoded=fold_from > 1)
+        coded = (encoded if fold_from > 1 else decode_texts(encoded, path)).collect()
         assert {r.doc_id: (bytes(r.ids), bytes(r.bytes)) for r in coded} == {i: (packed(encode(t or "")), (t or "").encode()) for i, t in enumerate(texts)}
 
 
