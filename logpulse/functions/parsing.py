@@ -51,15 +51,16 @@ def rewrite_line(line: Column) -> Column:
     offset; a line that does not match comes back unchanged.  The rewrite
     is strictly shorter than a matching line (brackets, quotes and any
     trailing text are dropped), so comparing lengths tells the two apart
-    without a second match.
+    without a second match.  Bytes that are not UTF-8 become U+FFFD first,
+    so both sides count them alike.
     """
-    return F.regexp_replace(line, F.lit("(?s)" + LINE_PATTERN + ".*"), F.lit(_REWRITE))
+    return F.regexp_replace(F.make_valid_utf8(line), F.lit("(?s)" + LINE_PATTERN + ".*"), F.lit(_REWRITE))
 
 
 def split_rewrite(rewritten: Column, line: Column) -> Column:
     """Struct of the rewrite cut into its 11 parts and whether the line matched at all."""
     return F.struct(F.split(rewritten, " ", 11).alias("parts"),
-                    (F.length(rewritten) < F.length(line)).alias("matched"))
+                    (F.length(rewritten) < F.length(F.make_valid_utf8(line))).alias("matched"))
 
 
 def fields_from_parts(split: Column) -> Column:

@@ -1,13 +1,14 @@
 """Loading parsed requests into tables.
 
 Valid records go to a requests table partitioned by arrival day; records
-whose line fails the format go to a quarantine table.  Both writes replace
-only the arrival-day partitions they touch (dynamic partition overwrite),
-so rerunning over the same records leaves both tables as they were.
+whose line fails the format go to a quarantine table.  A load appends only
+records that neither table holds yet, so loading the same records again,
+or a day in several slices, leaves every record exactly once.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +22,21 @@ from logpulse.sources.tables import raw_log_records
 REQUEST_COLUMNS = [*RECORD_KEY, "arrival_day", *PARSED_FIELDS]
 
 
-def _write(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("arrival_day").parquet(path))
+def _new_records(records: DataFrame, table: str) -> DataFrame:
+    """The records that the table does not hold; only its partitions of their arrival days are read."""
+    spark = records.sparkSession
+    try:
+        loaded = spark.read.parquet(table)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return records
+    days = [row.arrival_day for row in records.select("arrival_day").distinct().collect()]
+    return records.join(loaded.where(F.col("arrival_day").isin(days)).select(*RECORD_KEY), RECORD_KEY, "left_anti")
+
+
+def _append(df: DataFrame, path: str) -> None:
+    _new_records(df, path).write.mode("append").partitionBy("arrival_day").parquet(path)
 
 
 def load_parsed_requests(raw: DataFrame, requests_path: str, quarantine_path: str) -> None:
@@ -31,8 +44,8 @@ def load_parsed_requests(raw: DataFrame, requests_path: str, quarantine_path: st
     p = with_parsed(raw_topic(raw)).withColumn("arrival_day", utc_day(F.col("timestamp")))
     p = distinct_records(p.select(*RECORD_KEY, "arrival_day", "value", *PARSED_FIELDS, "is_valid")).persist()
     try:
-        _write(p.where("is_valid").select(*REQUEST_COLUMNS), requests_path)
-        _write(p.where(~F.col("is_valid")).select(*RECORD_KEY, "value", "arrival_day"), quarantine_path)
+        _append(p.where("is_valid").select(*REQUEST_COLUMNS), requests_path)
+        _append(p.where(~F.col("is_valid")).select(*RECORD_KEY, "value", "arrival_day"), quarantine_path)
     finally:
         p.unpersist()
 

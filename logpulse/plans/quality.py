@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logpulse.operators.repeats import rows_with_repeats
 from logpulse.operators.requests import RECORD_KEY, distinct_records, raw_topic, with_parsed
 from logpulse.plans.sqlparts import NWS, RECORDS_CTE, WS
+from logpulse.session import new_subfolder
 from logpulse.sources.tables import raw_log_records
 from logpulse.sources.topics import key_to_seq
 
@@ -51,8 +52,10 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def invalid_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw record whose line fails the access-log format, with why it failed."""
-    return quarantine(raw_log_records(spark, data_dir))
+    """Write every raw record whose line fails the access-log format, with why, to a new table and read it."""
+    table = new_subfolder(spark, "quarantine")
+    quarantine(raw_log_records(spark, data_dir)).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 _P1 = rf"^{NWS}+ {NWS}+ {NWS}+ "

@@ -186,7 +186,7 @@ def host_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION
     s = sessionized(spark, data_dir, gap_seconds)
     return s.groupBy("host", "session_no").agg(
         F.min("log_time").alias("session_start"), F.max("log_time").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"),
+        F.count(F.lit(1)).alias("requests"), F.try_sum("bytes").alias("bytes"),
         F.countDistinct("resource").alias("resources")).drop("session_no")
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.functions.parsing import ascii_lower, referrer_agent, referrer_site, resource, section
-from logpulse.functions.timeparse import local_hour, log_time, utc_day, utc_minute
+from logpulse.functions.timeparse import local_hour, log_time, utc_day, utc_hour, utc_minute
 from logpulse.operators.ranking import top_k
 from logpulse.operators.requests import valid_rows
-from logpulse.plans.sqlparts import RECORDS_CTE, SUFFIX_RE, TIMED_CTE, TIME_RE, lower_ascii, utc_date
+from logpulse.plans.sqlparts import RECORDS_CTE, SUFFIX_RE, TIMED_CTE, TIME_RE, lower_ascii, utc_date, utc_trunc
 from logpulse.sources.tables import raw_log_records
 
 
@@ -143,7 +143,7 @@ def bytes_served_by_host_day(spark: SparkSession, data_dir: str) -> DataFrame:
     v = _valid(spark, data_dir, "host_lc", "day", "bytes", derived={**_host(), **_log_day()})
     v = v.where(F.col("day").isNotNull())
     return v.groupBy(F.col("host_lc").alias("host"), "day").agg(
-        _count().alias("requests"), F.sum("bytes").alias("bytes"))
+        _count().alias("requests"), F.try_sum("bytes").alias("bytes"))
 
 
 BYTES_SERVED_BY_HOST_DAY_SQL = f"""WITH {TIMED_CTE}
@@ -302,7 +302,7 @@ def zone_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     v = _valid(spark, data_dir, "tz", "day", "bytes", "status", "host_lc", derived={**_host(), **_log_day()})
     v = v.where(F.col("day").isNotNull())
     return v.groupBy("tz", "day").agg(
-        _count().alias("requests"), F.sum("bytes").alias("bytes"),
+        _count().alias("requests"), F.try_sum("bytes").alias("bytes"),
         F.count(F.when(F.col("status") == 503, 1)).alias("n_503"),
         F.countDistinct("host_lc").alias("hosts"))
 
@@ -322,7 +322,7 @@ def section_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
         _count().alias("requests"),
         F.count(F.when((s >= 400) & (s <= 499), 1)).alias("n_4xx"),
         F.count(F.when((s >= 500) & (s <= 599), 1)).alias("n_5xx"),
-        F.sum("bytes").alias("bytes"))
+        F.try_sum("bytes").alias("bytes"))
 
 
 SECTION_TRAFFIC_SQL = f"""WITH {RECORDS_CTE},
@@ -343,7 +343,7 @@ def bytes_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     v = _valid(spark, data_dir, "status", "bytes")
     bucket = F.when(F.col("bytes") == 0, F.lit(0)).otherwise(F.length(F.bin(F.col("bytes")))).cast("int")
-    return v.groupBy("status", bucket.alias("bucket")).agg(_count().alias("n"), F.sum("bytes").alias("bytes"))
+    return v.groupBy("status", bucket.alias("bucket")).agg(_count().alias("n"), F.try_sum("bytes").alias("bytes"))
 
 
 BYTES_HISTOGRAM_SQL = f"""WITH {RECORDS_CTE}
@@ -363,3 +363,15 @@ def bytes_quantiles_by_status(spark: SparkSession, data_dir: str, accuracy: int
     agg = v.groupBy("status").agg(_count().alias("requests"), q.alias("q"))
     return agg.select("status", "requests", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                       F.col("q")[2].alias("p99"))
+
+
+def zone_hour_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes served per offset and UTC hour of log time; a sum beyond 2^63-1 is null."""
+    v = valid_rows(raw_log_records(spark, data_dir), "tz", "log_time", "bytes").where(F.col("log_time").isNotNull())
+    return v.groupBy("tz", utc_hour(F.col("log_time")).alias("hour")).agg(
+        _count().alias("requests"), F.try_sum("bytes").alias("bytes"))
+
+
+ZONE_HOUR_BYTES_SQL = f"""WITH {TIMED_CTE}
+SELECT tz, {utc_trunc('hour', 'log_time')} AS hour, count(*) AS requests, TRY_CAST(sum(bytes) AS BIGINT) AS bytes
+FROM timed_ok GROUP BY ALL"""

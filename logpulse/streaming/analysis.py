@@ -26,6 +26,7 @@ from logpulse.operators.messages import RESULT_TOPIC
 from logpulse.operators.requests import DEFAULT_RAW_TOPIC, RECORD_KEY, topic_is, valid_rows
 from logpulse.plans.sqlparts import RECORDS_CTE
 from logpulse.session import new_subfolder
+from logpulse.sources.tables import RAW_LOG_RECORDS, table_glob
 from logpulse.sources.topics import write_kafka
 from logpulse.streaming.common import read_snapshot, run_until_caught_up, table_stream, write_epoch
 
@@ -98,7 +99,7 @@ def log_stream_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     a new folder below the session's shared checkpoint folder.
     """
     run = new_subfolder(spark, "log-stream-analysis")
-    stream = analysis_stream(table_stream(spark, data_dir, schemas.RAW_LOG_RECORDS, "raw_log_records.parquet"))
+    stream = analysis_stream(table_stream(spark, table_glob(data_dir, RAW_LOG_RECORDS), schemas.RAW_LOG_RECORDS))
     # The stream already drops landed copies, so each micro-batch has one row per record.
     handler = LogAnalysis(spark, f"{run}/state", f"{run}/messages", records_unique=True)
     run_until_caught_up(stream, f"{run}/checkpoint", handler)

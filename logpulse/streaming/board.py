@@ -17,6 +17,7 @@ from logpulse.operators.ranking import top_k
 from logpulse.operators.requests import with_parsed
 from logpulse.plans.counts import TOP_503_OVERALL_SQL
 from logpulse.session import new_subfolder
+from logpulse.sources.tables import RAW_LOG_RECORDS, table_glob
 from logpulse.streaming.analysis import analysis_stream
 from logpulse.streaming.common import table_stream, write_epoch
 
@@ -42,7 +43,7 @@ class BoardWriter:
 def live_top_503_board(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The board after streaming the whole landed raw topic."""
     run = new_subfolder(spark, "live-top-503")
-    stream = live_503_counts(table_stream(spark, data_dir, schemas.RAW_LOG_RECORDS, "raw_log_records.parquet"))
+    stream = live_503_counts(table_stream(spark, table_glob(data_dir, RAW_LOG_RECORDS), schemas.RAW_LOG_RECORDS))
     q = (stream.writeStream.outputMode("complete").option("checkpointLocation", f"{run}/checkpoint")
          .foreachBatch(BoardWriter(f"{run}/board", k)).trigger(availableNow=True).start())
     q.awaitTermination()

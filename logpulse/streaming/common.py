@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 
 def table_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a landed table as they appear in ``folder``.
+    """Stream the Parquet files of a landed table, as they appear in ``folder``.
+
+    ``table_glob`` gives a source for a table that may also be a single file.
 
     ``file_glob`` restricts the files picked up (such as one table's file
     among several in the folder).  Files are taken oldest first.

@@ -17,6 +17,7 @@ from logpulse import schemas
 from logpulse.functions.timeparse import utc_day
 from logpulse.operators.requests import DEFAULT_RAW_TOPIC, RECORD_KEY, distinct_records, topic_matches
 from logpulse.session import new_subfolder
+from logpulse.sources.tables import RAW_LOG_RECORDS, table_glob
 from logpulse.streaming.common import run_until_caught_up, table_stream
 
 LANDED_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
@@ -67,7 +68,7 @@ def land_raw_topic(spark: SparkSession, records: DataFrame, table: str, checkpoi
 def raw_topic_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw access-log topic from the landed raw table, as a stream, into a fresh table."""
     run = new_subfolder(spark, "raw-topic-landing")
-    stream = table_stream(spark, data_dir, schemas.RAW_LOG_RECORDS, "raw_log_records.parquet")
+    stream = table_stream(spark, table_glob(data_dir, RAW_LOG_RECORDS), schemas.RAW_LOG_RECORDS)
     land_raw_topic(spark, stream, f"{run}/table", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/table").select(*LANDED_COLUMNS)
 

@@ -16,6 +16,7 @@ from logpulse import schemas
 from logpulse.operators import messages as M
 from logpulse.plans.results import RESULT_VIEWS_CONSUMER_SQL, UNPACKED_CTE
 from logpulse.session import new_subfolder
+from logpulse.sources.tables import RESULT_RECORDS, table_glob
 from logpulse.streaming.common import read_snapshot, table_stream, write_epoch
 
 COUNTS_STATE = "tz string, status int, total bigint, timestamp timestamp, partition int, offset bigint, entry_pos int"
@@ -101,7 +102,8 @@ def _last_epoch(spark: SparkSession, checkpoint: str, stream: DataFrame, handler
 
 def _run(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> tuple[ViewUpdater, int]:
     run = new_subfolder(spark, name)
-    stream = table_stream(spark, data_dir, schemas.RESULT_RECORDS, "result_records.parquet", max_files)
+    stream = table_stream(spark, table_glob(data_dir, RESULT_RECORDS), schemas.RESULT_RECORDS,
+                          max_files_per_trigger=max_files)
     handler = ViewUpdater(spark, f"{run}/state")
     return handler, _last_epoch(spark, f"{run}/checkpoint", stream, handler)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logpulse import schemas
 from logpulse.operators.requests import DEFAULT_RAW_TOPIC, RECORD_KEY, topic_is, with_log_time, with_parsed
+from logpulse.sources.tables import RAW_LOG_RECORDS, table_glob
 from logpulse.streaming.common import table_stream
 
 MAX_LATENESS_SECONDS = 2 * 3600
@@ -41,8 +42,8 @@ def minute_window_stream(records: DataFrame, max_lateness_seconds: int = MAX_LAT
 def write_minute_windows(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> None:
     """Stream the landed raw topic and append each finished minute window to ``out_dir``."""
-    records = table_stream(spark, data_dir, schemas.RAW_LOG_RECORDS, "raw_log_records.parquet",
-                           max_files_per_trigger)
+    records = table_stream(spark, table_glob(data_dir, RAW_LOG_RECORDS), schemas.RAW_LOG_RECORDS,
+                           max_files_per_trigger=max_files_per_trigger)
     q = (minute_window_stream(records).writeStream.outputMode("append").format("parquet")
          .option("path", out_dir).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
