@@ -20,7 +20,7 @@ from logpulse.llm.tokens import number_parts
 from logpulse.llm.wordhash import text_slices
 
 WORD_START = chr(0x2581)
-KEPT_PARTS = 500_000
+KEPT_PARTS = 128_000
 
 
 def sentencepiece_vocabulary(path: str) -> list[str]:

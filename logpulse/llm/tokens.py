@@ -11,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-KEPT_PARTS = 500_000
+# Two generations of so many parts are kept, about 50 MB a worker.
+KEPT_PARTS = 128_000
 # White space as Unicode defines it.
 SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 

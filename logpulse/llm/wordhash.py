@@ -9,6 +9,7 @@ blocks, which bounds the memory used besides the result.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,8 +54,15 @@ def text_slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
             yield batch.slice(at, end - at)
             at = end
-    # Workers live on after a task; what Arrow still holds would add up over the steps of a job.
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system: workers live on after a task, and what they hold adds up over a job."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
