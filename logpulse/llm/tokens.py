@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 
 # Two generations of so many parts are kept, about 50 MB a worker.
 KEPT_PARTS = 128_000
+# The library needs some hundred bytes a token while it encodes, so new parts go through it in portions.
+PORTION = 10_000
 # White space as Unicode defines it.
 SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
@@ -90,8 +92,10 @@ class TextEncoder:
         for i in missing:
             found[i] = self.older.get(parts[i])
         new = [i for i in missing if found[i] is None]
-        for i, ids in zip(new, self._encode_new([parts[i] for i in new])):
-            found[i] = ids
+        for at in range(0, len(new), PORTION):
+            portion = new[at : at + PORTION]
+            for i, ids in zip(portion, self._encode_new([parts[i] for i in portion])):
+                found[i] = ids
         self.ids.update((parts[i], found[i]) for i in missing if len(parts[i]) < 64)
         return found
 
