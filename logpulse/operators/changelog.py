@@ -7,27 +7,25 @@ same messages from a landed raw topic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.functions.parsing import zone_status_label
+from logpulse.operators.counts import running_totals
 from logpulse.operators.messages import COUNTS_TYPE, TOP_TYPE
 from logpulse.operators.ranking import top_k
 
 
-def batch_totals(valid: DataFrame, previous: DataFrame, batch_col: str = "batch_id") -> DataFrame:
-    """Running totals per (batch, tz, status) for the keys of each batch.
+def batch_totals(counts: DataFrame, previous: DataFrame) -> DataFrame:
+    """Running totals per (batch_id, tz, status) for the keys of each batch.
 
-    ``valid`` holds one row per valid request with ``batch_col``, ``tz`` and
-    ``status``; ``previous`` the totals before these batches.  Counting
-    happens first, so the window sees one row per (batch, key).
+    ``counts`` holds the valid requests ``n`` of each (batch_id, tz, status);
+    ``previous`` the totals before the first of these batches.
     """
-    counts = valid.groupBy(batch_col, "tz", "status").agg(F.count(F.lit(1)).alias("n"))
-    w = (Window.partitionBy("tz", "status").orderBy(batch_col)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = counts.join(previous.withColumnRenamed("total", "before"), ["tz", "status"], "left")
-    total = F.coalesce(F.col("before"), F.lit(0)) + F.sum("n").over(w)
-    return joined.select(F.col(batch_col).alias("batch_id"), "tz", "status", total.cast("bigint").alias("total"))
+    before = previous.withColumnRenamed("total", "before")
+    after = F.coalesce(F.col("before"), F.lit(0)) + F.col("total")
+    return running_totals(counts).join(before, ["tz", "status"], "left").select(
+        "batch_id", "tz", "status", after.cast("bigint").alias("total"))
 
 
 def _render(entries: F.Column) -> F.Column:
@@ -56,11 +54,10 @@ def batch_messages(totals: DataFrame, top_n: int = 5, negative_zones_only: bool
     return counts.unionByName(top)
 
 
-def latest_totals(previous: DataFrame, totals: DataFrame) -> DataFrame:
-    """The totals snapshot after these batches: each key's last total, else its previous one."""
-    last = totals.groupBy("tz", "status").agg(F.max_by("total", "batch_id").alias("t"))
-    j = previous.join(last, ["tz", "status"], "full_outer")
-    return j.select("tz", "status", F.coalesce("t", "total").alias("total"))
+def added_totals(totals: DataFrame, counts: DataFrame, key: list[str], sign: int = 1) -> DataFrame:
+    """The totals per key with the counts ``n`` added (or taken away, with ``sign=-1``)."""
+    changes = counts.select(*key, (F.col("n") * sign).alias("total"))
+    return totals.select(*key, "total").unionByName(changes).groupBy(*key).agg(F.sum("total").alias("total"))
 
 
 def published_messages(totals: DataFrame, message_type: str, negative_zones_only: bool = False) -> DataFrame:

@@ -10,27 +10,32 @@ Raw topic records stream in; every batch of the landing stream (its
   highest running totals, highest first, ties by offset.
 
 A batch without valid lines sends no counts message and a batch without a
-503 sends no top message.  Running totals live in a keyed snapshot written
-per micro-batch (see ``logpulse.streaming.common``); a micro-batch may hold
-several landing batches, which are ranked in ``batch_id`` order.
+503 sends no top message.  Records count once and in their own batch,
+however late they arrive: when some belong to an earlier batch, the
+messages from that batch on are sent again with the corrected totals, and
+the last message of a batch and type holds.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logpulse import schemas
-from logpulse.operators.changelog import batch_messages, batch_totals, latest_totals
+from logpulse.operators.changelog import added_totals, batch_messages, batch_totals
+from logpulse.operators.counts import KEY
 from logpulse.operators.messages import RESULT_TOPIC
-from logpulse.operators.requests import DEFAULT_RAW_TOPIC, RECORD_KEY, topic_is, valid_rows
+from logpulse.operators.requests import DEFAULT_RAW_TOPIC, valid_rows
 from logpulse.plans.sqlparts import RECORDS_CTE
 from logpulse.session import new_subfolder
 from logpulse.sources.tables import RAW_LOG_RECORDS, table_glob
-from logpulse.sources.topics import write_kafka
-from logpulse.streaming.common import read_snapshot, run_until_caught_up, table_stream, write_epoch
+from logpulse.sources.topics import raw_records, read_kafka, write_kafka
+from logpulse.streaming.common import epoch_path, read_snapshot, run_until_caught_up, start_stream, table_stream, write_epoch
+from logpulse.streaming.seen import count_new
 
 TOTALS_SCHEMA = "tz string, status int, total bigint"
+COUNTS_SCHEMA = "batch_id bigint, tz string, status int, n bigint, epoch bigint"
 
 
 class LogAnalysis:
@@ -40,13 +45,11 @@ class LogAnalysis:
     ``kafka_servers`` is given, to the result topic as well.  With
     ``batch_col=None`` (a live topic, whose records carry no landing batch)
     each micro-batch is one batch, numbered by its micro-batch id.
-    ``records_unique`` says the micro-batches come from ``analysis_stream``
-    (one row per record), so they need no second de-duplication.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, messages_dir: str, batch_col: str | None = "batch_id",
                  kafka_servers: str | None = None, result_topic: str = RESULT_TOPIC,
-                 negative_zones_only: bool = False, records_unique: bool = False):
+                 negative_zones_only: bool = False):
         self.spark = spark
         self.state_dir = state_dir
         self.messages_dir = messages_dir
@@ -54,56 +57,57 @@ class LogAnalysis:
         self.kafka_servers = kafka_servers
         self.result_topic = result_topic
         self.negative_zones_only = negative_zones_only
-        self.records_unique = records_unique
 
     def __call__(self, micro: DataFrame, epoch: int) -> None:
+        batch = F.col(self.batch_col) if self.batch_col else F.lit(epoch)
+        valid = valid_rows(micro.withColumn("batch_id", batch.cast("bigint")), "batch_id", *KEY)
+        counts = count_new(self.spark, valid, ["batch_id", *KEY], self.state_dir, epoch)
+
+        totals_dir = f"{self.state_dir}/totals"
         empty = self.spark.createDataFrame([], TOTALS_SCHEMA)
-        previous = read_snapshot(self.spark, self.state_dir, epoch - 1, empty)
-        batch_col = self.batch_col or "batch_id"
-        if self.batch_col is None:
-            micro = micro.withColumn(batch_col, F.lit(epoch).cast("bigint"))
-        valid = valid_rows(micro, batch_col, "tz", "status", unique=self.records_unique)
-        # The micro-batch is read once, into these cached totals.
-        totals = batch_totals(valid, previous, batch_col).persist()
-        try:
-            if totals.isEmpty():
-                # Nothing valid (or a batch run only to advance the watermark):
-                # no messages, same totals.
-                write_epoch(previous, self.state_dir, epoch)
-                return
-            messages = batch_messages(totals, negative_zones_only=self.negative_zones_only)
-            write_epoch(messages, self.messages_dir, epoch)
-            if self.kafka_servers:
-                sent = self.spark.read.parquet(f"{self.messages_dir}/epoch={epoch}").orderBy("batch_id", "message_type")
-                write_kafka(sent.select(F.col("message_type").alias("key"), "value"), self.kafka_servers,
-                            self.result_topic)
-            write_epoch(latest_totals(previous, totals), self.state_dir, epoch)
-        finally:
-            totals.unpersist()
-
-
-def analysis_stream(records: DataFrame, topic: str = DEFAULT_RAW_TOPIC, copy_window: str = "24 hours") -> DataFrame:
-    """Raw topic records of ``topic`` (any letter case), each landed copy dropped.
-
-    Copies of a landed record are identical, arrival time included, so
-    de-duplication needs state only for ``copy_window`` of arrival time.
+        write_epoch(added_totals(read_snapshot(self.spark, totals_dir, epoch - 1, empty), counts, KEY), totals_dir, epoch)
+
+        # All counts of the batches from the earliest changed one on; none if nothing was new.
+        first = counts.agg(F.min("batch_id")).first()[0]
+        changed = (self.spark.read.schema(COUNTS_SCHEMA).parquet(f"{self.state_dir}/counts")
+                   .where((F.col("epoch") <= epoch) & (F.col("batch_id") >= F.lit(first)))
+                   .groupBy("batch_id", *KEY).agg(F.sum("n").alias("n")))
+        before = added_totals(read_snapshot(self.spark, totals_dir, epoch, empty), changed, KEY, sign=-1)
+        messages = batch_messages(batch_totals(changed, before), negative_zones_only=self.negative_zones_only)
+        write_epoch(messages, self.messages_dir, epoch)
+        if self.kafka_servers:
+            sent = self.spark.read.parquet(epoch_path(self.messages_dir, epoch)).orderBy("batch_id", "message_type")
+            write_kafka(sent.select(F.col("message_type").alias("key"), "value"), self.kafka_servers, self.result_topic)
+
+
+def current_messages(spark: SparkSession, messages_dir: str) -> DataFrame:
+    """The message that holds for each batch and type: the last one sent."""
+    return spark.read.parquet(messages_dir).groupBy("batch_id", "message_type").agg(
+        F.max_by("value", "epoch").alias("value"))
+
+
+def analyse_topic(spark: SparkSession, kafka_servers: str, folder: str, interval: str = "1 minute",
+                  topic: str = DEFAULT_RAW_TOPIC) -> StreamingQuery:
+    """Analyse a live topic every ``interval`` until the returned query is stopped.
+
+    Messages go to the result topic.  Checkpoint, state and messages lie in
+    ``folder``; starting again with the same folder resumes the run.
     """
-    r = records.where(topic_is(topic))
-    return r.withWatermark("timestamp", copy_window).dropDuplicatesWithinWatermark(RECORD_KEY)
+    records = raw_records(read_kafka(spark, kafka_servers, subscribe_pattern=f"(?i){topic}", stream=True))
+    handler = LogAnalysis(spark, f"{folder}/state", f"{folder}/messages", batch_col=None, kafka_servers=kafka_servers)
+    return start_stream(records, f"{folder}/checkpoint", handler, interval)
 
 
 def log_stream_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the analysis over the landed raw topic as a stream and return every message sent.
+    """Run the analysis over the landed raw topic as a stream and return the messages that hold at its end.
 
     Each call starts a fresh run with its checkpoint, state and messages in
     a new folder below the session's shared checkpoint folder.
     """
     run = new_subfolder(spark, "log-stream-analysis")
-    stream = analysis_stream(table_stream(spark, table_glob(data_dir, RAW_LOG_RECORDS), schemas.RAW_LOG_RECORDS))
-    # The stream already drops landed copies, so each micro-batch has one row per record.
-    handler = LogAnalysis(spark, f"{run}/state", f"{run}/messages", records_unique=True)
-    run_until_caught_up(stream, f"{run}/checkpoint", handler)
-    return spark.read.parquet(f"{run}/messages").select("batch_id", "message_type", "value")
+    stream = table_stream(spark, table_glob(data_dir, RAW_LOG_RECORDS), schemas.RAW_LOG_RECORDS)
+    run_until_caught_up(stream, f"{run}/checkpoint", LogAnalysis(spark, f"{run}/state", f"{run}/messages"))
+    return current_messages(spark, f"{run}/messages")
 
 
 _ENTRY = "'(' || tz || '+' || CAST(status AS VARCHAR) || ',' || CAST(total AS VARCHAR) || ')'"

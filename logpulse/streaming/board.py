@@ -1,10 +1,9 @@
 """A live board of the five UTC offsets with the most 503 responses.
 
-The stream keeps one running 503 count per offset in Spark's state store
-(complete mode, so every micro-batch sees all offsets, at most one row per
-offset) and each micro-batch ranks those counts and writes the whole board.
-A restart resumes counts and source offsets from the checkpoint, so nothing
-is counted twice.
+Every micro-batch adds its new 503 responses to one running count per
+offset, ranks those counts and writes the whole board.  A restart resumes
+from the checkpoint and the last counts, and records are counted once
+however late or often they arrive.
 """
 
 from __future__ import annotations
@@ -13,42 +12,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse import schemas
+from logpulse.operators.changelog import added_totals
 from logpulse.operators.ranking import top_k
-from logpulse.operators.requests import with_parsed
+from logpulse.operators.requests import valid_rows
 from logpulse.plans.counts import TOP_503_OVERALL_SQL
 from logpulse.session import new_subfolder
 from logpulse.sources.tables import RAW_LOG_RECORDS, table_glob
-from logpulse.streaming.analysis import analysis_stream
-from logpulse.streaming.common import table_stream, write_epoch
-
-
-def live_503_counts(records: DataFrame) -> DataFrame:
-    """Streaming 503 counts per offset over de-duplicated raw topic records."""
-    p = with_parsed(analysis_stream(records)).where(F.col("is_valid") & (F.col("status") == 503))
-    return p.groupBy("tz").agg(F.count(F.lit(1)).alias("total"))
+from logpulse.streaming.common import epoch_path, read_snapshot, start_stream, table_stream, write_epoch
+from logpulse.streaming.seen import count_new
 
 
 class BoardWriter:
-    """``foreachBatch`` handler writing the top ``k`` of the complete counts after each micro-batch."""
+    """``foreachBatch`` handler for raw topic records, writing the top ``k`` after each micro-batch."""
 
-    def __init__(self, board_dir: str, k: int = 5):
+    def __init__(self, spark: SparkSession, state_dir: str, board_dir: str, k: int = 5):
+        self.spark = spark
+        self.state_dir = state_dir
         self.board_dir = board_dir
         self.k = k
 
-    def __call__(self, counts: DataFrame, epoch: int) -> None:
-        board = top_k(counts, self.k, [F.col("total").desc(), F.col("tz")]).select("rank", "tz", "total")
+    def __call__(self, micro: DataFrame, epoch: int) -> None:
+        failed = valid_rows(micro, "tz", "status").where(F.col("status") == 503)
+        counts = count_new(self.spark, failed, ["tz"], self.state_dir, epoch)
+        totals_dir = f"{self.state_dir}/totals"
+        empty = self.spark.createDataFrame([], "tz string, total bigint")
+        write_epoch(added_totals(read_snapshot(self.spark, totals_dir, epoch - 1, empty), counts, ["tz"]), totals_dir, epoch)
+        totals = read_snapshot(self.spark, totals_dir, epoch, empty)
+        board = top_k(totals, self.k, [F.col("total").desc(), F.col("tz")]).select("rank", "tz", "total")
         write_epoch(board.coalesce(1), self.board_dir, epoch)
 
 
 def live_top_503_board(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The board after streaming the whole landed raw topic."""
     run = new_subfolder(spark, "live-top-503")
-    stream = live_503_counts(table_stream(spark, table_glob(data_dir, RAW_LOG_RECORDS), schemas.RAW_LOG_RECORDS))
-    q = (stream.writeStream.outputMode("complete").option("checkpointLocation", f"{run}/checkpoint")
-         .foreachBatch(BoardWriter(f"{run}/board", k)).trigger(availableNow=True).start())
+    stream = table_stream(spark, table_glob(data_dir, RAW_LOG_RECORDS), schemas.RAW_LOG_RECORDS)
+    q = start_stream(stream, f"{run}/checkpoint", BoardWriter(spark, f"{run}/state", f"{run}/board", k))
     q.awaitTermination()
-    last = q.lastProgress["batchId"]
-    return spark.read.schema("rank bigint, tz string, total bigint").parquet(f"{run}/board/epoch={last}")
+    return spark.read.schema("rank bigint, tz string, total bigint").parquet(
+        epoch_path(f"{run}/board", q.lastProgress["batchId"]))
 
 
 LIVE_TOP_503_BOARD_SQL = TOP_503_OVERALL_SQL

@@ -13,11 +13,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+# Bounds a micro-batch when a large table is streamed from its start.
+FILES_PER_TRIGGER = 1000
+
 
 def table_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Stream the Parquet files of a landed table, as they appear in ``folder``.
 
     ``table_glob`` gives a source for a table that may also be a single file.
@@ -49,9 +53,14 @@ def write_epoch(df: DataFrame, base: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(epoch_path(base, epoch))
 
 
-def run_until_caught_up(stream_df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
-                        output_mode: str = "append") -> None:
+def start_stream(stream_df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
+                 interval: str | None = None) -> StreamingQuery:
+    """Run ``handler`` on micro-batches: every ``interval`` until stopped, or without one until caught up."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (stream_df.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(handler).trigger(**trigger).start())
+
+
+def run_until_caught_up(stream_df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now through ``handler`` in micro-batches, then stop."""
-    q = (stream_df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(handler).trigger(availableNow=True).start())
-    q.awaitTermination()
+    start_stream(stream_df, checkpoint, handler).awaitTermination()

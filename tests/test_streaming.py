@@ -12,9 +12,9 @@ import pytest
 from logpulse import schemas
 from logpulse.plans import counts, files, results
 from logpulse.sources.tables import result_records
-from logpulse.streaming.analysis import LogAnalysis, analysis_stream
-from logpulse.streaming.board import BoardWriter, live_503_counts
-from logpulse.streaming.common import run_until_caught_up, table_stream
+from logpulse.streaming.analysis import LogAnalysis, current_messages
+from logpulse.streaming.board import BoardWriter
+from logpulse.streaming.common import run_until_caught_up, start_stream, table_stream
 from logpulse.streaming.ingest import published_records, watch_folder
 from logpulse.streaming.landing import land_raw_topic
 from logpulse.streaming.views import ViewUpdater
@@ -70,11 +70,10 @@ F3 = [
 
 
 def _run_analysis(spark, folder, run, negative_zones_only=False):
-    stream = analysis_stream(table_stream(spark, folder, schemas.RAW_LOG_RECORDS, None, 1))
-    handler = LogAnalysis(spark, f"{run}/state", f"{run}/messages", negative_zones_only=negative_zones_only,
-                          records_unique=True)
+    stream = table_stream(spark, folder, schemas.RAW_LOG_RECORDS, None, 1)
+    handler = LogAnalysis(spark, f"{run}/state", f"{run}/messages", negative_zones_only=negative_zones_only)
     run_until_caught_up(stream, f"{run}/checkpoint", handler)
-    msgs = spark.read.parquet(f"{run}/messages").collect()
+    msgs = current_messages(spark, f"{run}/messages").collect()
     return {(m.batch_id, m.message_type): m.value for m in msgs}
 
 
@@ -168,9 +167,8 @@ def test_live_board_resumes_without_double_counting(spark, sf_dir):
     run = tempfile.mkdtemp(prefix="board-run-")
 
     def run_board():
-        stream = live_503_counts(table_stream(spark, folder, schemas.RAW_LOG_RECORDS, "*.parquet", 1))
-        q = (stream.writeStream.outputMode("complete").option("checkpointLocation", f"{run}/checkpoint")
-             .foreachBatch(BoardWriter(f"{run}/board")).trigger(availableNow=True).start())
+        stream = table_stream(spark, folder, schemas.RAW_LOG_RECORDS, "*.parquet", 1)
+        q = start_stream(stream, f"{run}/checkpoint", BoardWriter(spark, f"{run}/state", f"{run}/board"))
         q.awaitTermination()
         return spark.read.parquet(f"{run}/board/epoch={q.lastProgress['batchId']}")
 
@@ -240,7 +238,7 @@ def test_micro_batches_as_batches(spark):
     for i, lines in enumerate(F3):
         folder.add(100 + i, lines)
     run = tempfile.mkdtemp(prefix="analysis-")
-    stream = analysis_stream(table_stream(spark, folder.path, schemas.RAW_LOG_RECORDS, None, 1).drop("batch_id"))
+    stream = table_stream(spark, folder.path, schemas.RAW_LOG_RECORDS, None, 1).drop("batch_id")
     handler = LogAnalysis(spark, f"{run}/state", f"{run}/messages", batch_col=None)
     run_until_caught_up(stream, f"{run}/checkpoint", handler)
     msgs = spark.read.parquet(f"{run}/messages").orderBy("batch_id", "message_type").collect()
@@ -249,3 +247,33 @@ def test_micro_batches_as_batches(spark):
                     "[(-1000+503,2)]", "[(-0500+503,8), (-0800+503,4)]"]
     assert [m.value for m in msgs if m.message_type == "TimeZoneResponseCodeCounts"][1:] == [
         "[(-1000+503,2)]", "[(-0400+200,3)]", "[(-0500+503,8), (-0800+503,4)]"]
+
+
+def test_any_arrival_order_gives_the_batch_messages(spark, sf_dir):
+    # The landed records dealt over files regardless of batch and time, with a fifth of them landed again.
+    raw = spark.read.parquet(os.path.join(sf_dir, "raw_log_records.parquet")).toArrow()
+    folder, run = tempfile.mkdtemp(prefix="mixed-"), tempfile.mkdtemp(prefix="mixed-run-")
+    order = [i * 7919 % raw.num_rows for i in range(raw.num_rows)]
+    for i in range(3):
+        name = os.path.join(folder, f"part-{i}.parquet")
+        again = order[: len(order) // 5] if i == 2 else []
+        pq.write_table(raw.take(order[i::3] + again), name)
+        os.utime(name, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = _run_analysis(spark, folder, run)
+    want = counts.counts_publish(spark, sf_dir).union(counts.top_503_publish(spark, sf_dir)).collect()
+    assert got == {(m.batch_id, m.message_type): m.value for m in want}
+
+
+def test_interval_run_goes_on_until_stopped(spark, f3_folder):
+    run = tempfile.mkdtemp(prefix="interval-")
+    stream = table_stream(spark, f3_folder.path, schemas.RAW_LOG_RECORDS, None, 100)
+    q = start_stream(stream, f"{run}/checkpoint", LogAnalysis(spark, f"{run}/state", f"{run}/messages"), "1 second")
+    try:
+        q.processAllAvailable()
+        f3_folder.add(5, _keys([("-1000", 503, 20)]))
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    last = current_messages(spark, f"{run}/messages").where("batch_id = 5").collect()
+    assert {m.value for m in last} == {"[(-1000+503,22)]"}
