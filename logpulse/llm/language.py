@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
-from logpulse.llm.wordhash import text_slices
+from logpulse.llm.wordhash import text_portions, text_slices
 
 FEATURES = 1 << 16
 UNKNOWN = "und"
@@ -29,7 +29,7 @@ def trigrams(text: str) -> Iterator[np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in text_slices(batches):
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
             held = counts.setdefault(lang, np.zeros(FEATURES, np.int64))
             for found in trigrams(text or ""):
@@ -59,13 +59,14 @@ def _scorer(model):
         odds = np.exp(total - total.max())
         return languages[int(odds.argmax())], float(odds.max() / odds.sum())
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            found = [predict(text) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
-                                             names=[*batch.schema.names[:-1], "lang_pred", "score"])
+    @F.arrow_udf("lang_pred string, score double")
+    def identify(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_portions(columns):
+            found = [predict(text) for text in texts.to_pylist()]
+            yield pa.StructArray.from_arrays([pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
+                                             names=["lang_pred", "score"])
 
-    return score
+    return identify
 
 
 def identify_language(docs: DataFrame, languages: list[str], log_probabilities: np.ndarray, text_col: str = "text") -> DataFrame:
@@ -73,7 +74,5 @@ def identify_language(docs: DataFrame, languages: list[str], log_probabilities:
 
     Texts that are null or have no letter, and all texts if no language was learned, get `und` and 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((languages, log_probabilities))
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    schema = rows.select("row").withColumn("lang_pred", F.lit("")).withColumn("score", F.lit(0.0)).schema
-    return rows.mapInArrow(_scorer(shared), schema)
+    identify = _scorer(docs.sparkSession.sparkContext.broadcast((languages, log_probabilities)))
+    return docs.select(F.struct("*").alias("row"), identify(F.col(text_col)).alias("found")).select("row", "found.*")

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
-from logpulse.llm.wordhash import MIX, mixed, text_slices, word_hashes
+from logpulse.llm.wordhash import MIX, mixed, text_portions, text_slices, word_hashes
 
 FEATURE_BITS = 18
 SHARDS = 4
@@ -103,19 +103,22 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
 
 def _scorer(weights):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            features, ends = text_features(batch.column("text"))
+    @F.arrow_udf("double")
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_portions(columns):
+            features, ends = text_features(texts)
             known = weights.value[features] * (features != BIAS)
             sums = np.concatenate([[0.0], np.cumsum(known, dtype=np.float64)])
             dots = SCALE * (sums[ends[1:]] - sums[ends[:-1]]) / np.maximum(1, np.diff(ends)) + weights.value[BIAS]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(_logistic(dots))], names=[*batch.schema.names[:-1], "score"])
+            yield pa.array(_logistic(dots))
 
     return score
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> DataFrame:
-    """Every row as struct `row` with its score from 0 to 1, higher for better texts; null counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(_scorer(shared), rows.select("row").withColumn("score", F.lit(0.0)).schema)
+    """Every row as struct `row` with its score from 0 to 1, higher for better texts; null counts as empty.
+
+    Only the texts go to Python, and only the scores come back.
+    """
+    score = _scorer(docs.sparkSession.sparkContext.broadcast(weights))
+    return docs.select(F.struct("*").alias("row"), score(F.col(text_col)).alias("score"))

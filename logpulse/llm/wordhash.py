@@ -57,6 +57,12 @@ def text_slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     give_back_memory()
 
 
+def text_portions(columns: Iterator[pa.Array], limit: int = 1 << 21) -> Iterator[pa.Array]:
+    """The same texts in order, in arrays of about `limit` bytes, or of one text."""
+    for portion in text_slices((pa.RecordBatch.from_arrays([column], names=["text"]) for column in columns), limit):
+        yield portion.column(0)
+
+
 def give_back_memory() -> None:
     """Return freed memory to the system: workers live on after a task, and what they hold adds up over a job."""
     pa.default_memory_pool().release_unused()
