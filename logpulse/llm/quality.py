@@ -72,17 +72,16 @@ def _example(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _train(epochs: int):
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train(shard: pa.Table) -> pa.Table:
         examples = []
-        for batch in text_slices(batches):
+        for batch in text_slices(iter(shard.sort_by("id").combine_chunks().to_batches())):
             features, ends = text_features(batch.column("text"))
             examples += [(*_example(features[a:b]), label) for a, b, label in zip(ends, ends[1:], batch.column("label").to_pylist())]
-        if examples:
-            model, order = FollowTheLeader(1 << FEATURE_BITS), np.random.default_rng(0)
-            for _ in range(epochs):
-                for i in order.permutation(len(examples)):
-                    model.learn(*examples[i])
-            yield pa.RecordBatch.from_pydict({"weights": [model.weights().astype(np.float32).tobytes()]})
+        model, order = FollowTheLeader(1 << FEATURE_BITS), np.random.default_rng(0)
+        for _ in range(epochs):
+            for i in order.permutation(len(examples)):
+                model.learn(*examples[i])
+        return pa.table({"weights": [model.weights().astype(np.float32).tobytes()]})
 
     return train
 
@@ -97,8 +96,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     share = min(1.0, sample / max(1, rows.count()))
     rows = rows.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    trained = (texts.join(F.broadcast(rows), "id").repartition(SHARDS, F.xxhash64("id")).sortWithinPartitions("id")
-               .select("text", "label").mapInArrow(_train(epochs), "weights binary").collect())
+    # The shard is a column, so that neither the model nor what is collected depends on the number of partitions.
+    trained = (texts.join(F.broadcast(rows), "id").withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(SHARDS))).repartition(SHARDS, "shard")
+               .groupBy("shard").applyInArrow(_train(epochs), "weights binary").collect())
     return np.mean([np.frombuffer(row.weights, np.float32) for row in trained] or [np.zeros(1 << FEATURE_BITS, np.float32)], axis=0)
 
 
