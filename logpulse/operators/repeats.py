@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def rows_with_repeats(df: DataFrame, by: Sequence[str], compared: Sequence[str]) -> DataFrame:
+def rows_with_repeats(df: DataFrame, by: Sequence[str], compared: Sequence[str],
+                      place: str | None = None) -> DataFrame:
     """Rows of ``df`` whose (``by``, ``compared``) values may occur more than once.
 
     Every truly repeated row is returned; a few rows that only share a hash
     may be too, and callers confirm with an exact grouping on the result.
+    With ``place``, values repeat only where that column differs, so copies
+    of one record need not be removed first.
     """
     h = F.xxhash64(*[F.col(c) for c in compared])
     hashed = df.withColumn("_h", h)
-    repeated = hashed.groupBy(*by, "_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    often = F.min(place) < F.max(place) if place else F.count(F.lit(1)) > 1
+    repeated = hashed.groupBy(*by, "_h").agg(often.alias("_often")).where("_often").drop("_often")
     return hashed.join(repeated, on=[*by, "_h"], how="left_semi").drop("_h")

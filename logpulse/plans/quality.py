@@ -108,9 +108,9 @@ def reject_samples(spark: SparkSession, data_dir: str, per_reason: int = 3) -> D
 def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose key and line already appeared at a smaller offset of the same partition."""
     raw = raw_log_records(spark, data_dir)
-    recs = distinct_records(raw_topic(raw).where(F.col("key").isNotNull() & F.col("value").isNotNull())
-                            .select(*RECORD_KEY, "key", "value"))
-    cand = rows_with_repeats(recs, by=["topic", "partition"], compared=["key", "value"])
+    rows = raw_topic(raw).where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(*RECORD_KEY, "key", "value")
+    # Landed copies are removed only among the few candidates, so other lines are never shuffled for it.
+    cand = distinct_records(rows_with_repeats(rows, by=["topic", "partition"], compared=["key", "value"], place="offset"))
     # An aggregate and a join rather than a window: a line sent very many times
     # is then split across tasks (partial minimum, adaptive skew-join splitting).
     line = ["topic", "partition", "key", "value"]
