@@ -39,15 +39,15 @@ def number_parts(texts: pa.Array, byte_level: bool) -> tuple[np.ndarray, np.ndar
     """(numbers, offsets, parts): text i is the parts numbers[offsets[i] : offsets[i + 1]], in order.
 
     Tokens never join across parts. A byte-level vocabulary keeps white space and joins each word
-    with the space before it. A space inside a longer run of white space joins that run instead;
-    texts with such runs are one part each. Null counts as empty.
+    with the space before it. A space inside a longer run of white space, or at the end of one that
+    ends the text, joins that run instead; texts with such runs are one part each. Null counts as empty.
     """
     texts = texts.fill_null("")
     if not len(texts):
         return np.zeros(0, np.int64), np.zeros(1, np.int64), []
     whole = np.zeros(len(texts), bool)
     if byte_level:
-        whole = pc.match_substring_regex(texts, f"[{SPACE}] [{SPACE}]").to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(texts, f"[{SPACE}] ([{SPACE}]|$)").to_numpy(zero_copy_only=False)
     numbered, offsets = split_at_spaces(pc.if_else(pa.array(whole), "", texts) if whole.any() else texts)
     coded = numbered.dictionary_encode()
     numbers, parts = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()

@@ -16,7 +16,7 @@ def odd_texts() -> list[str | None]:
     base = sentence(rng, 60)
     return [None, "", " ", "\t\n", "one", "a b c d", base, base, base.replace(" ", "  \n "), base.upper(), base + " tail", "x" * 3000,
             "  lead  and   runs\n \n end ", "<|endoftext|> it's 12 34!! 日本語 \x1c\x1d", "ab" * 40, sentence(rng, 5000), None, "!!! ??? ...",
-            *(sentence(rng, rng.randint(1, 90)) for _ in range(30))]
+            *(sentence(rng, rng.randint(1, 90)) for _ in range(30)), "a  ", "a\n ", "  "]
 
 
 def documents(spark: SparkSession, texts: list[str | None], **more: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
 import struct
+from base64 import b64encode
+from itertools import product
 from zlib import crc32
 
 import numpy as np
@@ -110,3 +112,14 @@ def test_empty_tables(spark, tmp_path):
     write_token_files(none, tokenizer_file("byte_bpe_50k.json"), str(tmp_path / "none"), end_id=2)
     assert describe_documents(spark, str(tmp_path / "none")).count() == 0
     assert count_tokens(none, ["a"]).count() == 0
+
+
+def test_byte_bpe_joins_white_space_that_ends_a_text(spark, tmp_path):
+    import tiktoken
+
+    ranks = {bytes([i]): i for i in range(256)} | {b"  ": 256, b"\n ": 257, b" a": 258}
+    path = tmp_path / "runs.tiktoken"
+    path.write_text("".join(f"{b64encode(piece).decode()} {rank}\n" for piece, rank in ranks.items()))
+    encode = tiktoken.Encoding("runs", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    texts = ["".join(text) for n in range(5) for text in product("a \n", repeat=n)]
+    assert {r.doc_id: bytes(r.ids) for r in encode_texts(documents(spark, texts), str(path)).collect()} == {i: packed(encode(t)) for i, t in enumerate(texts)}
