@@ -25,8 +25,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be told with a probability of one half or more."""
-    return identify_language(docs, *train_language(docs)).filter("score >= 0.5").select("row.*")
+    """Documents that read like a learned language, told from the others with a probability of one half or more."""
+    return identify_language(docs, train_language(docs)).filter("score >= 0.5 and fits").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

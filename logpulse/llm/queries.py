@@ -75,7 +75,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned without the held-out quarter."""
     docs = read_table(spark, data_dir, "documents")
     held_out = remainder_of_id("doc_id", LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT
-    found = identify_language(docs.select("doc_id", "text"), *train_language(docs.filter(~held_out)))
+    found = identify_language(docs.select("doc_id", "text"), train_language(docs.filter(~held_out)))
     return found.select("row.doc_id", (remainder_of_id("row.doc_id", LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT).alias("held_out"), "lang_pred", "score")
 
 

@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from corpus_pipeline import keep_known_language
 from logpulse.llm.chat import canonical_turns, conversation_digests, format_turns, parse_segments
 from logpulse.llm.language import identify_language, train_language
 from logpulse.llm.quality import score_quality, train_quality
@@ -27,10 +28,25 @@ def test_language_of_held_out_and_odd_texts(spark):
     rows = [(i, " ".join(rng.choice(words[lang]) for _ in range(30)), lang) for i in range(120) for lang in [rng.choice(["aa", "bb"])]]
     known = spark.createDataFrame(rows[:60] + [(900, None, "aa"), (901, "the", None)], "doc_id long, text string, lang string")
     docs = spark.createDataFrame(rows[60:] + [(i, t, None) for i, t in enumerate([None, "", "12 ½ !?", " \n"], 500)], "doc_id long, text string, lang string")
-    found = identify_language(docs, *train_language(known)).collect()
+    found = identify_language(docs, train_language(known)).collect()
     assert all(r.lang_pred == r.row.lang and r.score > 0.9 for r in found if r.row.doc_id < 500)
     assert [(r.lang_pred, r.score) for r in found if r.row.doc_id >= 500] == [("und", 0.0)] * 4
-    assert {r.lang_pred for r in identify_language(docs, *train_language(known.filter("false"))).collect()} == {"und"}
+    assert {r.lang_pred for r in identify_language(docs, train_language(known.filter("false"))).collect()} == {"und"}
+
+
+def test_only_texts_like_a_learned_language_stay(spark):
+    rng = random.Random(2)
+    words = {"en": "the old house on hill was sold to young family who came from town and they planted apple trees in garden behind it",
+             "de": "das alte haus auf dem berg wurde an eine junge familie verkauft die aus der stadt kam und im garten apfel pflanzte"}
+    labelled = [(i, " ".join(rng.choice(words[lang].split()) for _ in range(60)), lang) for i in range(200) for lang in [("en", "de")[i % 2]]]
+    clean = ["the", "the old house", "they came from town", "das alte haus", "im garten", "the family planted 12 trees (4711-0815-2342-9999) behind the house"]
+    # Sentences and random letters made up for the test.
+    other = ["Wczoraj wieczorem poszliśmy do lasu, żeby zebrać grzyby na kolację", "Eilen illalla menimme metsään keräämään sieniä koko perheelle",
+             "Вчера вечером мы пошли в лес собирать грибы", "昨日の夕方、家族の夕食のために森へきのこを採りに行きました",
+             " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(20))]
+    docs = spark.createDataFrame(labelled + [(1000 + i, text, None) for i, text in enumerate(clean + other)], "doc_id long, text string, lang string")
+    kept = {row.doc_id for row in keep_known_language(spark, docs, "").collect()}
+    assert kept == {*range(200), *range(1000, 1000 + len(clean))}
 
 
 # Made-up chat turns with control strings of the template inside.
