@@ -1,11 +1,14 @@
-"""Event-time minute counts of requests and 503 responses, as a stream.
+"""Minute counts of requests and 503 responses, as a stream.
 
 A record is left out when it reached the topic more than the lateness
-allowance after the time in its line.  Windows are aggregated in Spark's
-state store with a watermark on log time and appended to the output table
-once the watermark has passed their end, so each window is written once,
-when it can no longer change.  The watermark delay adds a margin for
-clocks that write times slightly ahead of arrival.
+allowance after the time in its line.  Arrival times do not decrease inside
+a topic partition, so a window can no longer change once the latest arrival
+of every partition is that allowance past its end; it is written then.  The
+times written in lines close nothing, however far ahead they are.  When a
+bounded input ends, the windows still open are written too.
+
+A partition that first appears later can still bring records of a written
+window.  They count: the window is written again, and its last row holds.
 """
 
 from __future__ import annotations
@@ -14,36 +17,85 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse import schemas
-from logpulse.operators.requests import DEFAULT_RAW_TOPIC, RECORD_KEY, topic_is, with_log_time, with_parsed
+from logpulse.functions.timeparse import utc_minute
+from logpulse.operators.requests import raw_topic, valid_rows
 from logpulse.sources.tables import RAW_LOG_RECORDS, table_glob
-from logpulse.streaming.common import table_stream
+from logpulse.streaming.common import epoch_path, read_snapshot, run_until_caught_up, table_stream, write_epoch
+from logpulse.streaming.seen import count_new
 
 MAX_LATENESS_SECONDS = 2 * 3600
-CLOCK_SKEW_SECONDS = 15 * 60
-
-
-def minute_window_stream(records: DataFrame, max_lateness_seconds: int = MAX_LATENESS_SECONDS,
-                         clock_skew_seconds: int = CLOCK_SKEW_SECONDS, topic: str = DEFAULT_RAW_TOPIC) -> DataFrame:
-    """Streaming (tz, minute window) counts of kept valid requests and 503s."""
-    p = with_parsed(records.where(topic_is(topic))).where("is_valid")
-    p = with_log_time(p).where(F.col("log_time").isNotNull())
-    lag = F.unix_micros("timestamp") - F.unix_micros("log_time")
-    kept = p.where(lag <= F.lit(int(max_lateness_seconds) * 1_000_000).cast("bigint"))
-    delay = f"{int(max_lateness_seconds + clock_skew_seconds)} seconds"
-    # Landed copies are identical, log time included, so one watermark serves both
-    # the de-duplication and the windows.
-    once = kept.withWatermark("log_time", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
-    agg = once.groupBy("tz", F.window("log_time", "1 minute")).agg(
-        F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("status") == 503, 1)).alias("n_503"))
-    return agg.select("tz", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                      "requests", "n_503")
+MINUTE = 60_000_000
+ARRIVALS_SCHEMA = "topic string, partition int, latest bigint"
+COUNTS_SCHEMA = "tz string, window_start timestamp, status int, n bigint, epoch bigint"
+
+
+class MinuteWindows:
+    """The counts as a ``foreachBatch`` handler; finished windows go to ``out_dir``, one folder per micro-batch."""
+
+    def __init__(self, spark: SparkSession, state_dir: str, out_dir: str, max_lateness_seconds: int = MAX_LATENESS_SECONDS):
+        self.spark = spark
+        self.state_dir = state_dir
+        self.arrivals_dir = f"{state_dir}/arrivals"
+        self.out_dir = out_dir
+        self.lateness = int(max_lateness_seconds) * 1_000_000
+        # So that an input without files can be closed too.
+        self._arrivals(-1).write.mode("ignore").parquet(epoch_path(self.arrivals_dir, -1))
+
+    def __call__(self, micro: DataFrame, epoch: int) -> None:
+        valid = valid_rows(micro, "tz", "status", "timestamp", "log_time")
+        kept = valid.where(F.unix_micros("timestamp") - F.unix_micros("log_time") <= F.lit(self.lateness))
+        new = count_new(self.spark, kept.withColumn("window_start", utc_minute(F.col("log_time"))),
+                        ["tz", "window_start", "status"], self.state_dir, epoch)
+
+        before = self._arrivals(epoch - 1)
+        arrived = raw_topic(micro).select("topic", "partition", F.unix_micros("timestamp").alias("latest"))
+        write_epoch(before.unionByName(arrived).groupBy("topic", "partition").agg(F.max("latest").alias("latest")),
+                    self.arrivals_dir, epoch)
+
+        closed_before, closed = self._closed(epoch - 1), self._closed(epoch)
+        windows = self._windows(epoch).where(F.col("end") <= F.lit(closed))
+        changed = new.select("tz", "window_start").distinct().withColumn("changed", F.lit(True))
+        windows = windows.join(changed, ["tz", "window_start"], "left").where((F.col("end") > F.lit(closed_before)) | F.col("changed"))
+        write_epoch(windows.drop("end", "changed"), self.out_dir, epoch)
+
+    def _arrivals(self, epoch: int) -> DataFrame:
+        return read_snapshot(self.spark, self.arrivals_dir, epoch, self.spark.createDataFrame([], ARRIVALS_SCHEMA))
+
+    def _closed(self, epoch: int) -> int:
+        """Windows that end up to here, in microseconds, were final after micro-batch ``epoch``."""
+        first = self._arrivals(epoch).agg(F.min("latest")).first()[0]
+        return -(2**63) + 1 if first is None else first - self.lateness
+
+    def _windows(self, epoch: int) -> DataFrame:
+        """All windows counted up to micro-batch ``epoch``."""
+        counts = self.spark.read.schema(COUNTS_SCHEMA).parquet(f"{self.state_dir}/counts").where(F.col("epoch") <= epoch)
+        windows = counts.groupBy("tz", "window_start").agg(
+            F.sum("n").alias("requests"), F.sum(F.when(F.col("status") == 503, F.col("n")).otherwise(0)).alias("n_503"))
+        return windows.select("tz", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
+                              "requests", "n_503", (F.unix_micros("window_start") + MINUTE).alias("end"))
+
+    def close_rest(self) -> None:
+        """Write the windows still open, as no more records follow."""
+        last = self.spark.read.schema(f"{ARRIVALS_SCHEMA}, epoch bigint").parquet(self.arrivals_dir).agg(F.max("epoch")).first()[0]
+        if last is not None:
+            rest = self._windows(last).where(F.col("end") > F.lit(self._closed(last))).drop("end")
+            rest.write.mode("append").parquet(epoch_path(self.out_dir, last))
+
+
+def current_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The row that holds for each window: the last one written."""
+    last = F.max_by(F.struct("window_end", "requests", "n_503"), "epoch").alias("last")
+    return spark.read.parquet(out_dir).groupBy("tz", "window_start").agg(last).select("tz", "window_start", "last.*")
 
 
 def write_minute_windows(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> None:
-    """Stream the landed raw topic and append each finished minute window to ``out_dir``."""
+    """Stream the landed raw topic and write each minute window to ``out_dir`` once it is final.
+
+    Starting again with the same folders goes on with the files that came since.
+    """
     records = table_stream(spark, table_glob(data_dir, RAW_LOG_RECORDS), schemas.RAW_LOG_RECORDS,
                            max_files_per_trigger=max_files_per_trigger)
-    q = (minute_window_stream(records).writeStream.outputMode("append").format("parquet")
-         .option("path", out_dir).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    handler = MinuteWindows(spark, f"{checkpoint}/windows", out_dir)
+    run_until_caught_up(records, checkpoint, handler)
+    handler.close_rest()

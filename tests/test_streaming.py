@@ -215,6 +215,27 @@ def test_minute_windows_stream_writes_only_final_windows(spark, sf_dir):
     assert settled <= got
 
 
+def test_minute_windows_over_several_files_with_a_line_dated_far_ahead(spark, sf_dir, tmp_path):
+    from logpulse.plans.timeline import minute_503_counts
+    from logpulse.streaming.windows import current_windows, write_minute_windows
+
+    records = pq.read_table(f"{sf_dir}/raw_log_records.parquet").sort_by("timestamp")
+    # A made-up record in a partition that the table has.
+    ahead = records.slice(0, 1).to_pylist()[0] | {
+        "topic": "raw_access_logs", "offset": 10**6, "value": '10.0.0.1 - - [01/Jan/2099:00:00:00 +0000] "GET /a HTTP/1.1" 503 5'}
+    folder, size = tmp_path / "raw_log_records.parquet", -(-len(records) // 4)
+    folder.mkdir()
+    parts = [records.slice(i * size, size) for i in range(4)]
+    parts[0] = pa.concat_tables([parts[0], pa.Table.from_pylist([ahead], schema=records.schema)])
+    for run in (parts[:3], parts[3:]):
+        for part in run:
+            pq.write_table(part, folder / f"{len(list(folder.iterdir()))}.parquet")
+        write_minute_windows(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / "checkpoint"), max_files_per_trigger=1)
+        got = current_windows(spark, str(tmp_path / "out"))
+        assert normalize(got.toArrow()) == normalize(minute_503_counts(spark, str(tmp_path)).toArrow())
+    assert spark.read.parquet(str(tmp_path / "out" / "epoch=1")).count()
+
+
 def test_published_messages_fold_into_the_expected_board(spark, f3_folder):
     run = tempfile.mkdtemp(prefix="analysis-")
     msgs = _run_analysis(spark, f3_folder.path, run)
