@@ -77,7 +77,7 @@ def train_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     share = min(1.0, sample / max(1, known.count()))
     rows = known.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("lang", F.pmod(F.xxhash64("id"), F.lit(2)).cast("int").alias("half"), "text")
     totals: dict[str, np.ndarray] = {}
-    for row in rows.coalesce(8).mapInArrow(_count, "lang string, counts binary").toLocalIterator():
+    for row in rows.repartition(8).mapInArrow(_count, "lang string, counts binary").toLocalIterator():
         totals[row.lang] = totals.get(row.lang, 0) + np.frombuffer(row.counts, np.int64)
     languages = sorted(totals)
     first, second, worded = np.array([totals[lang] for lang in languages], np.int64).reshape(len(languages), 3, FEATURES).transpose(1, 2, 0)

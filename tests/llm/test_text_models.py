@@ -34,6 +34,11 @@ def test_language_of_held_out_and_odd_texts(spark):
     assert {r.lang_pred for r in identify_language(docs, train_language(known.filter("false"))).collect()} == {"und"}
 
 
+def test_language_sample_is_picked_by_all_partitions(spark):
+    docs = spark.range(0, 200, 1, 20).selectExpr("id doc_id", "'some text' text", "cast(spark_partition_id() as string) lang")
+    assert len(train_language(docs).languages) == 20
+
+
 def test_only_texts_like_a_learned_language_stay(spark):
     rng = random.Random(2)
     words = {"en": "the old house on hill was sold to young family who came from town and they planted apple trees in garden behind it",
