@@ -181,32 +181,34 @@ def _comparer(threshold: float):
     return compare
 
 
+def _links(groups: DataFrame, size: int, total: int, threshold: float, tile_rows: int) -> DataFrame:
+    """Links among `total` distinct vectors of one length: ids a and b, and the number n of links that a has here."""
+    axes = principal_axes(groups, size)
+    chosen = groups.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(min(1.0, SAMPLE / total) * 1_000_000)).select("vector")
+    sample = np.array([row.vector for row in chosen.toLocalIterator()]).reshape(-1, size)
+    sample = sample / np.abs(sample).max(axis=1, keepdims=True)
+    tiles = Tiles(sample / np.linalg.norm(sample, axis=1, keepdims=True) @ axes, total, tile_rows)
+    near = tiles.near(np.sqrt(max(0.0, 2 - 2 * threshold)))
+    plan = groups.sparkSession.sparkContext.broadcast((axes, tiles, near))
+    dealt = groups.mapInArrow(_dealer(plan), "pair long, side int, id long, copies long, turned binary")
+    return saved(dealt.repartition("pair").sortWithinPartitions("pair", "side", "id")
+                 .mapInArrow(_comparer(threshold), "a long, b long, n long"))
+
+
 def link_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Per vector: id_col, n_links (others with a cosine of threshold or more), component_id, kept.
 
     component_id is the smallest id that links reach, and kept marks the vector with that id. Vectors
-    that are null, zero, hold null or non-finite numbers, or are not of the most common length link
-    with nothing. Equal vectors are compared once and count as links of each other.
+    that are null, zero, or hold null or non-finite numbers link with nothing, and others only with
+    vectors of their own length. Equal vectors are compared once and count as links of each other.
     """
     rows = df.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     good = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = saved(rows.select("id", F.when(good, F.col("vector")).alias("vector")))
-    sizes = rows.filter("vector is not null").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = sizes["size"] if sizes else 0
-    groups = saved(rows.filter(F.size("vector") == size).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    total = groups.count()
+    groups = saved(rows.filter("vector is not null").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     links = df.sparkSession.createDataFrame([], "a long, b long, n long")
-    if total:
-        axes = principal_axes(groups, size)
-        chosen = groups.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(min(1.0, SAMPLE / total) * 1_000_000)).select("vector")
-        sample = np.array([row.vector for row in chosen.toLocalIterator()]).reshape(-1, size)
-        sample = sample / np.abs(sample).max(axis=1, keepdims=True)
-        tiles = Tiles(sample / np.linalg.norm(sample, axis=1, keepdims=True) @ axes, total, tile_rows)
-        near = tiles.near(np.sqrt(max(0.0, 2 - 2 * threshold)))
-        plan = df.sparkSession.sparkContext.broadcast((axes, tiles, near))
-        dealt = groups.mapInArrow(_dealer(plan), "pair long, side int, id long, copies long, turned binary")
-        links = saved(dealt.repartition("pair").sortWithinPartitions("pair", "side", "id")
-                      .mapInArrow(_comparer(threshold), "a long, b long, n long"))
+    for size, total in groups.groupBy(F.size("vector")).count().toLocalIterator():
+        links = links.unionAll(_links(groups.filter(F.size("vector") == size), size, total, threshold, tile_rows))
     found = connected_components(links.select("a", "b"))
     classes = (groups.join(links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n")), "id", "left").join(found, "id", "left")
                .select("vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))

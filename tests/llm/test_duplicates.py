@@ -97,3 +97,10 @@ def test_vector_links_equal_all_pairs(spark, tile_rows):
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_vectors(df, tile_rows=tile_rows).collect()}
     assert found == {i: (degree[i], label[i], label[i] == i) for i in range(len(vectors))}
     assert link_vectors(df.filter("false")).count() == 0 and link_vectors(df.filter("embedding is null")).count() == 1
+
+
+def test_vectors_of_every_length_are_linked(spark):
+    vectors = [[1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 1.0, 0.0], [1.0, 0.0], [1.0, 0.0], [2.0, 0.1], [0.0, 1.0], [3.0]]
+    found = link_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6), 7: (0, 7)}
