@@ -5,7 +5,7 @@ sees one fragment of many documents. Two documents can only be similar if most n
 elsewhere too, so the first pass counts, fragment by fragment, how many of a document's n-grams are
 repeated, and sums the partial counts. That leaves few documents. Among these, n-grams are ordered
 from rare to frequent; similar documents share one of their rarest, which gathers candidates into
-small families. Inside a family overlaps are counted by fragment again and summed per pair.
+small families. Inside a family one task counts the overlaps, a slice of a document's n-grams at a time.
 """
 
 from __future__ import annotations
