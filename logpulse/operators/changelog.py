@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.parsing import zone_status_label
 from logpulse.operators.counts import running_totals
-from logpulse.operators.messages import COUNTS_TYPE, TOP_TYPE
+from logpulse.operators.messages import COUNTS_TYPE, TOP_TYPE, render_list
 from logpulse.operators.ranking import top_k
 
 
@@ -28,12 +28,6 @@ def batch_totals(counts: DataFrame, previous: DataFrame) -> DataFrame:
         "batch_id", "tz", "status", after.cast("bigint").alias("total"))
 
 
-def _render(entries: F.Column) -> F.Column:
-    parts = F.transform(entries, lambda e: F.concat(F.lit("("), e.getField("label"), F.lit(","),
-                                                    e.getField("total").cast("string"), F.lit(")")))
-    return F.concat(F.lit("["), F.array_join(parts, ", "), F.lit("]"))
-
-
 def batch_messages(totals: DataFrame, top_n: int = 5, negative_zones_only: bool = False) -> DataFrame:
     """The changelog messages (``batch_id``, ``message_type``, ``value``) of each batch's totals.
 
@@ -43,14 +37,14 @@ def batch_messages(totals: DataFrame, top_n: int = 5, negative_zones_only: bool
     label = zone_status_label(F.col("tz"), F.col("status"))
     counts = totals.groupBy("batch_id").agg(
         F.array_sort(F.collect_list(F.struct("tz", "status", label.alias("label"), "total"))).alias("e"))
-    counts = counts.select("batch_id", F.lit(COUNTS_TYPE).alias("message_type"), _render(F.col("e")).alias("value"))
+    counts = counts.select("batch_id", F.lit(COUNTS_TYPE).alias("message_type"), render_list(F.col("e")).alias("value"))
     t503 = totals.where(F.col("status") == 503)
     if negative_zones_only:
         t503 = t503.where(F.col("tz").startswith("-"))
     ranked = top_k(t503, top_n, [F.col("total").desc(), F.col("tz")], by=["batch_id"])
     top = ranked.groupBy("batch_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", label.alias("label"), "total"))).alias("e"))
-    top = top.select("batch_id", F.lit(TOP_TYPE).alias("message_type"), _render(F.col("e")).alias("value"))
+    top = top.select("batch_id", F.lit(TOP_TYPE).alias("message_type"), render_list(F.col("e")).alias("value"))
     return counts.unionByName(top)
 
 

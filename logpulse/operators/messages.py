@@ -30,7 +30,7 @@ def route(results: DataFrame, topic: str = RESULT_TOPIC) -> DataFrame:
     """
     view = F.when(F.col("key") == COUNTS_TYPE, F.lit(VIEWS[COUNTS_TYPE])).when(
         F.col("key") == TOP_TYPE, F.lit(VIEWS[TOP_TYPE]))
-    kept = results.where((F.col("topic") == topic) & F.col("key").isNotNull() & F.col("value").isNotNull()
+    kept = results.withColumn("key", F.col("key").cast("string")).where((F.col("topic") == topic) & F.col("key").isNotNull() & F.col("value").isNotNull()
                          & (F.col("value") != "[]") & F.col("key").isin(COUNTS_TYPE, TOP_TYPE))
     return kept.select("partition", "offset", "timestamp", "key", "value", view.alias("view"))
 
@@ -67,10 +67,6 @@ def unpack(routed: DataFrame) -> DataFrame:
     return out.where(F.col("total").isNotNull() & F.col("status").isNotNull())
 
 
-def entry_label(tz: Column, status: Column) -> Column:
-    return F.concat(tz, F.lit("+"), status.cast("string"))
-
-
 def render_list(entries: Column) -> Column:
     """Text of a list of (label, total) structs, as ``[(label,total), (label,total)]``."""
     parts = F.transform(entries, lambda e: F.concat(F.lit("("), e.getField("label"), F.lit(","),

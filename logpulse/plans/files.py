@@ -17,9 +17,11 @@ from logpulse.operators.requests import DEFAULT_RAW_TOPIC, with_log_time, with_p
 from logpulse.operators.sequences import previous_row, prior_max, row_numbers
 from logpulse.plans import counts
 from logpulse.plans.sqlparts import RECORDS_CTE, log_time_sql, parse_sql
+from logpulse.session import new_subfolder
 from logpulse.sources.files import read_text_lines
 from logpulse.sources.tables import log_file_lines
-from logpulse.sources.topics import MAX_LINE_NUMBER, seq_to_key_hex
+from logpulse.sources.topic_table import TopicTable, header, header_value
+from logpulse.sources.topics import MAX_LINE_NUMBER, key_to_seq, seq_to_key_hex
 
 # Bytes of a file per chunk in order-dependent jobs.
 BYTE_CHUNK = 1 << 24
@@ -84,9 +86,29 @@ def text_file_records(spark: SparkSession, paths: str | list[str], topic: str =
     return records_from_numbered(read_text_lines(spark, paths), topic)
 
 
+def publish_lines(records: DataFrame, table: TopicTable, write_id: int) -> None:
+    """Write records (as from ``topic_records``) to a topic; a line keeps its file's name in a header.
+
+    The key decides the partition, so a line that is sent again follows its
+    first copy in the same one.
+    """
+    rows = records.select(F.unhex("key_hex").alias("key"), "value", "file_name", "line_no",
+                          F.array(header("file_name", F.col("file_name"))).alias("headers"))
+    table.append(rows, write_id, by=["key"], order=["file_name", "line_no"])
+
+
+def published_lines(table: TopicTable) -> DataFrame:
+    """Everything in the topic, as ``topic_records`` has it."""
+    return table.records().select("topic", header_value("file_name").alias("file_name"), key_to_seq(F.col("key")).alias("line_no"),
+                                  F.hex("key").alias("key_hex"), "value")
+
+
 def file_to_topic_ingest(spark: SparkSession, data_dir: str, topic: str = DEFAULT_RAW_TOPIC) -> DataFrame:
-    """The records that loading every log file into the raw topic publishes."""
-    return topic_records(log_file_lines(spark, data_dir), topic)
+    """Publish every line of every log file to a new raw topic, and return the records that it then holds."""
+    lines = log_file_lines(spark, data_dir)
+    table = TopicTable(spark, new_subfolder(spark, "raw-topic"), topic, partitions=max(8, lines.rdd.getNumPartitions()))
+    publish_lines(topic_records(lines, topic), table, 0)
+    return published_lines(table)
 
 
 FILE_TO_TOPIC_INGEST_SQL = """
@@ -96,7 +118,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY byte_offset)
 
 
 def raw_topic_publish(spark: SparkSession, data_dir: str, topic: str = DEFAULT_RAW_TOPIC) -> DataFrame:
-    """The Kafka records the file loader writes: topic, 4-byte key (as hex text) and line value."""
+    """Publish every line of every log file, and return topic, 4-byte key (as hex text) and value of each record."""
     r = file_to_topic_ingest(spark, data_dir, topic)
     return r.select("topic", F.col("key_hex").alias("key"), "value")
 

@@ -59,3 +59,26 @@ def shared_folder(spark: SparkSession) -> str:
 def new_subfolder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named path below the shared folder (not created here)."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _file_system(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store ``path`` names."""
+    store, place = _file_system(spark, path)
+    return store.exists(place)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it does not exist."""
+    store, place = _file_system(spark, path)
+    return [entry.getPath().getName() for entry in store.listStatus(place)] if store.exists(place) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; callers pass only folders that they made themselves in this run."""
+    store, place = _file_system(spark, path)
+    store.delete(place, True)

@@ -19,13 +19,29 @@ from pyspark.sql import functions as F
 from logpulse.operators.sequences import row_numbers
 
 
-def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Every line of the given log files: ``file_name``, ``line_no`` from 1 per file, ``line``."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.format("text").load(paths).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"))
+def _placed(text: DataFrame) -> DataFrame:
+    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+                       F.col("value").alias("line"))
+
+
+def number_text_lines(lines: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no`` from 1 per file and ``line`` of lines read here, in whole files."""
+    raw = lines.withColumn("_pos", F.monotonically_increasing_id())
     numbered = row_numbers(raw, by=["file_name"], order=["_pos"], chunk="_block", out="line_no")
     return numbered.select("file_name", "line_no", "line")
+
+
+def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Every line of the given log files: ``file_name``, ``line_no`` from 1 per file, ``line``."""
+    return number_text_lines(_placed(spark.read.format("text").load([paths] if isinstance(paths, str) else list(paths))))
+
+
+def watch_text_files(spark: SparkSession, folder: str, max_files_per_trigger: int) -> DataFrame:
+    """A stream of the lines of log files that appear in ``folder`` or below it, each file whole and once.
+
+    ``number_text_lines`` numbers the lines of a micro-batch.  Files must be
+    moved into the folder when complete.
+    """
+    text = (spark.readStream.format("text").option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", str(max_files_per_trigger)).load(folder))
+    return _placed(text)

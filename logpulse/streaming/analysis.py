@@ -30,60 +30,61 @@ from logpulse.operators.requests import DEFAULT_RAW_TOPIC, valid_rows
 from logpulse.plans.sqlparts import RECORDS_CTE
 from logpulse.session import new_subfolder
 from logpulse.sources.tables import RAW_LOG_RECORDS, table_glob
+from logpulse.sources.topic_table import TopicTable, header, header_value
 from logpulse.sources.topics import raw_records, read_kafka, write_kafka
-from logpulse.streaming.common import epoch_path, read_snapshot, run_until_caught_up, start_stream, table_stream, write_epoch
-from logpulse.streaming.seen import count_new
+from logpulse.streaming.common import run_until_caught_up, start_stream, table_stream
+from logpulse.streaming.seen import RecordCounts
+from logpulse.streaming.state import Snapshots
 
 TOTALS_SCHEMA = "tz string, status int, total bigint"
-COUNTS_SCHEMA = "batch_id bigint, tz string, status int, n bigint, epoch bigint"
 
 
 class LogAnalysis:
-    """The analysis as a ``foreachBatch`` handler.
+    """The analysis as a ``foreachBatch`` handler that publishes its messages to ``results``.
 
-    Messages go to ``messages_dir`` (one folder per micro-batch) and, when
-    ``kafka_servers`` is given, to the result topic as well.  With
-    ``batch_col=None`` (a live topic, whose records carry no landing batch)
-    each micro-batch is one batch, numbered by its micro-batch id.
+    With ``batch_col=None`` (a live topic, whose records carry no landing
+    batch) each micro-batch is one batch, numbered by its micro-batch id.
+    Each message names its batch in the header ``batch_id``.  When
+    ``kafka_servers`` is given, messages go to the result topic there too.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, messages_dir: str, batch_col: str | None = "batch_id",
-                 kafka_servers: str | None = None, result_topic: str = RESULT_TOPIC,
-                 negative_zones_only: bool = False):
-        self.spark = spark
-        self.state_dir = state_dir
-        self.messages_dir = messages_dir
+    def __init__(self, spark: SparkSession, state_dir: str, results: TopicTable, batch_col: str | None = "batch_id",
+                 kafka_servers: str | None = None, negative_zones_only: bool = False):
+        self.results = results
         self.batch_col = batch_col
         self.kafka_servers = kafka_servers
-        self.result_topic = result_topic
         self.negative_zones_only = negative_zones_only
+        self.counts = RecordCounts(spark, state_dir, "batch_id bigint, tz string, status int")
+        self.totals = Snapshots(spark, f"{state_dir}/totals", TOTALS_SCHEMA)
 
     def __call__(self, micro: DataFrame, epoch: int) -> None:
         batch = F.col(self.batch_col) if self.batch_col else F.lit(epoch)
-        valid = valid_rows(micro.withColumn("batch_id", batch.cast("bigint")), "batch_id", *KEY)
-        counts = count_new(self.spark, valid, ["batch_id", *KEY], self.state_dir, epoch)
-
-        totals_dir = f"{self.state_dir}/totals"
-        empty = self.spark.createDataFrame([], TOTALS_SCHEMA)
-        write_epoch(added_totals(read_snapshot(self.spark, totals_dir, epoch - 1, empty), counts, KEY), totals_dir, epoch)
+        new = self.counts.add(valid_rows(micro.withColumn("batch_id", batch.cast("bigint")), "batch_id", *KEY), epoch)
+        self.totals.write(added_totals(self.totals.read(epoch - 1), new, KEY), epoch)
 
         # All counts of the batches from the earliest changed one on; none if nothing was new.
-        first = counts.agg(F.min("batch_id")).first()[0]
-        changed = (self.spark.read.schema(COUNTS_SCHEMA).parquet(f"{self.state_dir}/counts")
-                   .where((F.col("epoch") <= epoch) & (F.col("batch_id") >= F.lit(first)))
-                   .groupBy("batch_id", *KEY).agg(F.sum("n").alias("n")))
-        before = added_totals(read_snapshot(self.spark, totals_dir, epoch, empty), changed, KEY, sign=-1)
+        first = new.agg(F.min("batch_id")).first()[0]
+        changed = self.counts.summed(self.counts.after(epoch).where(F.col("batch_id") >= F.lit(first)))
+        before = added_totals(self.totals.read(epoch), changed, KEY, sign=-1)
         messages = batch_messages(batch_totals(changed, before), negative_zones_only=self.negative_zones_only)
-        write_epoch(messages, self.messages_dir, epoch)
+        self.results.append(messages.select(F.col("message_type").alias("key"), "value", "batch_id",
+                                            F.array(header("batch_id", F.col("batch_id"))).alias("headers")),
+                            epoch, by=["key"], order=["batch_id", "key"])
         if self.kafka_servers:
-            sent = self.spark.read.parquet(epoch_path(self.messages_dir, epoch)).orderBy("batch_id", "message_type")
-            write_kafka(sent.select(F.col("message_type").alias("key"), "value"), self.kafka_servers, self.result_topic)
+            sent = self.results.written(epoch).orderBy("partition", "offset")
+            write_kafka(sent.select("key", "value"), self.kafka_servers, self.results.topic)
 
 
-def current_messages(spark: SparkSession, messages_dir: str) -> DataFrame:
+def current_messages(results: TopicTable) -> DataFrame:
     """The message that holds for each batch and type: the last one sent."""
-    return spark.read.parquet(messages_dir).groupBy("batch_id", "message_type").agg(
-        F.max_by("value", "epoch").alias("value"))
+    sent = results.records().select(header_value("batch_id").cast("bigint").alias("batch_id"),
+                                    F.col("key").cast("string").alias("message_type"), "value", "offset")
+    return sent.groupBy("batch_id", "message_type").agg(F.max_by("value", "offset").alias("value"))
+
+
+def result_topic(spark: SparkSession, folder: str) -> TopicTable:
+    """The result topic in ``folder``: all messages of one type lie in one partition."""
+    return TopicTable(spark, folder, RESULT_TOPIC, partitions=2)
 
 
 def analyse_topic(spark: SparkSession, kafka_servers: str, folder: str, interval: str = "1 minute",
@@ -94,20 +95,21 @@ def analyse_topic(spark: SparkSession, kafka_servers: str, folder: str, interval
     ``folder``; starting again with the same folder resumes the run.
     """
     records = raw_records(read_kafka(spark, kafka_servers, subscribe_pattern=f"(?i){topic}", stream=True))
-    handler = LogAnalysis(spark, f"{folder}/state", f"{folder}/messages", batch_col=None, kafka_servers=kafka_servers)
+    handler = LogAnalysis(spark, f"{folder}/state", result_topic(spark, f"{folder}/results"), batch_col=None, kafka_servers=kafka_servers)
     return start_stream(records, f"{folder}/checkpoint", handler, interval)
 
 
 def log_stream_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analysis over the landed raw topic as a stream and return the messages that hold at its end.
 
-    Each call starts a fresh run with its checkpoint, state and messages in
-    a new folder below the session's shared checkpoint folder.
+    Each call starts a fresh run with its checkpoint, state and result topic
+    in a new folder below the session's shared checkpoint folder.
     """
     run = new_subfolder(spark, "log-stream-analysis")
     stream = table_stream(spark, table_glob(data_dir, RAW_LOG_RECORDS), schemas.RAW_LOG_RECORDS)
-    run_until_caught_up(stream, f"{run}/checkpoint", LogAnalysis(spark, f"{run}/state", f"{run}/messages"))
-    return current_messages(spark, f"{run}/messages")
+    results = result_topic(spark, f"{run}/results")
+    run_until_caught_up(stream, f"{run}/checkpoint", LogAnalysis(spark, f"{run}/state", results))
+    return current_messages(results)
 
 
 _ENTRY = "'(' || tz || '+' || CAST(status AS VARCHAR) || ',' || CAST(total AS VARCHAR) || ')'"

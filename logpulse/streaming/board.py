@@ -18,38 +18,36 @@ from logpulse.operators.requests import valid_rows
 from logpulse.plans.counts import TOP_503_OVERALL_SQL
 from logpulse.session import new_subfolder
 from logpulse.sources.tables import RAW_LOG_RECORDS, table_glob
-from logpulse.streaming.common import epoch_path, read_snapshot, start_stream, table_stream, write_epoch
-from logpulse.streaming.seen import count_new
+from logpulse.streaming.common import run_until_caught_up, table_stream
+from logpulse.streaming.seen import RecordCounts
+from logpulse.streaming.state import Snapshots
 
 
 class BoardWriter:
     """``foreachBatch`` handler for raw topic records, writing the top ``k`` after each micro-batch."""
 
     def __init__(self, spark: SparkSession, state_dir: str, board_dir: str, k: int = 5):
-        self.spark = spark
-        self.state_dir = state_dir
-        self.board_dir = board_dir
         self.k = k
+        self.board = Snapshots(spark, board_dir, "rank bigint, tz string, total bigint")
+        self.counts = RecordCounts(spark, state_dir, "tz string")
+        self.totals = Snapshots(spark, f"{state_dir}/totals", "tz string, total bigint")
 
     def __call__(self, micro: DataFrame, epoch: int) -> None:
         failed = valid_rows(micro, "tz", "status").where(F.col("status") == 503)
-        counts = count_new(self.spark, failed, ["tz"], self.state_dir, epoch)
-        totals_dir = f"{self.state_dir}/totals"
-        empty = self.spark.createDataFrame([], "tz string, total bigint")
-        write_epoch(added_totals(read_snapshot(self.spark, totals_dir, epoch - 1, empty), counts, ["tz"]), totals_dir, epoch)
-        totals = read_snapshot(self.spark, totals_dir, epoch, empty)
+        new = self.counts.add(failed, epoch)
+        self.totals.write(added_totals(self.totals.read(epoch - 1), new, ["tz"]), epoch)
+        totals = self.totals.read(epoch)
         board = top_k(totals, self.k, [F.col("total").desc(), F.col("tz")]).select("rank", "tz", "total")
-        write_epoch(board.coalesce(1), self.board_dir, epoch)
+        self.board.write(board, epoch)
 
 
 def live_top_503_board(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The board after streaming the whole landed raw topic."""
     run = new_subfolder(spark, "live-top-503")
     stream = table_stream(spark, table_glob(data_dir, RAW_LOG_RECORDS), schemas.RAW_LOG_RECORDS)
-    q = start_stream(stream, f"{run}/checkpoint", BoardWriter(spark, f"{run}/state", f"{run}/board", k))
-    q.awaitTermination()
-    return spark.read.schema("rank bigint, tz string, total bigint").parquet(
-        epoch_path(f"{run}/board", q.lastProgress["batchId"]))
+    writer = BoardWriter(spark, f"{run}/state", f"{run}/board", k)
+    run_until_caught_up(stream, f"{run}/checkpoint", writer)
+    return writer.board.read(writer.board.last())
 
 
 LIVE_TOP_503_BOARD_SQL = TOP_503_OVERALL_SQL

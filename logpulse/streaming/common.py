@@ -1,11 +1,10 @@
-"""Sources, state snapshots and run helpers shared by the streaming jobs.
-
-Jobs that keep their own keyed state do it inside ``foreachBatch``: the
-state after micro-batch N is a small Parquet snapshot written under
-``<state>/epoch=N``, computed from the snapshot of N-1 and the batch.  A
-retried micro-batch overwrites the same folders, and a restarted query
-resumes from the checkpointed source offsets and the last snapshot, so no
-batch is lost or applied twice.
+"""Sources and run helpers shared by the streaming jobs.
+
+Jobs that keep their own state do it inside ``foreachBatch`` (see
+``logpulse.streaming.state``): the state after micro-batch N follows from
+that of N-1 and the batch.  A retried micro-batch overwrites the same
+folders, and a restarted query resumes from the checkpointed source offsets
+and the last state, so no batch is lost or applied twice.
 """
 
 from __future__ import annotations
@@ -41,13 +40,6 @@ def epoch_path(base: str, epoch: int) -> str:
     return f"{base}/epoch={epoch}"
 
 
-def read_snapshot(spark: SparkSession, base: str, epoch: int, empty: DataFrame) -> DataFrame:
-    """The state written by micro-batch ``epoch`` (``empty`` before the first batch)."""
-    if epoch < 0:
-        return empty
-    return spark.read.schema(empty.schema).parquet(epoch_path(base, epoch))
-
-
 def write_epoch(df: DataFrame, base: str, epoch: int) -> None:
     """Write one micro-batch's output; a retry of the same batch replaces it."""
     df.write.mode("overwrite").parquet(epoch_path(base, epoch))

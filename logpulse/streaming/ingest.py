@@ -3,51 +3,40 @@
 Files arrive as landed line tables (``file_name``, ``byte_offset``,
 ``line``), one Parquet file per log file.  Spark's file source picks up each
 new file once and never splits one file across micro-batches, so every
-micro-batch numbers the lines of whole files.  Output goes to a folder per
-micro-batch (a retry replaces it) and optionally to Kafka.
+micro-batch numbers the lines of whole files.  A micro-batch is one write to
+the topic table, which a retry does not repeat, and optionally goes to Kafka
+too.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logpulse import schemas
-from logpulse.operators.requests import DEFAULT_RAW_TOPIC
-from logpulse.plans.files import FILE_TO_TOPIC_INGEST_SQL, topic_records
+from logpulse.plans.files import FILE_TO_TOPIC_INGEST_SQL, publish_lines, topic_records
+from logpulse.sources.topic_table import TopicTable
 from logpulse.sources.topics import write_kafka
-from logpulse.streaming.common import table_stream, write_epoch
+from logpulse.streaming.common import run_until_caught_up, table_stream
 
 
 class FilePublisher:
-    """``foreachBatch`` handler turning newly arrived files into raw-topic records."""
+    """``foreachBatch`` handler publishing newly arrived files to the raw topic."""
 
-    def __init__(self, out_dir: str, topic: str = DEFAULT_RAW_TOPIC, kafka_servers: str | None = None):
-        self.out_dir = out_dir
+    def __init__(self, topic: TopicTable, kafka_servers: str | None = None):
         self.topic = topic
         self.kafka_servers = kafka_servers
 
     def __call__(self, lines: DataFrame, epoch: int) -> None:
-        records = topic_records(lines, self.topic)
-        write_epoch(records, self.out_dir, epoch)
+        publish_lines(topic_records(lines, self.topic.topic), self.topic, epoch)
         if self.kafka_servers:
-            sent = records.sparkSession.read.parquet(f"{self.out_dir}/epoch={epoch}")
-            write_kafka(sent.select(F.unhex("key_hex").alias("key"), "value", "topic"), self.kafka_servers)
+            write_kafka(self.topic.written(epoch).select("key", "value", "topic"), self.kafka_servers)
 
 
-def watch_folder(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
-                 topic: str = DEFAULT_RAW_TOPIC, max_files_per_trigger: int | None = None,
-                 kafka_servers: str | None = None) -> None:
+def watch_folder(spark: SparkSession, folder: str, topic: TopicTable, checkpoint: str,
+                 max_files_per_trigger: int | None = None, kafka_servers: str | None = None) -> None:
     """Publish every file in ``folder`` not yet published under this checkpoint, then stop."""
     lines = table_stream(spark, folder, schemas.LOG_FILE_LINES, None, max_files_per_trigger)
-    q = (lines.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(FilePublisher(out_dir, topic, kafka_servers)).trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def published_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Everything published so far: topic, file_name, line_no, key_hex, value."""
-    return spark.read.parquet(out_dir).select("topic", "file_name", "line_no", "key_hex", "value")
+    run_until_caught_up(lines, checkpoint, FilePublisher(topic, kafka_servers))
 
 
 FILE_FOLDER_WATCH_INGEST_SQL = FILE_TO_TOPIC_INGEST_SQL

@@ -17,7 +17,8 @@ from logpulse.operators import messages as M
 from logpulse.plans.results import RESULT_VIEWS_CONSUMER_SQL, UNPACKED_CTE
 from logpulse.session import new_subfolder
 from logpulse.sources.tables import RESULT_RECORDS, table_glob
-from logpulse.streaming.common import read_snapshot, table_stream, write_epoch
+from logpulse.streaming.common import run_until_caught_up, table_stream
+from logpulse.streaming.state import Snapshots
 
 COUNTS_STATE = "tz string, status int, total bigint, timestamp timestamp, partition int, offset bigint, entry_pos int"
 BOARD_STATE = "tz string, total bigint, timestamp timestamp, partition int, offset bigint, entry_pos int"
@@ -52,72 +53,52 @@ class ViewUpdater:
     """``foreachBatch`` handler folding result messages into the counts and board snapshots."""
 
     def __init__(self, spark: SparkSession, state_dir: str, topic: str = M.RESULT_TOPIC):
-        self.spark = spark
-        self.counts_dir = f"{state_dir}/counts"
-        self.board_dir = f"{state_dir}/board"
         self.topic = topic
+        self.counts_state = Snapshots(spark, f"{state_dir}/counts", COUNTS_STATE)
+        self.board_state = Snapshots(spark, f"{state_dir}/board", BOARD_STATE)
 
     def __call__(self, micro: DataFrame, epoch: int) -> None:
         entries = M.unpack(M.route(micro, self.topic)).persist()
         try:
-            prev_counts = read_snapshot(self.spark, self.counts_dir, epoch - 1,
-                                        self.spark.createDataFrame([], COUNTS_STATE))
-            prev_board = read_snapshot(self.spark, self.board_dir, epoch - 1,
-                                       self.spark.createDataFrame([], BOARD_STATE))
-            if entries.isEmpty():
-                write_epoch(prev_counts, self.counts_dir, epoch)
-                write_epoch(prev_board, self.board_dir, epoch)
-                return
-            counts = merge_latest(prev_counts, entries.where(F.col("message_type") == M.COUNTS_TYPE),
+            counts = merge_latest(self.counts_state.read(epoch - 1), entries.where(F.col("message_type") == M.COUNTS_TYPE),
                                   ["tz", "status"], _counts_order())
-            board = merge_latest(prev_board, entries.where(F.col("message_type") == M.TOP_TYPE), ["tz"],
+            board = merge_latest(self.board_state.read(epoch - 1), entries.where(F.col("message_type") == M.TOP_TYPE), ["tz"],
                                  _board_order())
-            write_epoch(counts, self.counts_dir, epoch)
-            write_epoch(board, self.board_dir, epoch)
+            self.counts_state.write(counts, epoch)
+            self.board_state.write(board, epoch)
         finally:
             entries.unpersist()
 
-    def views(self, epoch: int) -> DataFrame:
-        """Both views after micro-batch ``epoch`` as one keyed table."""
-        counts = self.spark.read.schema(COUNTS_STATE).parquet(f"{self.counts_dir}/epoch={epoch}")
-        board = self.spark.read.schema(BOARD_STATE).parquet(f"{self.board_dir}/epoch={epoch}")
-        c = counts.select(F.lit("counts").alias("view"), "tz", "status", "total",
-                          F.lit(None).cast("bigint").alias("position"))
-        b = board_view(board).select(F.lit("top_503").alias("view"), "tz", F.lit(503).alias("status"), "total",
-                                     "position")
+    def views(self) -> DataFrame:
+        """Both views after the last micro-batch as one keyed table."""
+        c = self.counts().select(F.lit("counts").alias("view"), "tz", "status", "total", F.lit(None).cast("bigint").alias("position"))
+        b = board_view(self.board_state.read(self.board_state.last())).select(
+            F.lit("top_503").alias("view"), "tz", F.lit(503).alias("status"), "total", "position")
         return c.unionByName(b)
 
-    def counts(self, epoch: int) -> DataFrame:
-        """The current totals table after micro-batch ``epoch``, with each key's update time."""
-        counts = self.spark.read.schema(COUNTS_STATE).parquet(f"{self.counts_dir}/epoch={epoch}")
+    def counts(self) -> DataFrame:
+        """The current totals table, with each key's update time."""
+        counts = self.counts_state.read(self.counts_state.last())
         return counts.select("tz", "status", "total", F.col("timestamp").alias("updated_at"))
 
 
-def _last_epoch(spark: SparkSession, checkpoint: str, stream: DataFrame, handler: ViewUpdater) -> int:
-    q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return q.lastProgress["batchId"] if q.lastProgress else -1
-
-
-def _run(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> tuple[ViewUpdater, int]:
+def _run(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> ViewUpdater:
     run = new_subfolder(spark, name)
     stream = table_stream(spark, table_glob(data_dir, RESULT_RECORDS), schemas.RESULT_RECORDS,
                           max_files_per_trigger=max_files)
     handler = ViewUpdater(spark, f"{run}/state")
-    return handler, _last_epoch(spark, f"{run}/checkpoint", stream, handler)
+    run_until_caught_up(stream, f"{run}/checkpoint", handler)
+    return handler
 
 
 def result_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both consumer views after streaming the whole result topic."""
-    handler, epoch = _run(spark, data_dir, "result-views")
-    return handler.views(epoch)
+    return _run(spark, data_dir, "result-views").views()
 
 
 def latest_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of current totals after merging every counts message of the result topic."""
-    handler, epoch = _run(spark, data_dir, "latest-counts")
-    return handler.counts(epoch)
+    return _run(spark, data_dir, "latest-counts").counts()
 
 
 RESULT_VIEWS_STREAM_SQL = RESULT_VIEWS_CONSUMER_SQL

@@ -11,11 +11,13 @@ import pytest
 
 from logpulse import schemas
 from logpulse.plans import counts, files, results
+from logpulse.plans.files import published_lines
 from logpulse.sources.tables import result_records
-from logpulse.streaming.analysis import LogAnalysis, current_messages
+from logpulse.sources.topic_table import TopicTable
+from logpulse.streaming.analysis import LogAnalysis, current_messages, result_topic
 from logpulse.streaming.board import BoardWriter
 from logpulse.streaming.common import run_until_caught_up, start_stream, table_stream
-from logpulse.streaming.ingest import published_records, watch_folder
+from logpulse.streaming.ingest import watch_folder
 from logpulse.streaming.landing import land_raw_topic
 from logpulse.streaming.views import ViewUpdater
 from logpulse.testing.compare import normalize
@@ -71,9 +73,9 @@ F3 = [
 
 def _run_analysis(spark, folder, run, negative_zones_only=False):
     stream = table_stream(spark, folder, schemas.RAW_LOG_RECORDS, None, 1)
-    handler = LogAnalysis(spark, f"{run}/state", f"{run}/messages", negative_zones_only=negative_zones_only)
+    handler = LogAnalysis(spark, f"{run}/state", result_topic(spark, f"{run}/results"), negative_zones_only=negative_zones_only)
     run_until_caught_up(stream, f"{run}/checkpoint", handler)
-    msgs = current_messages(spark, f"{run}/messages").collect()
+    msgs = current_messages(handler.results).collect()
     return {(m.batch_id, m.message_type): m.value for m in msgs}
 
 
@@ -152,10 +154,10 @@ def test_views_stream_equals_batch_views_across_a_restart(spark, sf_dir):
     for i, h in enumerate(hidden):
         os.rename(h + ".later", h)
         os.utime(h, (1_800_000_000 + i, 1_800_000_000 + i))
-    q = (table_stream(spark, folder, schemas.RESULT_RECORDS, "*.parquet", 1).writeStream
-         .option("checkpointLocation", f"{run}/checkpoint").foreachBatch(handler).trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = handler.views(q.lastProgress["batchId"])
+    handler = ViewUpdater(spark, f"{run}/state")
+    run_until_caught_up(table_stream(spark, folder, schemas.RESULT_RECORDS, "*.parquet", 1),
+                        f"{run}/checkpoint", handler)
+    got = handler.views()
     want = results.result_views_consumer(spark, sf_dir)
     assert normalize(got.toArrow()) == normalize(want.toArrow())
 
@@ -168,9 +170,9 @@ def test_live_board_resumes_without_double_counting(spark, sf_dir):
 
     def run_board():
         stream = table_stream(spark, folder, schemas.RAW_LOG_RECORDS, "*.parquet", 1)
-        q = start_stream(stream, f"{run}/checkpoint", BoardWriter(spark, f"{run}/state", f"{run}/board"))
-        q.awaitTermination()
-        return spark.read.parquet(f"{run}/board/epoch={q.lastProgress['batchId']}")
+        writer = BoardWriter(spark, f"{run}/state", f"{run}/board")
+        run_until_caught_up(stream, f"{run}/checkpoint", writer)
+        return writer.board.read(writer.board.last())
 
     for i, (a, b) in enumerate([(0, n // 2), (n // 2, n)]):
         name = os.path.join(folder, f"part-{i}.parquet")
@@ -186,15 +188,16 @@ def test_folder_watch_publishes_each_file_once(spark, sf_dir):
     names = sorted(set(lines.column("file_name").to_pylist()))
     folder = tempfile.mkdtemp(prefix="incoming-")
     run = tempfile.mkdtemp(prefix="ingest-")
+    topic = TopicTable(spark, f"{run}/topic", "raw_access_logs")
     for i, name in enumerate(names):
         mask = pa.compute.equal(lines.column("file_name"), name)
         path = os.path.join(folder, f"file-{i:03d}.parquet")
         pq.write_table(lines.filter(mask), path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
         if i == len(names) // 2:
-            watch_folder(spark, folder, f"{run}/out", f"{run}/checkpoint", max_files_per_trigger=2)
-    watch_folder(spark, folder, f"{run}/out", f"{run}/checkpoint", max_files_per_trigger=2)
-    got = published_records(spark, f"{run}/out")
+            watch_folder(spark, folder, topic, f"{run}/checkpoint", max_files_per_trigger=2)
+    watch_folder(spark, folder, topic, f"{run}/checkpoint", max_files_per_trigger=2)
+    got = published_lines(topic)
     want = files.file_to_topic_ingest(spark, sf_dir)
     assert normalize(got.toArrow()) == normalize(want.toArrow())
 
@@ -246,7 +249,7 @@ def test_published_messages_fold_into_the_expected_board(spark, f3_folder):
     topic = spark.createDataFrame(rows, schemas.RESULT_RECORDS)
     handler = ViewUpdater(spark, tempfile.mkdtemp(prefix="views-"))
     handler(topic, 0)
-    views = handler.views(0)
+    views = handler.views()
     board = [(r.tz, r.total) for r in views.where("view = 'top_503'").orderBy("position").collect()]
     assert board == [("-0500", 8), ("-0800", 4), ("-1000", 2), ("+0530", 9), ("-0400", 7), ("-0600", 5),
                      ("-0700", 4)]
@@ -260,9 +263,9 @@ def test_micro_batches_as_batches(spark):
         folder.add(100 + i, lines)
     run = tempfile.mkdtemp(prefix="analysis-")
     stream = table_stream(spark, folder.path, schemas.RAW_LOG_RECORDS, None, 1).drop("batch_id")
-    handler = LogAnalysis(spark, f"{run}/state", f"{run}/messages", batch_col=None)
+    handler = LogAnalysis(spark, f"{run}/state", result_topic(spark, f"{run}/results"), batch_col=None)
     run_until_caught_up(stream, f"{run}/checkpoint", handler)
-    msgs = spark.read.parquet(f"{run}/messages").orderBy("batch_id", "message_type").collect()
+    msgs = current_messages(handler.results).orderBy("batch_id", "message_type").collect()
     tops = [m.value for m in msgs if m.message_type == "TopTimeZone503"]
     assert tops == ["[(+0530+503,9), (-0400+503,7), (-0500+503,6), (-0600+503,5), (-0700+503,4)]",
                     "[(-1000+503,2)]", "[(-0500+503,8), (-0800+503,4)]"]
@@ -288,7 +291,8 @@ def test_any_arrival_order_gives_the_batch_messages(spark, sf_dir):
 def test_interval_run_goes_on_until_stopped(spark, f3_folder):
     run = tempfile.mkdtemp(prefix="interval-")
     stream = table_stream(spark, f3_folder.path, schemas.RAW_LOG_RECORDS, None, 100)
-    q = start_stream(stream, f"{run}/checkpoint", LogAnalysis(spark, f"{run}/state", f"{run}/messages"), "1 second")
+    handler = LogAnalysis(spark, f"{run}/state", result_topic(spark, f"{run}/results"))
+    q = start_stream(stream, f"{run}/checkpoint", handler, "1 second")
     try:
         q.processAllAvailable()
         f3_folder.add(5, _keys([("-1000", 503, 20)]))
@@ -296,5 +300,5 @@ def test_interval_run_goes_on_until_stopped(spark, f3_folder):
         assert q.isActive
     finally:
         q.stop()
-    last = current_messages(spark, f"{run}/messages").where("batch_id = 5").collect()
+    last = current_messages(handler.results).where("batch_id = 5").collect()
     assert {m.value for m in last} == {"[(-1000+503,22)]"}
