@@ -30,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logpulse.session import shared_folder
+
 CHUNK = "_chunk"
 
 
@@ -103,3 +105,37 @@ def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: C
         Window.partitionBy(*by).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"))
     joined = d.join(before, on=[*by, ck], how="inner")
     return joined.withColumn(out, F.col("_base") + F.col("_local")).drop("_local", "_base", *extra)
+
+
+# Rows of summaries up to which they are sent to every task.
+SMALL = 1_000_000
+
+
+def in_total_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows dealt over tasks by ranges of ``order`` and sorted, with their place in it as ``_at``.
+
+    Ranges are even however the rows spread over groups.  The result is
+    kept in the shared checkpoint folder, so places stay as they are when an
+    executor is lost.  ``_at`` rises along the order, but with gaps.
+    """
+    shared_folder(df.sparkSession)
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return placed.withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+
+
+def number_placed(placed: DataFrame, by: Sequence[str], out: str = "row_no") -> DataFrame:
+    """Number the rows of ``in_total_order`` from 1 within each group, without gaps.
+
+    ``by`` names the first columns of the order, or none to number all rows.
+    """
+    task = F.shiftright("_at", 33)
+    spans = placed.groupBy(*by, task.alias("_task")).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*by).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = spans.select(*[F.col(c).alias(f"_by_{c}") for c in by], "_task", "_first",
+                          F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")).checkpoint()
+    same = task == F.col("_task")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    joined = placed.join(F.broadcast(starts) if starts.count() <= SMALL else starts, same)
+    numbered = joined.withColumn(out, F.col("_before") + F.col("_at") - F.col("_first") + 1)
+    return numbered.drop("_at", "_task", "_first", "_before", *[f"_by_{c}" for c in by])
