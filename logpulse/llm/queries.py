@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logpulse.llm.byte_bpe import encode_texts
 from logpulse.llm.chat import canonical_turns, conversation_digests, format_turns
 from logpulse.llm.common import remainder_of_id, tokenizer_file
+from logpulse.llm.decontamination import find_leaks, hit_words
 from logpulse.llm.embedding_links import link_vectors
 from logpulse.llm.exact_dedup import find_copies
 from logpulse.llm.language import identify_language, train_language
@@ -84,3 +85,11 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_subfolder(spark, "token-files")
     write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), folder, end_id=2)
     return describe_documents(spark, folder)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its words that lie in benchmark passages, and the items that these come from."""
+    leaks = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    hit = hit_words(F.col("spans"))
+    return leaks.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
