@@ -16,6 +16,7 @@ from logpulse.llm.ngram_join import near_duplicates
 from logpulse.llm.packing import pack_documents
 from logpulse.llm.piece_counts import count_tokens, sentencepiece_vocabulary
 from logpulse.llm.quality import score_quality, train_quality
+from logpulse.llm.resampling import resample
 from logpulse.llm.token_files import describe_documents, write_token_files
 from logpulse.session import new_subfolder
 from logpulse.sources.tables import read_table
@@ -93,3 +94,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     hit = hit_words(F.col("spans"))
     return leaks.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its weight for resembling the benchmark texts, and its rank if it is drawn."""
+    drawn = resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
