@@ -111,16 +111,17 @@ def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: C
 SMALL = 1_000_000
 
 
-def in_total_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
+def in_total_order(df: DataFrame, order: Sequence[str], keep: Sequence[str] | None = None) -> DataFrame:
     """The rows dealt over tasks by ranges of ``order`` and sorted, with their place in it as ``_at``.
 
     Ranges are even however the rows spread over groups.  The result is
     kept in the shared checkpoint folder, so places stay as they are when an
     executor is lost.  ``_at`` rises along the order, but with gaps.
+    ``keep`` names the columns to keep when not all are needed further on.
     """
     shared_folder(df.sparkSession)
     placed = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return placed.withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    return placed.select(*(keep or df.columns), F.monotonically_increasing_id().alias("_at")).checkpoint()
 
 
 def number_placed(placed: DataFrame, by: Sequence[str], out: str = "row_no") -> DataFrame:
