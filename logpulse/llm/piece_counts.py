@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
-from logpulse.llm.tokens import number_parts
+from logpulse.llm.tokens import number_words
 from logpulse.llm.wordhash import text_slices
 
 WORD_START = chr(0x2581)
@@ -85,7 +85,7 @@ def _counter(vocabulary):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PieceCounter(vocabulary.value)
         for batch in text_slices(batches):
-            numbers, offsets, parts = number_parts(batch.column("text"), byte_level=False)
+            numbers, offsets, parts = number_words(batch.column("text"))
             if len(held) > KEPT_PARTS:
                 held.clear()
             for part in parts:

@@ -1,22 +1,40 @@
 """Token ids of whole texts by the tokenizers library, a batch of texts at a time.
 
-Texts are cut at spaces, where tokens never join. Arrow numbers the distinct parts of a batch, only
-parts not seen lately are encoded, and numpy strings the parts' ids together. The result equals
-encoding every whole text by itself.
+Texts are cut where tokens never join: around white space, and between ASCII letters and punctuation.
+Arrow numbers the distinct parts of a batch, only parts not seen lately are encoded, and numpy strings
+the parts' ids together. The result equals encoding every whole text by itself.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from logpulse.llm.wordhash import text_bytes
+
 # Two generations of so many parts are kept, about 50 MB a worker.
 KEPT_PARTS = 128_000
 # The library needs some hundred bytes a token while it encodes, so new parts go through it in portions.
 PORTION = 10_000
-# White space as Unicode defines it.
-SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+# A word of Latin letters, with the space before it; such words are encoded together, with this sign between them.
+WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+BETWEEN = "|"
+
+# Kinds of bytes; all others, control characters and most of what is not ASCII, are never cut at.
+OTHER, LETTER, SPACE, BREAK, APOSTROPHE, DIGIT, SIGN = range(7)
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[33:127] = SIGN
+_KINDS[[i for i in range(128) if chr(i).isalpha()]] = LETTER
+_KINDS[48:58], _KINDS[39], _KINDS[32], _KINDS[9:14] = DIGIT, APOSTROPHE, SPACE, BREAK
+# Whether texts are cut between two kinds. An apostrophe may begin an ending such as 's, so letters stay with it.
+_CUTS = np.zeros((7, 7), bool)
+_CUTS[LETTER, [SPACE, BREAK, APOSTROPHE, DIGIT, SIGN]] = True
+_CUTS[[DIGIT, SIGN], LETTER] = True
+for _kind in (APOSTROPHE, DIGIT, SIGN):
+    _CUTS[_kind, [SPACE, BREAK]] = True
 
 
 def ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -35,30 +53,48 @@ def split_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), offsets - offsets[0]
 
 
-def number_parts(texts: pa.Array, byte_level: bool) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """(numbers, offsets, parts): text i is the parts numbers[offsets[i] : offsets[i + 1]], in order.
-
-    Tokens never join across parts. A byte-level vocabulary keeps white space and joins each word
-    with the space before it. A space inside a longer run of white space, or at the end of one that
-    ends the text, joins that run instead; texts with such runs are one part each. Null counts as empty.
-    """
+def number_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """(numbers, offsets, words): text i is the words numbers[offsets[i] : offsets[i + 1]] between spaces. Null counts as empty."""
     texts = texts.fill_null("")
     if not len(texts):
         return np.zeros(0, np.int64), np.zeros(1, np.int64), []
-    whole = np.zeros(len(texts), bool)
-    if byte_level:
-        whole = pc.match_substring_regex(texts, f"[{SPACE}] ([{SPACE}]|$)").to_numpy(zero_copy_only=False)
-    numbered, offsets = split_at_spaces(pc.if_else(pa.array(whole), "", texts) if whole.any() else texts)
+    numbered, offsets = split_at_spaces(texts)
     coded = numbered.dictionary_encode()
-    numbers, parts = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
+    return coded.indices.to_numpy().astype(np.int64), offsets, coded.dictionary.to_pylist()
+
+
+def number_parts(texts: pa.Array, byte_level: bool) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """(numbers, offsets, parts): text i is the parts numbers[offsets[i] : offsets[i + 1]], in order.
+
+    Tokens never join across parts. A byte-level vocabulary keeps white space and joins a word with the
+    space before it; otherwise white space is left out. Null counts as empty.
+    """
+    data, offsets = text_bytes(texts)
+    if not len(data):
+        return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64), []
+    kinds = _KINDS[data]
+    # The letters from À to ÿ are two bytes, of which the first is C3; the signs × and ÷ lie among them.
+    latin = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7))
+    kinds[latin] = kinds[latin + 1] = LETTER
+    cut = np.ones(len(data), bool)
+    cut[1:] = _CUTS.ravel()[kinds[:-1] * np.uint8(7) + kinds[1:]]
     if byte_level:
-        first = offsets[:-1]
-        opening, place = np.unique(numbers[first], return_inverse=True)
-        numbers[first] = len(parts) + place
-        parts = [" " + part for part in parts] + [parts[i] for i in opening]
-        numbers[offsets[np.flatnonzero(whole)]] = len(parts) + np.arange(whole.sum())
-        parts += texts.filter(pa.array(whole)).to_pylist()
-    return numbers, offsets, parts
+        # A single line break ends before a word; in a longer run of white space the last one is a match of its own.
+        breaks = np.flatnonzero((kinds[1:-1] == BREAK) & (kinds[2:] == LETTER) & cut[1:-1]) + 2
+        cut[breaks] = True
+    else:
+        white = (kinds == SPACE) | (kinds == BREAK)
+        cut[1:] |= white[:-1]
+    cut[offsets[:-1][offsets[:-1] < len(data)]] = True
+    starts = np.flatnonzero(cut) if byte_level else np.flatnonzero(cut & ~white)
+    ends = np.append(starts, len(data))
+    if not byte_level:
+        kept = np.cumsum(~white)
+        ends = np.append(kept[starts] - 1, kept[-1])
+        data = data[~white]
+    parts = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+    coded = parts.dictionary_encode()
+    return coded.indices.to_numpy().astype(np.int64), np.searchsorted(starts, offsets), coded.dictionary.to_pylist()
 
 
 class TextEncoder:
@@ -74,9 +110,7 @@ class TextEncoder:
         self.byte_level = byte_level
         self.ids: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
 
     @classmethod
     def shared(cls, vocabulary: str, byte_level: bool) -> TextEncoder:
@@ -100,18 +134,14 @@ class TextEncoder:
         return found
 
     def _encode_new(self, parts: list[str]) -> list[bytes]:
-        """Parts of letters only, each one word, are encoded as one text and told apart by word-end tokens."""
+        """Words of letters are encoded as one text and told apart by the sign between them."""
         coded: list[bytes] = [b""] * len(parts)
-        words = [i for i, part in enumerate(parts) if part.isalpha()] if self.ends_word.any() else []
+        words = [i for i, part in enumerate(parts) if WORD.fullmatch(part)] if len(self.between) == 1 else []
         if words:
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(parts[i] for i in words)], add_special_tokens=False)[0].ids, "<u4")
-            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
-            if len(ends) == len(words):
-                data = ids.tobytes()
-                for i, a, b in zip(words, [0, *ends], ends):
-                    coded[i] = data[a:b]
-            else:
-                words = []
+            ids = np.array(self.tokenizer.encode_batch_fast([BETWEEN.join(parts[i] for i in words)], add_special_tokens=False)[0].ids, "<u4")
+            data, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.between[0])).tolist()
+            for i, a, b in zip(words, [0, *(end + 4 for end in ends)], [*ends, len(data)], strict=True):
+                coded[i] = data[a:b]
         done = set(words)
         rest = [i for i in range(len(parts)) if i not in done]
         for i, found in zip(rest, self.tokenizer.encode_batch_fast([parts[i] for i in rest], add_special_tokens=False)):
