@@ -1,16 +1,16 @@
 """Byte-level BPE by a file of ranked pieces, encoding and decoding.
 
-Python numbers the distinct words of a block of texts. Spark's higher-order functions encode each
-distinct word that the block repeats: a fold over its byte array joins, step by step, the adjacent
-pair whose piece has the lowest rank, looked up in a literal table. The fold takes about 0.1 ms a
-word, so words that occur only a few times in the block, most of the distinct ones, are encoded by
-the tiktoken library, with the same ranks. The words' ids are then strung together for each text.
-Decoding concatenates the pieces' bytes.
+Spark's higher-order functions encode the most frequent words of all texts, each once: a fold over the
+word's byte array joins, step by step, the adjacent pair whose piece has the lowest rank, looked up in
+a literal table. These words make up most of the texts, and their ids are broadcast. The fold takes
+about 0.1 ms a word, so the many rare words are encoded by the tiktoken library, with the same ranks.
+The words' ids are then strung together for each text. Decoding concatenates the pieces' bytes.
 """
 
 from __future__ import annotations
 
 import base64
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,16 +18,17 @@ import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
 
-from logpulse.llm.tokens import number_parts, ragged
+from logpulse.llm.common import add_frequent, most_frequent
+from logpulse.llm.tokens import WORD, PartEncoder, number_parts, ragged
 from logpulse.llm.wordhash import text_slices
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FOLD_FROM = 16
-# The fold's time grows with the square of a word's length.
-FOLD_BYTES = 64
+# Most frequent words that the fold encodes; its time grows with the square of a word's length.
+FOLDED = 20_000
+FOLD_LETTERS = 16
+SLICE_BYTES = 1 << 21
 
 
 @lru_cache(2)
@@ -93,103 +94,60 @@ def encode_word(word: Column, path: str) -> Column:
     return F.filter(joined_up, lambda part: part >= 0)
 
 
-class _Words:
-    """Cuts texts into words and numbers those of a block, often repeated ones first."""
+def _frequent_words(size: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: Counter = Counter()
+        for batch in text_slices(batches, SLICE_BYTES):
+            numbers, _, parts = number_parts(batch.column("text"), byte_level=True)
+            counts = np.bincount(numbers, minlength=len(parts)).tolist()
+            words = [(part, n) for part, n in zip(parts, counts) if len(part) <= FOLD_LETTERS and WORD.fullmatch(part)]
+            held = add_frequent(held, *zip(*words), size) if words else held
+        yield pa.RecordBatch.from_pydict({"word": pa.array(held.keys(), pa.string()), "n": pa.array(held.values(), pa.int64())})
 
-    _shared: dict = {}
+    return count
 
-    def __init__(self, path: str, pattern: str):
-        import regex
+
+def folded_words(texts: DataFrame, ranks: str, size: int = FOLDED) -> dict[str, bytes]:
+    """The most frequent words of the column text, at most size, with the ids that the fold gives them."""
+    words = most_frequent(texts.mapInArrow(_frequent_words(size), "word string, n long"), size)
+    if not words:
+        return {}
+    rows = texts.sparkSession.createDataFrame([(word,) for word in words], "word string").repartition("word")
+    return {row.word: np.array(row.ids, "<u4").tobytes() for row in rows.select("word", encode_word(F.encode("word", "UTF-8"), ranks).alias("ids")).collect()}
+
+
+def _encoder(path: str, shared):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        self.find = regex.compile(pattern).findall
-        self.encode = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=load_ranks(path), special_tokens={}).encode_ordinary
-
-    @classmethod
-    def shared(cls, *key: str) -> _Words:
-        return cls._shared.get(key) or cls._shared.setdefault(key, cls(*key))
-
-    def number(self, texts: pa.Array, fold_from: int) -> tuple[np.ndarray, np.ndarray, list[str], list[str]]:
-        """(numbers, offsets, repeated words, other words); numbers count through both lists."""
-        numbers, offsets, parts = number_parts(texts, byte_level=True)
-        seen: dict[str, int] = {}
-        words, sizes = [], np.ones(len(parts), np.int64)
-        for i, part in enumerate(parts):
-            if part.isalpha() or part[1:].isalpha() and part[0] == " ":
-                words.append(seen.setdefault(part, len(seen)))
-            else:
-                found = self.find(part)
-                sizes[i] = len(found)
-                words.extend(seen.setdefault(word, len(seen)) for word in found)
-        taken = sizes[numbers]
-        numbers = ragged(np.array(words, np.int64), (np.cumsum(sizes) - sizes)[numbers], taken)
-        offsets = np.concatenate([[0], np.cumsum(taken)])[offsets]
-        names = list(seen)
-        repeated = np.bincount(numbers, minlength=len(names)) >= fold_from
-        repeated &= np.fromiter((len(name) <= FOLD_BYTES // 4 for name in names), bool, len(names))
-        order = np.argsort(~repeated, kind="stable")
-        place = np.empty(len(names), np.int64)
-        place[order] = np.arange(len(names))
-        names = [names[i] for i in order]
-        return place[numbers] if len(names) else numbers, offsets, names[: repeated.sum()], names[repeated.sum() :]
-
-
-def _number_words(path: str, pattern: str, fold_from: int, id_type: pa.DataType):
-    schema = pa.schema([("id", id_type), ("words", pa.binary()), ("repeated", pa.list_(pa.binary())), ("other_ids", pa.binary()), ("other_sizes", pa.binary())])
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter = _Words.shared(path, pattern)
-        for batch in text_slices(batches):
-            numbers, offsets, repeated, other = cutter.number(batch.column("text"), fold_from)
-            ids = [cutter.encode(word) for word in other]
-            rest = [None] * (batch.num_rows - 1)
-            numbers = numbers.astype("<u4")
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0),
-                pa.array([numbers[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary()),
-                pa.array([[word.encode() for word in repeated], *rest], schema.field(2).type),
-                pa.array([np.fromiter((i for word in ids for i in word), "<u4").tobytes(), *rest], pa.binary()),
-                pa.array([np.fromiter(map(len, ids), "<u4", len(ids)).tobytes(), *rest], pa.binary())], schema=schema)
-
-    return number
-
-
-def _string_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ids of each text; the row that opens a block brings the ids of the block's words."""
-    for batch in batches:
-        found = []
-        opens = batch.column("other_sizes").is_valid().to_pylist()
-        for i, words in enumerate(batch.column("words")):
-            if opens[i]:
-                repeated = batch.column("repeated")[i].values
-                ends = repeated.offsets.to_numpy().astype(np.int64)
-                sizes = np.concatenate([np.diff(ends), np.frombuffer(batch.column("other_sizes")[i].as_buffer(), "<u4")])
-                pool = np.concatenate([repeated.flatten().to_numpy().astype("<u4"), np.frombuffer(batch.column("other_ids")[i].as_buffer(), "<u4")])
-                starts = np.cumsum(sizes) - sizes
-            numbers = np.frombuffer(words.as_buffer(), "<u4")
-            found.append(ragged(pool, starts[numbers], sizes[numbers]).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], names=["id", "ids"])
-
-
-def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text", pattern: str = PATTERN,
-                 fold_from: int = FOLD_FROM, decoded: bool = False) -> DataFrame:
+        one = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=load_ranks(path), special_tokens={}).encode_ordinary
+        encoder = PartEncoder(lambda texts: map(one, texts), byte_level=True)
+        encoder.fixed = shared.value
+        for batch in text_slices(batches, SLICE_BYTES):
+            ids, offsets = encoder.encode(batch.column("text"))
+            data = memoryview(np.ascontiguousarray(ids)).cast("B")
+            found = [bytes(data[4 * a : 4 * b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())] if len(ids) else [b""] * batch.num_rows
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["id", "ids"])
+
+    return encode
+
+
+def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text", folded: int = FOLDED, decoded: bool = False) -> DataFrame:
     """Ids of every whole text by the rank file: columns id_col and ids, unsigned little-endian 32-bit binary.
 
-    Words that occur fold_from times or more in a block of texts are encoded by the fold. Null and
-    empty texts have no ids; repeated rows stay repeated, and an empty table gives no rows. With decoded, the
-    ids are decoded in the same tasks, as by decode_texts.
+    The fold encodes the `folded` most frequent words. Null and empty texts have no ids; repeated rows
+    stay repeated, and an empty table gives no rows. With decoded, the ids are decoded in the same
+    tasks, as by decode_texts.
     """
     kind = docs.schema[id_col].dataType
-    numbered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _number_words(ranks, pattern, fold_from, to_arrow_type(kind)),
-        f"id {kind.simpleString()}, words binary, repeated array<binary>, other_ids binary, other_sizes binary")
-    coded = numbered.withColumn("repeated", F.transform("repeated", lambda word: encode_word(word, ranks)))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    encode = _encoder(ranks, docs.sparkSession.sparkContext.broadcast(folded_words(texts.select("text"), ranks, folded)))
     columns = f"id {kind.simpleString()}, ids binary"
     if decoded:
         decode = _decoder(ranks)
-        found = coded.mapInArrow(lambda batches: decode(_string_together(batches)), columns + ", bytes binary")
+        found = texts.mapInArrow(lambda batches: decode(encode(batches)), columns + ", bytes binary")
     else:
-        found = coded.mapInArrow(_string_together, columns)
+        found = texts.mapInArrow(encode, columns)
     return found.withColumnRenamed("id", id_col)
 
 

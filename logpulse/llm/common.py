@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from collections.abc import Iterable
 
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame
@@ -35,3 +37,23 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """The documents whose id is not in the column id of ids, all columns unchanged."""
     dropped = small_or_shuffled(saved(ids.select(F.col("id").alias("_dropped_id")).filter("_dropped_id is not null").distinct()))
     return docs.join(dropped, docs[id_col] == dropped["_dropped_id"], "left_anti")
+
+
+def add_frequent(held: Counter, values: Iterable, counts: Iterable[int], size: int) -> Counter:
+    """Misra-Gries summary: held with the counted values added, cut to `size` values once it has twice as many.
+
+    Its counts are too low by at most a share of 1 / size of everything added.
+    """
+    held.update(dict(zip(values, counts)))
+    if len(held) > 2 * size:
+        cut = sorted(held.values(), reverse=True)[size]
+        held = Counter({value: n - cut for value, n in held.items() if n > cut})
+    return held
+
+
+def most_frequent(counts: DataFrame, size: int) -> list:
+    """The first column's values with the highest sums of column n, at most size of them, ties in order."""
+    value = counts.columns[0]
+    totals = counts.groupBy(value).agg(F.sum("n").alias("n")).sort(F.desc("n"), value).limit(size)
+    # Saved first, so that tasks send their candidates to another task and not to the driver.
+    return [row[0] for row in saved(totals).collect()]

@@ -26,6 +26,7 @@ import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
+from logpulse.llm.common import add_frequent, most_frequent
 from logpulse.llm.wordhash import text_bytes, text_slices
 from logpulse.operators.sequences import in_total_order, number_placed
 
@@ -106,10 +107,7 @@ def _frequent(size: int, pairs: bool):
                 both = pc.binary_join_element_wise(words[:-1], words[1:], pa.scalar(b" ", pa.binary()))
                 words = both.filter(pa.array(owner[1:] == owner[:-1]))
             counts = pc.value_counts(words.filter(pc.less_equal(pc.binary_length(words), 2 * HEAD_BYTES if pairs else HEAD_BYTES)))
-            held.update(dict(zip(counts.field(0).to_pylist(), counts.field(1).to_pylist())))
-            if len(held) > 2 * size:
-                cut = sorted(held.values(), reverse=True)[size]
-                held = Counter({word: n - cut for word, n in held.items() if n > cut})
+            held = add_frequent(held, counts.field(0).to_pylist(), counts.field(1).to_pylist(), size)
         yield pa.RecordBatch.from_pydict({"feature": pa.array(held.keys(), pa.binary()), "n": pa.array(held.values(), pa.int64())})
 
     return count
@@ -119,8 +117,7 @@ def vocabulary_head(texts: DataFrame, max_words: int = 1, size: int = HEAD) -> H
     """The frequent words, and with max_words over 1 pairs, of the column text: at most size of each."""
 
     def most(pairs: bool) -> list[bytes]:
-        found = texts.mapInArrow(_frequent(size, pairs), "feature binary, n long").groupBy("feature").agg(F.sum("n").alias("n"))
-        return [bytes(r.feature) for r in found.sort(F.desc("n"), "feature").limit(size).collect()]
+        return [bytes(feature) for feature in most_frequent(texts.mapInArrow(_frequent(size, pairs), "feature binary, n long"), size)]
 
     words = most(False)
     number = {word: i for i, word in enumerate(words)}

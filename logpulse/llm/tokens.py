@@ -8,6 +8,7 @@ the parts' ids together. The result equals encoding every whole text by itself.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ import pyarrow.compute as pc
 
 from logpulse.llm.wordhash import text_bytes
 
-# Two generations of so many parts are kept, about 50 MB a worker.
-KEPT_PARTS = 128_000
+# Two generations of so many parts are kept, about 100 MB a worker.
+KEPT_PARTS = 256_000
 # The library needs some hundred bytes a token while it encodes, so new parts go through it in portions.
 PORTION = 10_000
 # A word of Latin letters, with the space before it; such words are encoded together, with this sign between them.
@@ -97,25 +98,19 @@ def number_parts(texts: pa.Array, byte_level: bool) -> tuple[np.ndarray, np.ndar
     return coded.indices.to_numpy().astype(np.int64), np.searchsorted(starts, offsets), coded.dictionary.to_pylist()
 
 
-class TextEncoder:
-    """Encodes texts with a tokenizer file; special tokens written in a text are ordinary text."""
-
-    _shared: dict = {}
+class PartEncoder:
+    """Encodes texts part by part with `encode_all`, which gives the ids of each of some texts, and keeps what it used lately.
 
-    def __init__(self, vocabulary: str, byte_level: bool):
-        from tokenizers import Tokenizer
+    `fixed` may hold the ids of parts that are known beforehand.
+    """
 
-        self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, encode_all: Callable[[list[str]], Iterable[Sequence[int]]], byte_level: bool):
+        self.encode_all = encode_all
         self.byte_level = byte_level
         self.ids: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
-
-    @classmethod
-    def shared(cls, vocabulary: str, byte_level: bool) -> TextEncoder:
-        """One encoder per worker process and vocabulary."""
-        return cls._shared.get(vocabulary) or cls._shared.setdefault(vocabulary, cls(vocabulary, byte_level))
+        self.fixed: dict[str, bytes] = {}
+        self.between = list(*encode_all([BETWEEN]))
 
     def part_ids(self, parts: list[str]) -> list[bytes]:
         """The ids of each part; what was used lately is kept."""
@@ -124,7 +119,7 @@ class TextEncoder:
         found = list(map(self.ids.get, parts))
         missing = [i for i, ids in enumerate(found) if ids is None]
         for i in missing:
-            found[i] = self.older.get(parts[i])
+            found[i] = self.fixed.get(parts[i]) or self.older.get(parts[i])
         new = [i for i in missing if found[i] is None]
         for at in range(0, len(new), PORTION):
             portion = new[at : at + PORTION]
@@ -138,14 +133,14 @@ class TextEncoder:
         coded: list[bytes] = [b""] * len(parts)
         words = [i for i, part in enumerate(parts) if WORD.fullmatch(part)] if len(self.between) == 1 else []
         if words:
-            ids = np.array(self.tokenizer.encode_batch_fast([BETWEEN.join(parts[i] for i in words)], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(*self.encode_all([BETWEEN.join(parts[i] for i in words)]), "<u4")
             data, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.between[0])).tolist()
             for i, a, b in zip(words, [0, *(end + 4 for end in ends)], [*ends, len(data)], strict=True):
                 coded[i] = data[a:b]
         done = set(words)
         rest = [i for i in range(len(parts)) if i not in done]
-        for i, found in zip(rest, self.tokenizer.encode_batch_fast([parts[i] for i in rest], add_special_tokens=False)):
-            coded[i] = np.array(found.ids, "<u4").tobytes()
+        for i, ids in zip(rest, self.encode_all([parts[i] for i in rest])):
+            coded[i] = np.array(ids, "<u4").tobytes()
         return coded
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -159,6 +154,24 @@ class TextEncoder:
         return np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), offsets + np.arange(len(offsets))
 
 
+class TextEncoder(PartEncoder):
+    """Encodes texts with a tokenizer file; special tokens written in a text are ordinary text."""
+
+    _shared: dict = {}
+
+    def __init__(self, vocabulary: str, byte_level: bool):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(vocabulary)
+        self.tokenizer.encode_special_tokens = True
+        super().__init__(lambda texts: (found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)), byte_level)
+
+    @classmethod
+    def shared(cls, vocabulary: str, byte_level: bool) -> TextEncoder:
+        """One encoder per worker process and vocabulary."""
+        return cls._shared.get(vocabulary) or cls._shared.setdefault(vocabulary, cls(vocabulary, byte_level))
+
+
 def joined_ids(numbers: np.ndarray, offsets: np.ndarray, ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of numbered parts strung together, and where each text's ids start."""
     lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4

@@ -5,13 +5,15 @@ from itertools import product
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from logpulse.llm.byte_bpe import PATTERN, decode_texts, encode_texts, load_ranks
+from logpulse.llm.byte_bpe import PATTERN, decode_texts, encode_texts, folded_words, load_ranks
 from logpulse.llm.common import tokenizer_file
 from logpulse.llm.packing import OpenBins, pack_documents
 from logpulse.llm.piece_counts import WORD_START, PieceCounter, count_tokens
 from logpulse.llm.token_files import KeyIndex, describe_documents, find_ids, write_token_files
+from logpulse.llm.tokens import TextEncoder
 from tests.llm.helpers import documents, odd_texts
 
 
@@ -56,12 +58,33 @@ def test_byte_bpe_equals_tiktoken_and_decodes_to_the_text(spark):
 
     texts, path = odd_texts(), tokenizer_file("byte_bpe_50k.tiktoken")
     encode = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=load_ranks(path), special_tokens={}).encode_ordinary
-    for fold_from in (1, 1000):
-        encoded = encode_texts(documents(spark, texts), path, fold_from=fold_from, decoded=fold_from > 1)
-        coded = (encoded if fold_from > 1 else decode_texts(encoded, path)).collect()
+    for folded in (0, 10, 20_000):
+        encoded = encode_texts(documents(spark, texts), path, folded=folded, decoded=folded > 10)
+        coded = (encoded if folded > 10 else decode_texts(encoded, path)).collect()
         assert {r.doc_id: (bytes(r.ids), bytes(r.bytes)) for r in coded} == {i: (packed(encode(t or "")), (t or "").encode()) for i, t in enumerate(texts)}
 
 
+def test_parts_join_to_the_ids_of_whole_texts():
+    pieces = ["a", "B", "'s", "'", "re", " ", "  ", "\n", "\t", "\r\n", "1", "23", ".", ",", "—", "é", "ß", "×", "÷", "日本", "\u0301", "\u00a0", "\u3000", "\x1c",
+              "\x85", "İ", "ﬁ", "😀", "<|endoftext|>", "I'll", "|"]
+    rng = random.Random(1)
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 14))) for _ in range(5000)] + [None]
+    for name, byte_level in (("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)):
+        ids, offsets = TextEncoder(tokenizer_file(name), byte_level).encode(pa.array(texts, pa.string()))
+        encode = tokenizer(name)
+        for text, a, b in zip(texts, offsets, offsets[1:]):
+            assert ids[a:b].tolist() == encode(text), text
+
+
+def test_the_fold_encodes_the_frequent_words(spark):
+    import tiktoken
+
+    path, texts = tokenizer_file("byte_bpe_50k.tiktoken"), ["often often seldom, Über often"] * 3
+    encode = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=load_ranks(path), special_tokens={}).encode_ordinary
+    assert folded_words(documents(spark, texts), path, 1) == {" often": packed(encode(" often"))}
+    assert folded_words(documents(spark, texts), path) == {word: packed(encode(word)) for word in ("often", " often", " seldom", " Über")}
+
+
 def test_token_files_round_trip(spark, tmp_path):
     texts, folder = odd_texts(), str(tmp_path / "files")
     docs = documents(spark, texts).selectExpr("cast(if(doc_id = 3, null, 2 * doc_id) as long) doc_id", "text", "id")
