@@ -128,16 +128,16 @@ def ascii_upper(c: Column) -> Column:
 
 # Combined Log Format suffix right after the size: a space, then the quoted
 # referrer, a space and the quoted user agent, neither containing a quote.
-_SUFFIX_PATTERN = r'^(?s)' + LINE_PATTERN[1:] + r' "([^"]*)" "([^"]*)"'
+_SUFFIX_PATTERN = r'^(?s)' + LINE_PATTERN[1:] + r' ("[^"]*" "[^"]*")'
 
 
 def referrer_agent(line: Column) -> Column:
-    """Struct of ``referrer`` and ``agent`` from a Combined-format line, both null otherwise."""
-    has = line.rlike(_SUFFIX_PATTERN)
-    return F.struct(
-        F.when(has, F.regexp_extract(line, _SUFFIX_PATTERN, 12)).alias("referrer"),
-        F.when(has, F.regexp_extract(line, _SUFFIX_PATTERN, 13)).alias("agent"),
-    )
+    """Struct of ``referrer`` and ``agent`` from a Combined-format line, both null otherwise.
+
+    The pattern is applied once: the suffix as a whole is cut at its quotes.
+    """
+    parts = F.split(F.regexp_extract(line, _SUFFIX_PATTERN, 12), '"')
+    return F.struct(F.get(parts, F.lit(1)).alias("referrer"), F.get(parts, F.lit(3)).alias("agent"))
 
 
 def referrer_site(referrer: Column) -> Column:

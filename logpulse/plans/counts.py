@@ -142,10 +142,13 @@ SELECT tz, status, count(*) AS n FROM valid GROUP BY ALL"""
 
 
 def zone_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts per (tz, status), subtotals per tz and a grand total, with the grouping level."""
-    v = _valid(spark, data_dir, "tz", "status")
+    """Counts per (tz, status), subtotals per tz and a grand total, with the grouping level.
+
+    Requests are counted per full key first, and only these counts are copied for the subtotals.
+    """
+    v = zone_status_totals(spark, data_dir)
     level = (F.lit(2) - F.grouping("tz") - F.grouping("status")).cast("int")
-    r = v.rollup("tz", "status").agg(level.alias("level"), F.count(F.lit(1)).alias("n"))
+    r = v.rollup("tz", "status").agg(level.alias("level"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
     return r.select("level", "tz", "status", "n")
 
 
@@ -204,8 +207,8 @@ def zone_status_method_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts over every subset of (tz, status, method), with a grouping bitmask."""
     v = _valid(spark, data_dir, "tz", "status", "method_uc",
                derived={"method_uc": ascii_upper(F.col("method"))})
-    c = v.cube("tz", "status", F.col("method_uc").alias("method")).agg(
-        F.grouping_id().cast("int").alias("grouping"), F.count(F.lit(1)).alias("n"))
+    full = v.groupBy("tz", "status", F.col("method_uc").alias("method")).agg(F.count(F.lit(1)).alias("n"))
+    c = full.cube("tz", "status", "method").agg(F.grouping_id().cast("int").alias("grouping"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
     return c.select("grouping", "tz", "status", "method", "n")
 
 

@@ -23,6 +23,8 @@ MAX_LATENESS_SECONDS = 2 * 3600
 SESSION_GAP_SECONDS = 30 * 60
 # Seconds of log time per chunk when ordering one host's requests.
 TIME_CHUNK_SECONDS = 60
+# Microseconds.
+HOUR = 3600 * 1_000_000
 
 
 def _timed(spark: SparkSession, data_dir: str, *cols: str, derived: dict[str, Column] | None = None) -> DataFrame:
@@ -182,11 +184,26 @@ def sessionized(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_G
 
 
 def host_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Each host's requests grouped into sessions split by more than ``gap_seconds`` of silence."""
-    s = sessionized(spark, data_dir, gap_seconds)
-    return s.groupBy("host", "session_no").agg(
-        F.min("log_time").alias("session_start"), F.max("log_time").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"), F.try_sum("bytes").alias("bytes"),
+    """Each host's requests grouped into sessions split by more than ``gap_seconds`` of silence.
+
+    Requests of the same minute always share a session, so they are summed
+    up first.  Only these sums are put in order, of which even the busiest
+    host has no more than there are minutes.
+    """
+    v = _timed(spark, data_dir, "host_lc", "resource", "bytes",
+               derived={"host_lc": ascii_lower(F.col("host")), "resource": resource(F.col("path"))})
+    part = F.floor(F.unix_seconds("log_time") / max(1, min(60, gap_seconds)))
+    sums = v.groupBy(F.col("host_lc").alias("host"), part.alias("part"), "resource").agg(
+        F.min("log_time").alias("first"), F.max("log_time").alias("last"), F.count(F.lit(1)).alias("requests"),
+        F.sum(F.col("bytes").cast("decimal(20,0)")).alias("bytes"))
+    parts = sums.groupBy("host", "part").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_time = Window.partitionBy("host").orderBy("part")
+    silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
+    parts = parts.withColumn("new", F.coalesce((silence > gap_seconds * 1_000_000).cast("int"), F.lit(1)))
+    parts = parts.select("host", "part", F.sum("new").over(in_time).alias("session_no"))
+    return sums.join(parts, ["host", "part"]).groupBy("host", "session_no").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("requests").alias("requests"), F.sum("bytes").try_cast("bigint").alias("bytes"),
         F.countDistinct("resource").alias("resources")).drop("session_no")
 
 
@@ -223,3 +240,75 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, from_resource, to_resource) AS B
   from_resource, to_resource, n
 FROM st ORDER BY n DESC, from_resource, to_resource LIMIT 20"""
 
+
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour, the most sessions open at the same moment, when that was first so, and how many were open at all.
+
+    Openings and closings are counted per moment.  Their running balance is
+    taken hour by hour, starting from the sessions that last into the hour.
+    """
+    s = host_sessions(spark, data_dir).select(F.unix_micros("session_start").alias("start"), F.unix_micros("session_end").alias("end"))
+    hours = s.select("start", "end", F.explode(F.sequence(F.floor(F.col("start") / HOUR), F.floor(F.col("end") / HOUR))).alias("hour"))
+    begin = F.greatest("start", F.col("hour") * HOUR)
+    # A session is still open at its last moment, so it closes a microsecond later; closings after the hour don't matter.
+    changes = hours.select("hour", F.inline(F.array(
+        F.struct(begin.alias("at"), F.lit(1).alias("opened"), F.lit(1).alias("change")),
+        F.struct((F.col("end") + 1).alias("at"), F.lit(0).alias("opened"), F.lit(-1).alias("change")))))
+    moments = changes.where(F.col("at") < (F.col("hour") + 1) * HOUR).groupBy("hour", "at").agg(F.sum("opened").alias("opened"), F.sum("change").alias("change"))
+    moments = running_sum(moments, by=["hour"], order=["at"], chunk=F.floor(F.col("at") / (60 * 1_000_000)), value="change", out="open")
+    peak = F.max_by(F.struct("open", "at"), F.struct("open", -F.col("at")))
+    return moments.groupBy("hour").agg(peak.alias("peak"), F.sum("opened").alias("sessions")).select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), F.col("peak.open").alias("peak_sessions"),
+        F.timestamp_micros("peak.at").alias("peak_at"), "sessions")
+
+
+CONCURRENT_SESSIONS_SQL = f"""WITH {_SESSIONS},
+s AS (SELECT min(log_time) AS a, max(log_time) AS b FROM s3 GROUP BY host, session_no),
+h AS (SELECT a, b, unnest(generate_series({utc_trunc('hour', 'a')}, b, INTERVAL 1 HOUR)) AS hour FROM s),
+m AS (SELECT DISTINCT hour, greatest(a, hour) AS moment FROM h),
+c AS (SELECT m.hour, moment, count(*) AS n FROM m JOIN h ON h.hour = m.hour AND h.a <= moment AND h.b >= moment GROUP BY ALL)
+SELECT hour, max(n) AS peak_sessions, arg_max(moment, (n, -epoch_us(moment))) AS peak_at,
+  (SELECT count(*) FROM h WHERE h.hour = c.hour) AS sessions
+FROM c GROUP BY hour"""
+
+
+def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each outage of an offset: its clients, how many met a 503 and how many nothing else, and what failed most.
+
+    Requests are first counted per hour of the outage, host and resource.
+    """
+    periods = outage_periods(spark, data_dir).select("tz", "period_start", "period_end")
+    hours = periods.select("tz", "period_start", "period_end", F.explode(F.sequence("period_start", F.col("period_end") - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    v = _timed(spark, data_dir, "tz", "status", "host_lc", "resource",
+               derived={"host_lc": ascii_lower(F.col("host")), "resource": resource(F.col("path"))})
+    failed = F.col("status") == 503
+    sums = v.groupBy("tz", utc_hour(F.col("log_time")).alias("hour"), "host_lc", "resource").agg(
+        F.count(F.lit(1)).alias("requests"), F.count(F.when(failed, 1)).alias("n_503"),
+        F.min(F.when(failed, F.col("log_time"))).alias("first_503"), F.max(F.when(failed, F.col("log_time"))).alias("last_503"))
+    hit = sums.join(hours, ["tz", "hour"])
+    key = ["tz", "period_start", "period_end"]
+    hosts = hit.groupBy(*key, "host_lc").agg(F.sum("requests").alias("requests"), F.sum("n_503").alias("n_503"),
+                                             F.min("first_503").alias("first_503"), F.max("last_503").alias("last_503"))
+    hosts = hosts.groupBy(*key).agg(
+        F.min("first_503").alias("first_503"), F.max("last_503").alias("last_503"), F.count(F.lit(1)).alias("hosts"),
+        F.count(F.when(F.col("n_503") > 0, 1)).alias("hosts_503"),
+        F.count(F.when(F.col("n_503") == F.col("requests"), 1)).alias("hosts_unserved"))
+    resources = hit.groupBy(*key, "resource").agg(F.sum("n_503").alias("top_resource_503"))
+    most = top_k(resources, 1, [F.col("top_resource_503").desc(), F.col("resource")], by=key).drop("rank")
+    return hosts.join(most.withColumnRenamed("resource", "top_resource"), key).select(
+        *key, "first_503", "last_503", "hosts", "hosts_503", "hosts_unserved", "top_resource", "top_resource_503")
+
+
+OUTAGE_IMPACT_SQL = f"""WITH p AS ({OUTAGE_PERIODS_SQL}),
+{TIMED_CTE.strip()},
+r AS (SELECT p.tz, period_start, period_end, {lower_ascii('host')} AS host, split_part(path, '?', 1) AS resource, status, log_time
+      FROM p JOIN timed_ok t ON t.tz = p.tz AND log_time >= period_start AND log_time < period_end),
+h AS (SELECT tz, period_start, host, bool_and(status = 503) AS unserved, bool_or(status = 503) AS failed FROM r GROUP BY ALL),
+hs AS (SELECT tz, period_start, count(*) AS hosts, count(*) FILTER (WHERE failed) AS hosts_503,
+         count(*) FILTER (WHERE unserved) AS hosts_unserved FROM h GROUP BY ALL),
+f AS (SELECT tz, period_start, resource, count(*) AS n FROM r WHERE status = 503 GROUP BY ALL),
+t AS (SELECT tz, period_start, first(resource ORDER BY n DESC, resource) AS top_resource, max(n) AS top_resource_503 FROM f GROUP BY ALL)
+SELECT r.tz, r.period_start, period_end, min(log_time) FILTER (WHERE status = 503) AS first_503,
+  max(log_time) FILTER (WHERE status = 503) AS last_503, hosts, hosts_503, hosts_unserved, top_resource, top_resource_503
+FROM r JOIN hs USING (tz, period_start) JOIN t USING (tz, period_start)
+GROUP BY r.tz, r.period_start, period_end, hosts, hosts_503, hosts_unserved, top_resource, top_resource_503"""
