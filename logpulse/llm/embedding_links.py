@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 from logpulse.llm.common import saved
 from logpulse.llm.components import connected_components, local_components
 
-TILE_ROWS = 8192
+# Every vector goes to as many tasks as there are tiles. So their number stays the same until a tile would hold too much.
+TILES = 8
+TILE_BYTES = 48_000_000
 SAMPLE = 20_000
 LEADING = 16
 BLOCK = 2048
@@ -46,7 +48,7 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
     """Columns are the principal axes of all unit vectors, the heaviest first."""
     total = np.zeros((size, size))
-    for row in vectors.mapInArrow(_moments, "moments binary").toLocalIterator():
+    for row in saved(vectors.mapInArrow(_moments, "moments binary")).toLocalIterator():
         total += np.frombuffer(row.moments).reshape(size, size)
     return np.linalg.eigh(total)[1][:, ::-1].copy()
 
@@ -54,13 +56,13 @@ def principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
 class Tiles:
     """Cuts space at medians of a sample until a tile should hold at most `rows` of `total` vectors."""
 
-    def __init__(self, sample: np.ndarray, total: int, rows: int):
+    def __init__(self, sample: np.ndarray, total: int, rows: float):
         self.cuts: list[tuple[int, float, int, int]] = []
         self.low, self.high = [], []
         size = sample.shape[1]
         self.root = self._cut(sample, total / max(1, len(sample)), rows, np.full(size, -np.inf), np.full(size, np.inf))
 
-    def _cut(self, sample: np.ndarray, weight: float, rows: int, low: np.ndarray, high: np.ndarray) -> int:
+    def _cut(self, sample: np.ndarray, weight: float, rows: float, low: np.ndarray, high: np.ndarray) -> int:
         """Number of a cut, or -1 minus the number of a tile."""
         if len(sample) * weight > rows and len(sample) > 8:
             axis = int(sample[:, :LEADING].std(axis=0).argmax())
@@ -181,13 +183,13 @@ def _comparer(threshold: float):
     return compare
 
 
-def _links(groups: DataFrame, size: int, total: int, threshold: float, tile_rows: int) -> DataFrame:
+def _links(groups: DataFrame, size: int, total: int, threshold: float, tile_rows: int | None) -> DataFrame:
     """Links among `total` distinct vectors of one length: ids a and b, and the number n of links that a has here."""
     axes = principal_axes(groups, size)
     chosen = groups.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(min(1.0, SAMPLE / total) * 1_000_000)).select("vector")
-    sample = np.array([row.vector for row in chosen.toLocalIterator()]).reshape(-1, size)
+    sample = np.array([row.vector for row in saved(chosen).toLocalIterator()]).reshape(-1, size)
     sample = sample / np.abs(sample).max(axis=1, keepdims=True)
-    tiles = Tiles(sample / np.linalg.norm(sample, axis=1, keepdims=True) @ axes, total, tile_rows)
+    tiles = Tiles(sample / np.linalg.norm(sample, axis=1, keepdims=True) @ axes, total, tile_rows or min(1.2 * total / TILES, TILE_BYTES / (8 * size)))
     near = tiles.near(np.sqrt(max(0.0, 2 - 2 * threshold)))
     plan = groups.sparkSession.sparkContext.broadcast((axes, tiles, near))
     dealt = groups.mapInArrow(_dealer(plan), "pair long, side int, id long, copies long, turned binary")
@@ -195,19 +197,20 @@ def _links(groups: DataFrame, size: int, total: int, threshold: float, tile_rows
                  .mapInArrow(_comparer(threshold), "a long, b long, n long"))
 
 
-def link_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9, tile_rows: int = TILE_ROWS) -> DataFrame:
+def link_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9, tile_rows: int | None = None) -> DataFrame:
     """Per vector: id_col, n_links (others with a cosine of threshold or more), component_id, kept.
 
     component_id is the smallest id that links reach, and kept marks the vector with that id. Vectors
     that are null, zero, or hold null or non-finite numbers link with nothing, and others only with
-    vectors of their own length. Equal vectors are compared once and count as links of each other.
+    vectors of their own length. Equal vectors are compared once and count as links of each other. An
+    empty table gives no rows. A tile has at most about tile_rows vectors, by default an eighth of them.
     """
     rows = df.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     good = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = saved(rows.select("id", F.when(good, F.col("vector")).alias("vector")))
     groups = saved(rows.filter("vector is not null").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     links = df.sparkSession.createDataFrame([], "a long, b long, n long")
-    for size, total in groups.groupBy(F.size("vector")).count().toLocalIterator():
+    for size, total in groups.groupBy(F.size("vector")).count().collect():
         links = links.unionAll(_links(groups.filter(F.size("vector") == size), size, total, threshold, tile_rows))
     found = connected_components(links.select("a", "b"))
     classes = (groups.join(links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n")), "id", "left").join(found, "id", "left")

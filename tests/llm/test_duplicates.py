@@ -80,7 +80,7 @@ def test_components_of_chains_and_stars(spark):
     assert found == {x: c for x, c in label.items() if x in linked}
 
 
-@pytest.mark.parametrize("tile_rows", [8192, 60])
+@pytest.mark.parametrize("tile_rows", [None, 8192, 60])
 def test_vector_links_equal_all_pairs(spark, tile_rows):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 24))
@@ -93,7 +93,7 @@ def test_vector_links_equal_all_pairs(spark, tile_rows):
     linked = [(good[i], good[j]) for i, j in zip(*np.nonzero(np.triu(unit @ unit.T >= 0.9, 1)))]
     label = components(range(len(vectors)), linked)
     degree = np.bincount([x for link in linked for x in link], minlength=len(vectors))
-    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    df = spark.createDataFrame([(i, v, "other", 1, "other") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, id string, n int, vector string")
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_vectors(df, tile_rows=tile_rows).collect()}
     assert found == {i: (degree[i], label[i], label[i] == i) for i in range(len(vectors))}
     assert link_vectors(df.filter("false")).count() == 0 and link_vectors(df.filter("embedding is null")).count() == 1
