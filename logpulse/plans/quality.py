@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -183,3 +185,56 @@ SELECT batch_id, count(*) AS records, count(*) FILTER (WHERE is_valid) AS valid,
   count(*) FILTER (WHERE NOT is_valid) AS invalid, min("timestamp") AS first_arrival, max("timestamp") AS last_arrival
 FROM req GROUP BY batch_id"""
 
+
+# The line format with any request text and any size; the request ends at the first quote after which the rest fits.
+LOOSE_PATTERN = r'(?s)^\S+ \S+ \S+ \[[\w:/]+\s([+\-]\d{4})\] ".*?" (\d{3}) (?:-|\d)'
+
+
+def uncounted_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offset and status, answers that the totals count and those they miss because of the request or the size."""
+    p = with_parsed(raw_topic(raw_log_records(spark, data_dir)))
+    loose = [F.regexp_extract("value", LOOSE_PATTERN, i) for i in (1, 2)]
+    p = distinct_records(p.select(*RECORD_KEY, "is_valid", F.when(F.col("is_valid"), F.col("tz")).otherwise(loose[0]).alias("tz"),
+                                  F.when(F.col("is_valid"), F.col("status")).otherwise(loose[1].try_cast("int")).alias("status")))
+    c = p.where(F.col("status").isNotNull()).groupBy("tz", "status").agg(
+        F.count(F.when(F.col("is_valid"), 1)).alias("counted"), F.count(F.when(~F.col("is_valid"), 1)).alias("uncounted"))
+    return c.withColumn("missing_share", F.col("uncounted") / (F.col("counted") + F.col("uncounted")))
+
+
+UNCOUNTED_RESPONSES_SQL = rf"""WITH {RECORDS_CTE},
+l AS (SELECT is_valid, tz, status,
+        regexp_extract(value, '(?s)^{NWS}+ {NWS}+ {NWS}+ \[[\w:/]+{WS}([+\-]\d{{4}})\] ".*?" (\d{{3}}) (?:-|\d)', ['tz', 'status']) AS g FROM req),
+r AS (SELECT is_valid, CASE WHEN is_valid THEN tz ELSE g.tz END AS tz, CASE WHEN is_valid THEN status ELSE TRY_CAST(g.status AS INTEGER) END AS status
+      FROM l)
+SELECT tz, status, count(*) FILTER (WHERE is_valid) AS counted, count(*) FILTER (WHERE NOT is_valid) AS uncounted,
+  count(*) FILTER (WHERE NOT is_valid) / count(*) AS missing_share
+FROM r WHERE status IS NOT NULL GROUP BY ALL"""
+
+
+def names_host(line: Column, hosts: list[str]) -> Column:
+    """Whether a line holds one of the hosts as a whole name, ignoring ASCII case."""
+    if not hosts:
+        return F.lit(False)
+    name = "|".join(re.escape(host) for host in hosts)
+    return F.coalesce(line.rlike(rf"(?i)(?<![a-z0-9.:-])(?:{name})(?![a-z0-9.:-])"), F.lit(False))
+
+
+def client_erasure(spark: SparkSession, data_dir: str, hosts: tuple[str, ...] = ("spider-7.crawl.example.net",)) -> DataFrame:
+    """Write the raw topic without the lines that name one of ``hosts``, every record and offset kept, and read it.
+
+    The result lies in a new folder and can replace the stored table.  If a
+    line in it still named a host the job would fail, so that nobody
+    replaces the table by it.
+    """
+    table, named = new_subfolder(spark, "erased-topic"), names_host(F.col("value"), list(hosts))
+    records = raw_log_records(spark, data_dir).select(*RECORD_KEY, "key", F.when(~named, F.col("value")).alias("value"), "timestamp", "batch_id", named.alias("erased"))
+    distinct_records(records).write.parquet(table)
+    written = spark.read.parquet(table)
+    if not written.where(named).isEmpty():
+        raise RuntimeError(f"{table} still names a host that was to be erased")
+    return written
+
+
+CLIENT_ERASURE_SQL = r"""
+WITH r AS (SELECT DISTINCT *, coalesce(regexp_matches(value, '(?i)(^|[^a-z0-9.:-])spider-7\.crawl\.example\.net($|[^a-z0-9.:-])'), false) AS erased FROM raw_log_records)
+SELECT topic, "partition", "offset", key, CASE WHEN NOT erased THEN value END AS value, "timestamp", batch_id, erased FROM r"""

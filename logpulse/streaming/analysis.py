@@ -29,7 +29,7 @@ from logpulse.operators.messages import RESULT_TOPIC
 from logpulse.operators.requests import DEFAULT_RAW_TOPIC, valid_rows
 from logpulse.plans.sqlparts import RECORDS_CTE
 from logpulse.session import new_subfolder
-from logpulse.sources.tables import RAW_LOG_RECORDS, table_glob
+from logpulse.sources.tables import RAW_LOG_RECORDS, raw_log_records, table_glob
 from logpulse.sources.topic_table import TopicTable, header, header_value
 from logpulse.sources.topics import raw_records, read_kafka, write_kafka
 from logpulse.streaming.common import run_until_caught_up, start_stream, table_stream
@@ -124,3 +124,27 @@ tk AS (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY total DESC, t
 tm AS (SELECT batch_id, 'TopTimeZone503' AS message_type,
          '[' || string_agg({_ENTRY}, ', ' ORDER BY rank) || ']' AS value FROM tk WHERE rank <= 5 GROUP BY batch_id)
 SELECT * FROM cm UNION ALL SELECT * FROM tm"""
+
+
+def continue_from_records(spark: SparkSession, data_dir: str, folder: str, restart_batch: int) -> TopicTable:
+    """Count the batches from ``restart_batch`` on, after totals rebuilt from the stored records of all earlier ones.
+
+    For a job whose checkpoint is lost.  No message is sent for the earlier
+    batches.  Starting again with the same ``folder`` resumes this new run
+    and does not rebuild.
+    """
+    analysis = LogAnalysis(spark, f"{folder}/state", result_topic(spark, f"{folder}/results"))
+    if not analysis.totals.written(-1):
+        earlier = raw_log_records(spark, data_dir).where(F.col("batch_id") < restart_batch)
+        analysis.totals.write(valid_rows(earlier, *KEY).groupBy(*KEY).agg(F.count(F.lit(1)).alias("total")), -1)
+    later = table_stream(spark, table_glob(data_dir, RAW_LOG_RECORDS), schemas.RAW_LOG_RECORDS).where(F.col("batch_id") >= restart_batch)
+    run_until_caught_up(later, f"{folder}/checkpoint", analysis)
+    return analysis.results
+
+
+def restart_with_rebuilt_totals(spark: SparkSession, data_dir: str, restart_batch: int = 10080) -> DataFrame:
+    """The messages of a counting job that restarts at ``restart_batch`` without its checkpoint."""
+    return current_messages(continue_from_records(spark, data_dir, new_subfolder(spark, "rebuilt-analysis"), restart_batch))
+
+
+RESTART_WITH_REBUILT_TOTALS_SQL = f"SELECT * FROM ({LOG_STREAM_ANALYSIS_SQL}) WHERE batch_id >= 10080"

@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.session import folder_names, remove_folder
+from logpulse.session import folder_names, path_exists, remove_folder
 
 BASE = 10
 
@@ -90,11 +90,14 @@ class Snapshots:
         self.made: set[int] = set()
 
     def read(self, epoch: int) -> DataFrame:
-        """The state after micro-batch ``epoch``, empty before the first."""
-        if epoch < 0:
+        """The state after micro-batch ``epoch``; before the first it is empty or what was written as -1."""
+        if epoch < 0 and not self.written(epoch):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{epoch}")
 
+    def written(self, epoch: int) -> bool:
+        return path_exists(self.spark, f"{self.folder}/{epoch}/_SUCCESS")
+
     def last(self) -> int:
         """The latest micro-batch that wrote the state, -1 before the first."""
         return max((int(name) for name in folder_names(self.spark, self.folder) if name.isdigit()), default=-1)
