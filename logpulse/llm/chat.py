@@ -84,8 +84,10 @@ ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model":
 def canonical_turns(df: DataFrame, id_col: str, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Turns as rows (id, turn, role, text), whatever the layout of df.
 
-    Null roles and texts become empty. Turns with the same number are ordered by role and text. A
-    table whose fingerprint fits no layout is refused with the paths that it has.
+    Null roles and texts become empty, and repeated rows stay turns of their own; an empty table gives
+    no turns. Turns with the same number are ordered by role and text. Layouts that list messages may
+    use other names for the canonical roles; a table with one row per turn keeps its own. A table
+    whose fingerprint fits no layout is refused with the paths that it has.
     """
     paths = field_paths(df.schema)
     layout = next((layout for layout in layouts if layout.matches(paths)), None)
@@ -104,7 +106,8 @@ def canonical_turns(df: DataFrame, id_col: str, layouts: tuple[Layout, ...] = LA
 
         turns = F.concat(*(listed(*turn) for turn in layout.turns))
         rows = df.select(F.col(id_col).alias("id"), F.posexplode(turns).alias("turn", "m")).select("id", F.col("turn").cast("long"), "m.role", "m.text")
-    role = reduce(lambda c, x: F.when(F.col("role") == x[0], x[1]).otherwise(c), ROLE_NAMES.items(), F.coalesce("role", F.lit("")))
+    names = {} if layout.turn_row else ROLE_NAMES
+    role = reduce(lambda c, x: F.when(F.col("role") == x[0], x[1]).otherwise(c), names.items(), F.coalesce("role", F.lit("")))
     return rows.select("id", "turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
 
 

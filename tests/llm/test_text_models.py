@@ -1,9 +1,12 @@
 import hashlib
+import math
 import random
+from collections import Counter
 
 import pytest
 
 from corpus_pipeline import keep_known_language
+from logpulse.llm import language
 from logpulse.llm.chat import canonical_turns, conversation_digests, format_turns, parse_segments
 from logpulse.llm.language import identify_language, train_language
 from logpulse.llm.quality import score_quality, train_quality
@@ -34,6 +37,24 @@ def test_language_of_held_out_and_odd_texts(spark):
     assert {r.lang_pred for r in identify_language(docs, train_language(known.filter("false"))).collect()} == {"und"}
 
 
+def test_language_equals_a_plain_naive_bayes(spark, monkeypatch):
+    def features(text):
+        codes = [ord(c) for c in text.lower()]
+        return [((a * 0x9E3779B1 ^ b * 0x85EBCA77 ^ c * 0xC2B2AE3D) % 2**32 * 0x27D4EB2F % 2**32) >> 16 for a, b, c in zip(codes, codes[1:], codes[2:])]
+
+    rng = random.Random(3)
+    rows = [(i, sentence(rng, rng.randint(2, 6)) + (" über" if i % 3 else " señal"), ["xx", "yy", "zz"][i % 3]) for i in range(60)]
+    counts = {lang: Counter(f for _, text, own in rows if own == lang for f in features(text)) for lang in ("xx", "yy", "zz")}
+    monkeypatch.setattr(language, "SLICE", 50)
+    docs = spark.createDataFrame(rows + [(99, rows[0][1] * 40, "xx")], "doc_id long, text string, lang string")
+    model = train_language(docs.filter("doc_id < 99"))
+    for r in identify_language(docs, model).collect():
+        logs = {lang: sum(math.log((c[f] + 0.5) / (c.total() + 0.5 * 65536)) for f in features(r.row.text)) for lang, c in counts.items()}
+        odds = {lang: math.exp(x - max(logs.values())) for lang, x in logs.items()}
+        assert abs(odds[r.lang_pred] / sum(odds.values()) - r.score) < 1e-3 and r.score >= max(odds.values()) / sum(odds.values()) - 1e-3
+    assert identify_language(docs.filter("false"), model).count() == 0
+
+
 def test_language_sample_is_picked_by_all_partitions(spark):
     docs = spark.range(0, 200, 1, 20).selectExpr("id doc_id", "'some text' text", "cast(spark_partition_id() as string) lang")
     assert len(train_language(docs).languages) == 20
@@ -74,6 +95,15 @@ def test_formatted_turns_read_back(spark):
         assert found[conv].formatted_chars == sum(len(s.segment) for s in segments.collect() if s.id == conv)
 
 
+def test_rows_of_turns_keep_their_roles_and_whole_texts(spark):
+    rows = [(1, 0, "bot", "a"), (1, 0, "bot", "a"), (1, 1, "assistant", "# é" * 100_000)]
+    turns = spark.createDataFrame([(*r, "other", 1) for r in rows], "conv_id long, turn long, role string, text string, segment string, chars int")
+    found, = conversation_digests(format_turns(canonical_turns(turns, "conv_id"))).collect()
+    assert (found.n_turns, found.loss_chars, found.loss_sha256) == (3, 300_000, hashlib.sha256(rows[2][3].encode()).hexdigest())
+    assert found.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for _, _, r, t in rows).encode()).hexdigest()
+    assert conversation_digests(format_turns(canonical_turns(turns.filter("false"), "conv_id"))).count() == 0
+
+
 def test_layouts_become_the_same_turns(spark):
     expected = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello")]
     for schema, row in [
