@@ -20,17 +20,18 @@ SEEN_SCHEMA = "topic string, partition int, run bigint, bits binary"
 class RecordCounts:
     """Counts ``n`` per key; ``key`` declares the key's columns, such as ``tz string, status int``.
 
-    The rows are kept in the order of the key's first column, so a filter on it reads few of them.
+    Merged rows are kept in the order of the key's first column, so a filter on it reads few of them.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, key: str):
         self.key = [column.split()[0] for column in key.split(",")]
-        self.counts = MergedState(spark, f"{state_dir}/counts", f"{key}, n bigint", self.summed)
+        self.counts = MergedState(spark, f"{state_dir}/counts", f"{key}, n bigint", lambda counts: self.summed(counts).sort(self.key[0]))
         self.seen = MergedState(spark, f"{state_dir}/seen", SEEN_SCHEMA,
                                 lambda bits: bits.groupBy(*RUN).agg(F.bitmap_or_agg("bits").alias("bits")).sort("run"))
 
     def summed(self, counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*self.key).agg(F.sum("n").alias("n")).sort(self.key[0])
+        """One row per key."""
+        return counts.groupBy(*self.key).agg(F.sum("n").alias("n"))
 
     def _unseen(self, records: DataFrame, epoch: int) -> DataFrame:
         """The records (with ``run`` and ``bit``) that no micro-batch before ``epoch`` marked."""
