@@ -26,10 +26,14 @@ from logpulse.llm.wordhash import mixed, text_slices, windows, word_hashes
 WORDS = 5
 # Links need 100 * intersection >= PERCENT * union.
 PERCENT = 75
+# Most documents and n-grams of a family that stay in one block.
 FAMILY_BLOCK = 4096
+FAMILY_GRAMS = 2_000_000
 FRAGMENTS = 8
-FRAGMENT = pa.schema({"fragment": pa.int32(), "source": pa.int64(), "counts": pa.binary(), "grams": pa.binary(), "ids": pa.binary(), "sizes": pa.binary()})
-PARTIAL = pa.schema({"source": pa.int64(), "ids": pa.binary(), "sizes": pa.binary(), "repeated": pa.binary()})
+# Text bytes per fragment; a task sorts the n-grams of one fragment, about as many bytes.
+FRAGMENT_BYTES = 64 << 20
+FRAGMENT = pa.schema({"fragment": pa.int32(), "source": pa.int64(), "grams": pa.binary(), "owners": pa.binary(), "ids": pa.binary(), "sizes": pa.binary(), "repeated": pa.binary()})
+PARTIAL = pa.schema({"source": pa.int64(), "owners": pa.binary(), "ids": pa.binary(), "sizes": pa.binary(), "repeated": pa.binary()})
 
 
 def ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -46,46 +50,67 @@ def ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return sets
 
 
+def _pack(ascending: np.ndarray) -> bytes:
+    """Ascending numbers as their differences, in as few bytes each as the largest needs; the first byte tells how many."""
+    steps = np.diff(ascending, prepend=0)
+    kind = np.min_scalar_type(int(steps.max(initial=0)))
+    return bytes([kind.itemsize]) + steps.astype(kind).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(packed, f"u{packed[0]}", offset=1), dtype=np.int64)
+
+
+def _repeats(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(which values occur more than once, which of these are the first of their kind)."""
+    order = np.argsort(grams, kind="stable")
+    same = grams[order[1:]] == grams[order[:-1]]
+    repeated, first = np.zeros(len(grams), bool), np.zeros(len(grams), bool)
+    repeated[order[1:][same]] = True
+    first[order[:-1][same]] = True
+    first &= ~repeated
+    return repeated | first, first
+
+
 def _cut_fragments(words: int, fragments: int):
-    """One row per batch and fragment: how many n-grams each document has here, and these.
+    """One row per batch and fragment: the n-grams that the batch has here, and the document of each.
 
-    Six bytes of each n-gram and its fragment tell it from others. A batch's first row also brings
-    its documents' ids and the sizes of their sets.
+    Six bytes of each n-gram and its fragment tell it from others. N-grams that a batch itself repeats
+    are counted at once and sent a single time, as those of a document beyond the last; so a passage in
+    very many documents costs one n-gram a batch. A batch's first row also brings its documents' ids,
+    the sizes of their sets and these counts.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(text_slices(batches)):
             sets = ngram_sets(batch.column("text"), words)
             grams, sizes = np.concatenate(sets), np.fromiter(map(len, sets), np.uint32, len(sets))
-            place = ((grams >> np.uint64(48)) % np.uint64(fragments)).astype(np.uint16)
             owner = np.repeat(np.arange(len(sets)), sizes)
-            counts = np.bincount(place.astype(np.int64) * len(sets) + owner, minlength=fragments * len(sets)).reshape(fragments, -1).astype(np.uint32)
-            low = grams[np.argsort(place, kind="stable")].view(np.uint8).reshape(-1, 8)[:, :6]
-            ends = np.concatenate([[0], np.cumsum(counts.sum(axis=1), dtype=np.int64)])
+            repeated, first = _repeats(grams)
+            counted = np.bincount(owner[repeated], minlength=len(sets)).astype(np.uint32)
+            owner[first] = len(sets)
+            sent = np.concatenate([np.flatnonzero(~repeated), np.flatnonzero(first)])
+            place = ((grams[sent] >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.min_scalar_type(fragments))
+            sent = sent[np.argsort(place, kind="stable")]
+            ends = np.concatenate([[0], np.cumsum(np.bincount(place, minlength=fragments))])
+            low, owner = grams[sent].view(np.uint8).reshape(-1, 8)[:, :6], owner[sent]
             source = TaskContext.get().partitionId() << 32 | number
             for f in range(fragments):
-                yield pa.RecordBatch.from_pylist([{
-                    "fragment": f, "source": source, "counts": counts[f].tobytes(), "grams": low[ends[f] : ends[f + 1]].tobytes(),
-                    "ids": None if f else batch.column("id").to_numpy().tobytes(), "sizes": None if f else sizes.tobytes()}], schema=FRAGMENT)
+                of_batch = {} if f else {"ids": batch.column("id").to_numpy().tobytes(), "sizes": sizes.tobytes(), "repeated": counted.tobytes()}
+                here = slice(ends[f], ends[f + 1])
+                if of_batch or ends[f] < ends[f + 1]:
+                    yield pa.RecordBatch.from_pylist([{"fragment": f, "source": source, "grams": low[here].tobytes(), "owners": _pack(owner[here])} | of_batch], schema=FRAGMENT)
 
     return cut
 
 
 def _repeated_of(rows: list[dict]) -> pa.RecordBatch:
-    """For each source batch, how many of each document's n-grams in this fragment occur in another document too."""
-    counts = [np.frombuffer(r["counts"], np.uint32) for r in rows]
-    ends = np.concatenate([[0], np.cumsum(np.concatenate(counts), dtype=np.int64)])
-    grams = np.zeros((ends[-1], 8), np.uint8)
+    """For each source batch, the documents of its n-grams in this fragment that occur in another batch too."""
+    lengths = [len(r["grams"]) // 6 for r in rows]
+    grams = np.zeros((sum(lengths), 8), np.uint8)
     grams[:, :6] = np.frombuffer(b"".join(r["grams"] for r in rows), np.uint8).reshape(-1, 6)
-    grams = grams.view(np.uint64)[:, 0]
-    order = np.argsort(grams)
-    same = grams[order[1:]] == grams[order[:-1]]
-    repeated = np.zeros(len(grams), bool)
-    repeated[order[1:][same]] = True
-    repeated[order[:-1][same]] = True
-    sums = np.concatenate([[0], np.cumsum(repeated)])[ends]
-    partial = np.split(np.diff(sums).astype(np.uint32), np.cumsum(list(map(len, counts)))[:-1])
-    return pa.RecordBatch.from_pylist([{"source": r["source"], "ids": r["ids"], "sizes": r["sizes"], "repeated": p.tobytes()} for r, p in zip(rows, partial)], schema=PARTIAL)
+    repeated = np.split(_repeats(grams.view(np.uint64)[:, 0])[0], np.cumsum(lengths)[:-1])
+    return pa.RecordBatch.from_pylist([r | {"owners": _pack(_unpack(r["owners"])[here])} for r, here in zip(rows, repeated)], schema=PARTIAL)
 
 
 def _grouped(key: str, finish):
@@ -108,8 +133,9 @@ def _grouped(key: str, finish):
 def _mostly_repeated(rows: list[dict]) -> pa.RecordBatch:
     """The documents of a batch whose partial counts add up to enough repeated n-grams."""
     first = next(r for r in rows if r["ids"] is not None)
-    ids, sizes = np.frombuffer(first["ids"], np.int64), np.frombuffer(first["sizes"], np.uint32).astype(np.int64)
-    repeated = sum(np.frombuffer(r["repeated"], np.uint32).astype(np.int64) for r in rows)
+    ids, sizes, repeated = np.frombuffer(first["ids"], np.int64), *(np.frombuffer(first[name], np.uint32).astype(np.int64) for name in ("sizes", "repeated"))
+    for row in rows:
+        repeated += np.bincount(_unpack(row["owners"]), minlength=len(ids) + 1)[:-1]
     return pa.RecordBatch.from_arrays([pa.array(ids[(sizes > 0) & (100 * repeated >= PERCENT * sizes)])], names=["id"])
 
 
@@ -215,10 +241,11 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def verified_links(sets: DataFrame, members: DataFrame) -> DataFrame:
     """Links (a, b) that connect the similar documents of every family.
 
-    A family of more than FAMILY_BLOCK documents is cut into blocks, and every two blocks meet in a
-    task of their own.
+    A family of more than FAMILY_BLOCK documents or FAMILY_GRAMS n-grams is cut into blocks, and every
+    two blocks meet in a task of their own.
     """
-    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / FAMILY_BLOCK).cast("int").alias("blocks"))
+    blocks = members.join(sets.select("id", "n"), "id").groupBy("family").agg(
+        F.ceil(F.greatest(F.count("*") / FAMILY_BLOCK, F.sum("n") / FAMILY_GRAMS)).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     tiles = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_distinct(F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least(block, other) * F.col("blocks") + F.greatest(block, other))))
@@ -238,8 +265,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = texts.filter("id is not null")
-    fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = known.mapInArrow(_cut_fragments(words, fragments), to_spark(FRAGMENT)).repartition(fragments, "fragment").sortWithinPartitions("fragment")
+    size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    fragments = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // FRAGMENT_BYTES))
+    # One fragment a task, whatever the hash of its number.
+    parts = known.mapInArrow(_cut_fragments(words, fragments), to_spark(FRAGMENT)).repartitionById(fragments, "fragment").sortWithinPartitions("fragment")
     partial = parts.mapInArrow(_grouped("fragment", _repeated_of), to_spark(PARTIAL)).repartition("source").sortWithinPartitions("source")
     maybe = saved(partial.mapInArrow(_grouped("source", _mostly_repeated), "id long").distinct().withColumn("maybe", F.lit(True)))
     summary = saved(texts.join(small_or_shuffled(maybe), "id", "left")

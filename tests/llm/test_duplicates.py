@@ -56,9 +56,10 @@ def near_texts():
     return texts + [f"{sentence(rng, rng.randint(5, 60))} {passage} {sentence(rng, 20)}" for _ in range(30)] + [passage, passage + " end"]
 
 
-@pytest.mark.parametrize("block", [4096, 10])
-def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
-    monkeypatch.setattr(ngram_join, "FAMILY_BLOCK", block)
+@pytest.mark.parametrize("limits", [{}, {"FAMILY_BLOCK": 10}, {"FAMILY_GRAMS": 1000, "FRAGMENT_BYTES": 300}])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(ngram_join, name, limit)
     texts = near_texts()
     sets = [shingles(t) for t in texts]
     linked = [(i, j) for i in range(len(sets)) for j in range(i) if sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
