@@ -144,3 +144,9 @@ def referrer_site(referrer: Column) -> Column:
     """Host part of a referrer URL: after ``://`` up to the next ``/``, ``?`` or ``:``, lower-cased."""
     site = F.regexp_extract(referrer, r"://([^/?:]*)", 1)
     return F.when(referrer.contains("://"), F.lower(site))
+
+
+def referring_page(referrer: Column, site: str) -> Column:
+    """The page of ``site`` that a referrer names, up to its first ``?``; null for other sites."""
+    page = F.substring_index(F.substring(referrer, len(site) + 1, 1 << 30), "?", 1)
+    return F.when(referrer.startswith(site), F.when(page == "", F.lit("/")).otherwise(page))

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.functions.parsing import ascii_lower, referrer_agent, referrer_site, resource, section
+from logpulse.functions.parsing import ascii_lower, referrer_agent, referrer_site, referring_page, resource, section
 from logpulse.functions.timeparse import local_hour, log_time, utc_day, utc_hour, utc_minute
 from logpulse.operators.ranking import top_k
 from logpulse.operators.requests import valid_rows
 from logpulse.plans.sqlparts import RECORDS_CTE, SUFFIX_RE, TIMED_CTE, TIME_RE, lower_ascii, utc_date, utc_trunc
+from logpulse.session import shared_folder
 from logpulse.sources.tables import raw_log_records
 
 
@@ -255,6 +256,45 @@ REFERRER_HOSTS_SQL = f"""WITH {RECORDS_CTE}, {_REF_AGENT_CTE}
 SELECT lower(regexp_extract(x.referrer, '://([^/?:]*)', 1)) AS site, count(*) AS requests
 FROM ra WHERE x.referrer LIKE '%://%' GROUP BY 1"""
 
+
+def broken_links(spark: SparkSession, data_dir: str, site: str = "https://www.example.com") -> DataFrame:
+    """Pages of ``site`` that link to missing resources, with how often and by how many hosts the links were followed.
+
+    A resource is missing when its last 404 is later than every answer with
+    status 200 to 399, whoever asked, so links that work again are left out.
+    """
+    missed = F.col("status") == 404
+    page = F.when(missed, referring_page(referrer_agent(F.col("value")).getField("referrer"), site))
+    v = _valid(spark, data_dir, "resource", "page", "host_lc", "status", "log_time",
+               derived={**_resource(), "page": page, "host_lc": F.when(missed, ascii_lower(F.col("host")))})
+    v = v.where((missed | F.col("status").between(200, 399)) & F.col("log_time").isNotNull())
+    shared_folder(spark)
+    # Sums per host come first, so a hot resource or page is a few rows a task; both uses below read the written links.
+    links = (v.groupBy("resource", "page", "host_lc")
+             .agg(_count().alias("hits"), F.max(F.when(missed, F.col("log_time"))).alias("last_404"),
+                  F.max(F.when(~missed, F.col("log_time"))).alias("last_found"))
+             .groupBy("resource", "page")
+             .agg(F.sum("hits").alias("hits"), F.count("host_lc").alias("hosts"), F.max("last_404").alias("last_404"),
+                  F.max("last_found").alias("last_found")).checkpoint())
+    missing = links.groupBy("resource").agg(F.max("last_404").alias("gone"), F.max("last_found").alias("found")).where(
+        F.col("gone").isNotNull() & (F.col("found").isNull() | (F.col("gone") > F.col("found"))))
+    return links.where(F.col("page").isNotNull()).join(missing, "resource", "left_semi").select(
+        "page", "resource", "hits", "hosts", "last_404")
+
+
+BROKEN_LINKS_SQL = f"""WITH {TIMED_CTE}, {_REF_AGENT_CTE.replace('FROM valid', 'FROM timed_ok')},
+asked AS (
+  SELECT split_part(path, '?', 1) AS resource, status, log_time, {lower_ascii('host')} AS host,
+    CASE WHEN starts_with(x.referrer, 'https://www.example.com')
+      THEN coalesce(nullif(split_part(substr(x.referrer, 24), '?', 1), ''), '/') END AS page
+  FROM ra),
+missing AS (
+  SELECT resource FROM asked GROUP BY 1
+  HAVING max(log_time) FILTER (status = 404)
+    > coalesce(max(log_time) FILTER (status BETWEEN 200 AND 399), TIMESTAMPTZ '0001-01-01 00:00:00+00'))
+SELECT page, resource, count(*) AS hits, count(DISTINCT host) AS hosts, max(log_time) AS last_404
+FROM asked SEMI JOIN missing USING (resource) WHERE status = 404 AND page IS NOT NULL GROUP BY ALL"""
+
 BOT_PATTERN = "(?i)(bot|crawl|spider)"
 
 

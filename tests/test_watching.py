@@ -1,4 +1,4 @@
-"""Silences in any order of arrival, restarts without a checkpoint, and erasure of whole host names; all lines are made up."""
+"""Links that broke and were mended, silences in any order of arrival, restarts without a checkpoint, and erasure of whole host names; all lines are made up."""
 
 import datetime as dt
 
@@ -6,6 +6,7 @@ import pytest
 
 from logpulse.plans import counts
 from logpulse.plans.quality import client_erasure, uncounted_responses
+from logpulse.plans.traffic import broken_links
 from logpulse.streaming.analysis import continue_from_records, current_messages
 from logpulse.streaming.silences import SilenceWatch
 
@@ -57,3 +58,27 @@ def test_missed_answers_have_free_requests_and_sizes(spark, tmp_path):
     lines = [_line(), _line(size="-"), _line(request=""), _line(request='GET /a "b c" HTTP/1.0'), _line(size="9" * 30), _line(status="20"), _line(tz="0400"), None, _line(status="503", size="-")]
     _records(spark, list(enumerate(lines))).write.parquet(f"{tmp_path}/raw_log_records.parquet")
     assert {tuple(r) for r in uncounted_responses(spark, str(tmp_path)).collect()} == {("-0400", 200, 1, 4, 0.8), ("-0400", 503, 0, 1, 1.0)}
+
+
+def test_only_links_that_stay_broken_are_listed(spark, tmp_path):
+    site, lines = "https://www.example.com", []
+
+    def ask(minute, path, status, referrer, host="h1"):
+        lines.append(f'{host} - - [01/Mar/2026:10:{minute:02}:00 +0000] "GET {path} HTTP/1.0" {status} 5 "{referrer}" "agent"')
+
+    ask(1, "/gone?a=1", 404, f"{site}/map?x=1")
+    ask(3, "/gone", 404, f"{site}/map", "H1")
+    ask(2, "/gone", 404, site, "h2")
+    ask(2, "/gone", 200, "-")
+    ask(4, "/mended", 404, f"{site}/map")
+    ask(5, "/mended", 304, "-")
+    ask(4, "/tie", 404, f"{site}/map")
+    ask(4, "/tie", 200, f"{site}/map")
+    ask(6, "/never", 404, "https://other.example.org/")
+    ask(61, "/undated", 404, f"{site}/map")
+    ask(7, "/failed", 404, f"{site}/map")
+    ask(8, "/failed", 500, f"{site}/map")
+    _records(spark, list(enumerate(lines))).write.parquet(f"{tmp_path}/raw_log_records.parquet")
+    at = lambda minute: dt.datetime(2026, 3, 1, 10, minute)
+    assert {tuple(r) for r in broken_links(spark, str(tmp_path)).collect()} == {
+        ("/map", "/gone", 2, 1, at(3)), ("/", "/gone", 1, 1, at(2)), ("/map", "/failed", 1, 1, at(7))}
