@@ -5,7 +5,8 @@ sees one fragment of many documents. Two documents can only be similar if most n
 elsewhere too, so the first pass counts, fragment by fragment, how many of a document's n-grams are
 repeated, and sums the partial counts. That leaves few documents. Among these, n-grams are ordered
 from rare to frequent; similar documents share one of their rarest, which gathers candidates into
-small families. Inside a family one task counts the overlaps, a slice of a document's n-grams at a time.
+small families. Inside a family one task counts the overlaps, a slice of a document's n-grams at a time;
+large families are cut into blocks, after most members of a large group of copies were linked to one of them.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ PERCENT = 75
 # Most documents and n-grams of a family that stay in one block.
 FAMILY_BLOCK = 4096
 FAMILY_GRAMS = 2_000_000
+# Families with more documents are first compared with a few of their own, and those similar to these stay in smaller blocks.
+CROWD = 1024
+HEADS = 4
 FRAGMENTS = 8
 # Text bytes per fragment; a task sorts the n-grams of one fragment, about as many bytes.
 FRAGMENT_BYTES = 64 << 20
@@ -238,19 +242,49 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
 
 
+def around_heads(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """(family, id, n, head): head is a similar document of the family, where one was found.
+
+    A large group of copies would meet itself in every pair of blocks. So up to HEADS times one document of
+    each family with over CROWD others left is compared with these. All documents with a head are
+    connected, as each head after the first is one of them, and need no comparison among each other.
+    """
+    members = saved(members.join(sets.select("id", "n"), "id").select("family", "id", "n", F.lit(None).cast("long").alias("head")))
+    left = F.col("head").isNull()
+    for turn in range(HEADS):
+        crowds = members.groupBy("family").agg(F.min_by("id", F.struct(left, F.xxhash64("id", F.lit(turn)))).alias("by"), F.count_if(left).alias("left"))
+        heads = saved(crowds.filter(F.col("left") > CROWD).join(sets.select(F.col("id").alias("by"), F.col("n").alias("by_n"), F.col("grams").alias("by_grams")), "by").drop("left"))
+        count, grams = heads.agg(F.count("*"), F.sum("by_n")).first()
+        if not count:
+            break
+        heads = F.broadcast(heads) if grams <= FAMILY_GRAMS else heads
+        rows = saved(members.filter(left).select("family", "id").join(heads.select("family"), "family"))
+        found = (sets.join(small_or_shuffled(rows), "id").join(heads, "family").withColumn("shared", F.size(F.array_intersect("grams", "by_grams")))
+                 .filter(100 * F.col("shared") >= PERCENT * (F.col("n") + F.col("by_n") - F.col("shared"))).select("id", "by"))
+        members = saved(members.join(found, "id", "left").select("family", "id", "n", F.coalesce("head", "by").alias("head")))
+    return members
+
+
 def verified_links(sets: DataFrame, members: DataFrame) -> DataFrame:
     """Links (a, b) that connect the similar documents of every family.
 
     A family of more than FAMILY_BLOCK documents or FAMILY_GRAMS n-grams is cut into blocks, and every
-    two blocks meet in a task of their own.
+    two blocks meet in a task of their own. Blocks of documents with a head meet only blocks of others.
     """
-    blocks = members.join(sets.select("id", "n"), "id").groupBy("family").agg(
-        F.ceil(F.greatest(F.count("*") / FAMILY_BLOCK, F.sum("n") / FAMILY_GRAMS)).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    tiles = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least(block, other) * F.col("blocks") + F.greatest(block, other))))
-    return (members.join(blocks, "family").join(sets.select("id", "grams"), "id").select("family", F.explode(tiles).alias("tile"), "id", "grams")
-            .repartition("family", "tile").sortWithinPartitions("family", "tile").mapInArrow(_verify, "a long, b long"))
+    members, near = around_heads(sets, members), F.col("head").isNotNull()
+    blocks = lambda rows, most: F.ceil(F.greatest(F.count_if(rows) / most, F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0)) / FAMILY_GRAMS)).cast("int")
+    sizes = members.groupBy("family").agg(blocks(near, CROWD).alias("near"), blocks(~near, FAMILY_BLOCK).alias("others"))
+    numbers = lambda count: F.when(F.col(count) > 0, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array().cast("array<int>"))
+    block = F.pmod(F.xxhash64("id"), F.when(near, F.col("near")).otherwise(F.col("others"))).cast("int")
+    # Tiles of two blocks of others count from 0 up, those with a block of documents that have a head from -1 down.
+    mixed_tile = lambda a, b: -1 - a * F.col("others") - b
+    among_others = F.when((F.col("others") == 1) & (F.col("near") > 0), F.array().cast("array<int>")).otherwise(
+        F.array_distinct(F.transform(numbers("others"), lambda other: F.least(block, other) * F.col("others") + F.greatest(block, other))))
+    tiles = F.when(near, F.transform(numbers("others"), lambda other: mixed_tile(block, other))).otherwise(
+        F.concat(among_others, F.transform(numbers("near"), lambda other: mixed_tile(other, block))))
+    met = (members.join(sizes, "family").join(sets.select("id", "grams"), "id").select("family", F.explode(tiles).alias("tile"), "id", "grams")
+           .repartition("family", "tile").sortWithinPartitions("family", "tile").mapInArrow(_verify, "a long, b long"))
+    return met.unionAll(members.filter("head != id").select(F.col("head").alias("a"), F.col("id").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:

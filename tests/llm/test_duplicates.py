@@ -56,7 +56,7 @@ def near_texts():
     return texts + [f"{sentence(rng, rng.randint(5, 60))} {passage} {sentence(rng, 20)}" for _ in range(30)] + [passage, passage + " end"]
 
 
-@pytest.mark.parametrize("limits", [{}, {"FAMILY_BLOCK": 10}, {"FAMILY_GRAMS": 1000, "FRAGMENT_BYTES": 300}])
+@pytest.mark.parametrize("limits", [{}, {"FAMILY_BLOCK": 10}, {"FAMILY_GRAMS": 1000, "FRAGMENT_BYTES": 300}, {"CROWD": 3, "FAMILY_BLOCK": 4}, {"CROWD": 12}])
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, limits):
     for name, limit in limits.items():
         monkeypatch.setattr(ngram_join, name, limit)
