@@ -242,21 +242,33 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
 
 
+def _central(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """(family, by): of each family over CROWD documents the one whose n-grams most others share, for its length."""
+    crowds = saved(members.groupBy("family").agg(F.count("*").alias("documents"), F.sum("n").alias("total")).filter(F.col("documents") > CROWD))
+    rows = saved(members.select("family", "id").join(small_or_shuffled(crowds.select("family")), "family"))
+    grams = saved(sets.join(small_or_shuffled(rows), "id").select("family", "id", "n", F.explode("grams").alias("gram")))
+    shared = grams.join(grams.groupBy("family", "gram").agg(F.count("*").alias("uses")), ["family", "gram"]).groupBy("family", "id", "n").agg(F.sum("uses").alias("uses"))
+    # About the mean similarity to the others.
+    mean = F.col("uses") / (F.col("n") * F.col("documents") + F.col("total") - F.col("uses"))
+    return shared.join(crowds, "family").groupBy("family").agg(F.max_by("id", F.struct(mean, "id")).alias("by"))
+
+
 def around_heads(sets: DataFrame, members: DataFrame) -> DataFrame:
     """(family, id, n, head): head is a similar document of the family, where one was found.
 
     A large group of copies would meet itself in every pair of blocks. So up to HEADS times one document of
-    each family with over CROWD others left is compared with these. All documents with a head are
-    connected, as each head after the first is one of them, and need no comparison among each other.
+    each family with over CROWD others left is compared with these, the most central one first. All documents
+    with a head are connected, as each later head is one of them, and need no comparison among each other.
     """
     members = saved(members.join(sets.select("id", "n"), "id").select("family", "id", "n", F.lit(None).cast("long").alias("head")))
     left = F.col("head").isNull()
     for turn in range(HEADS):
-        crowds = members.groupBy("family").agg(F.min_by("id", F.struct(left, F.xxhash64("id", F.lit(turn)))).alias("by"), F.count_if(left).alias("left"))
-        heads = saved(crowds.filter(F.col("left") > CROWD).join(sets.select(F.col("id").alias("by"), F.col("n").alias("by_n"), F.col("grams").alias("by_grams")), "by").drop("left"))
-        count, grams = heads.agg(F.count("*"), F.sum("by_n")).first()
-        if not count:
+        crowds = members.groupBy("family").agg(F.min_by("id", F.struct(left, F.xxhash64("id", F.lit(turn)))).alias("by"), F.count_if(left).alias("left")).filter(F.col("left") > CROWD)
+        crowds = saved(crowds.select("family", "by") if turn else _central(sets, members))
+        if crowds.isEmpty():
             break
+        heads = saved(sets.select(F.col("id").alias("by"), F.col("n").alias("by_n"), F.col("grams").alias("by_grams")).join(small_or_shuffled(crowds), "by"))
+        grams = heads.agg(F.sum("by_n")).first()[0]
         heads = F.broadcast(heads) if grams <= FAMILY_GRAMS else heads
         rows = saved(members.filter(left).select("family", "id").join(heads.select("family"), "family"))
         found = (sets.join(small_or_shuffled(rows), "id").join(heads, "family").withColumn("shared", F.size(F.array_intersect("grams", "by_grams")))
