@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema as to_spark
 
 from logpulse.llm.common import saved, small_or_shuffled, without_ids
 from logpulse.llm.components import connected_components
-from logpulse.llm.wordhash import mixed, text_slices, windows, word_hashes
+from logpulse.llm.wordhash import give_back_memory, mixed, text_slices, windows, word_hashes
 
 WORDS = 5
 # Links need 100 * intersection >= PERCENT * union.
@@ -34,6 +34,8 @@ FAMILY_GRAMS = 2_000_000
 CROWD = 1024
 HEADS = 4
 FRAGMENTS = 8
+# Text bytes that a worker turns into n-grams at a time.
+SLICE = 4 << 20
 # Text bytes per fragment; a task sorts the n-grams of one fragment, about as many bytes.
 FRAGMENT_BYTES = 64 << 20
 FRAGMENT = pa.schema({"fragment": pa.int32(), "source": pa.int64(), "grams": pa.binary(), "owners": pa.binary(), "ids": pa.binary(), "sizes": pa.binary(), "repeated": pa.binary()})
@@ -85,25 +87,28 @@ def _cut_fragments(words: int, fragments: int):
     the sizes of their sets and these counts.
     """
 
+    def fragments_of(batch: pa.RecordBatch, number: int) -> Iterator[pa.RecordBatch]:
+        sets = ngram_sets(batch.column("text"), words)
+        grams, sizes = np.concatenate(sets), np.fromiter(map(len, sets), np.uint32, len(sets))
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        repeated, first = _repeats(grams)
+        counted = np.bincount(owner[repeated], minlength=len(sets)).astype(np.uint32)
+        owner[first] = len(sets)
+        sent = np.concatenate([np.flatnonzero(~repeated), np.flatnonzero(first)])
+        place = ((grams[sent] >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.min_scalar_type(fragments))
+        sent = sent[np.argsort(place, kind="stable")]
+        ends = np.concatenate([[0], np.cumsum(np.bincount(place, minlength=fragments))])
+        low, owner = grams[sent].view(np.uint8).reshape(-1, 8)[:, :6], owner[sent]
+        source = TaskContext.get().partitionId() << 32 | number
+        for f in range(fragments):
+            of_batch = {} if f else {"ids": batch.column("id").to_numpy().tobytes(), "sizes": sizes.tobytes(), "repeated": counted.tobytes()}
+            here = slice(ends[f], ends[f + 1])
+            if of_batch or ends[f] < ends[f + 1]:
+                yield pa.RecordBatch.from_pylist([{"fragment": f, "source": source, "grams": low[here].tobytes(), "owners": _pack(owner[here])} | of_batch], schema=FRAGMENT)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(text_slices(batches)):
-            sets = ngram_sets(batch.column("text"), words)
-            grams, sizes = np.concatenate(sets), np.fromiter(map(len, sets), np.uint32, len(sets))
-            owner = np.repeat(np.arange(len(sets)), sizes)
-            repeated, first = _repeats(grams)
-            counted = np.bincount(owner[repeated], minlength=len(sets)).astype(np.uint32)
-            owner[first] = len(sets)
-            sent = np.concatenate([np.flatnonzero(~repeated), np.flatnonzero(first)])
-            place = ((grams[sent] >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.min_scalar_type(fragments))
-            sent = sent[np.argsort(place, kind="stable")]
-            ends = np.concatenate([[0], np.cumsum(np.bincount(place, minlength=fragments))])
-            low, owner = grams[sent].view(np.uint8).reshape(-1, 8)[:, :6], owner[sent]
-            source = TaskContext.get().partitionId() << 32 | number
-            for f in range(fragments):
-                of_batch = {} if f else {"ids": batch.column("id").to_numpy().tobytes(), "sizes": sizes.tobytes(), "repeated": counted.tobytes()}
-                here = slice(ends[f], ends[f + 1])
-                if of_batch or ends[f] < ends[f + 1]:
-                    yield pa.RecordBatch.from_pylist([{"fragment": f, "source": source, "grams": low[here].tobytes(), "owners": _pack(owner[here])} | of_batch], schema=FRAGMENT)
+        for number, batch in enumerate(text_slices(batches, SLICE)):
+            yield from fragments_of(batch, number)
 
     return cut
 
@@ -130,6 +135,8 @@ def _grouped(key: str, finish):
                 held.append(row)
         if held:
             yield finish(held)
+        held = []
+        give_back_memory()
 
     return run
 
@@ -146,19 +153,18 @@ def _mostly_repeated(rows: list[dict]) -> pa.RecordBatch:
 def _summarize(words: int):
     """Per document the size of its set and, where it may have a near-duplicate, the set and a digest of it."""
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            sets = ngram_sets(batch.column("text"), words)
-            size = np.fromiter(map(len, sets), np.int64, len(sets))
-            maybe = batch.column("maybe").is_valid().to_numpy(zero_copy_only=False)
-            total = [int(s.sum(dtype=np.uint64)) ^ len(s) if m else None for s, m in zip(sets, maybe)]
-            other = [int(np.bitwise_xor.reduce(mixed(s))) if m else None for s, m in zip(sets, maybe)]
-            signed = lambda xs: pa.array([None if x is None else x - (x >> 63 << 64) for x in xs], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(size), signed(total), signed(other),
-                                              pa.array([s.view(np.int64) if m else None for s, m in zip(sets, maybe)], pa.list_(pa.int64()))],
-                                             names=["id", "n", "digest", "digest2", "grams"])
+    def summary_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = ngram_sets(batch.column("text"), words)
+        size = np.fromiter(map(len, sets), np.int64, len(sets))
+        maybe = batch.column("maybe").is_valid().to_numpy(zero_copy_only=False)
+        total = [int(s.sum(dtype=np.uint64)) ^ len(s) if m else None for s, m in zip(sets, maybe)]
+        other = [int(np.bitwise_xor.reduce(mixed(s))) if m else None for s, m in zip(sets, maybe)]
+        signed = lambda xs: pa.array([None if x is None else x - (x >> 63 << 64) for x in xs], pa.int64())
+        return pa.RecordBatch.from_arrays([batch.column("id"), pa.array(size), signed(total), signed(other),
+                                           pa.array([s.view(np.int64) if m else None for s, m in zip(sets, maybe)], pa.list_(pa.int64()))],
+                                          names=["id", "n", "digest", "digest2", "grams"])
 
-    return summarize
+    return lambda batches: map(summary_of, text_slices(batches, SLICE))
 
 
 def families(sets: DataFrame) -> DataFrame:
@@ -240,6 +246,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     finish()
     if links:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
+    give_back_memory()
 
 
 def _central(sets: DataFrame, members: DataFrame) -> DataFrame:
