host_sessions: read and parse the records once

Symptom: host_sessions shuffled 435 MB for 0.06 GB of records, and read and parsed every record twice.
Evidence: The plan had two scans of the records. For the first and last time of each minute the optimizer left out the removal of copies, so the two uses of the records could not share a shuffle; sums per minute and page were then shuffled twice.
Fix: Both uses now start from the same de-duplicated records. Requests are joined with their minute's session directly, and summed up only once, per session.
Effect: at 1 GB of input CPU 639 -> 523 s, shuffle 4.28 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.50 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 419 -> 403 MB; at 6 GB of input CPU 2799 -> 1970 s, shuffle 24.81 -> 16.17 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 2.98 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 302 -> 470 MB; with hot keys, at 1 GB of input CPU 642 -> 469 s, shuffle 4.28 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.50 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 419 -> 403 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logpulse.functions.parsing import ascii_lower, resource
 from logpulse.functions.timeparse import utc_hour, utc_minute
 from logpulse.operators.ranking import top_k
-from logpulse.operators.requests import valid_rows
+from logpulse.operators.requests import once_per_row, valid_rows
 from logpulse.operators.sequences import previous_row, running_sum
 from logpulse.plans.sqlparts import TIMED_CTE, lower_ascii, utc_trunc
 from logpulse.sources.tables import raw_log_records
@@ -186,24 +186,23 @@ def sessionized(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_G
 def host_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each host's requests grouped into sessions split by more than ``gap_seconds`` of silence.
 
-    Requests of the same minute always share a session, so they are summed
-    up first.  Only these sums are put in order, of which even the busiest
-    host has no more than there are minutes.
+    Requests of the same minute always share a session, so only the first
+    and last time of each minute are put in order.  Even the busiest host
+    has no more of them than there are minutes.
     """
     v = _timed(spark, data_dir, "host_lc", "resource", "bytes",
                derived={"host_lc": ascii_lower(F.col("host")), "resource": resource(F.col("path"))})
-    part = F.floor(F.unix_seconds("log_time") / max(1, min(60, gap_seconds)))
-    sums = v.groupBy(F.col("host_lc").alias("host"), part.alias("part"), "resource").agg(
-        F.min("log_time").alias("first"), F.max("log_time").alias("last"), F.count(F.lit(1)).alias("requests"),
-        F.sum(F.col("bytes").cast("decimal(20,0)")).alias("bytes"))
-    parts = sums.groupBy("host", "part").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    # As a generated column: the records are then de-duplicated once, before both uses of them below.
+    v = once_per_row(v.withColumnRenamed("host_lc", "host"), "part",
+                     F.floor(F.unix_seconds("log_time") / max(1, min(60, gap_seconds))))
+    parts = v.groupBy("host", "part").agg(F.min("log_time").alias("first"), F.max("log_time").alias("last"))
     in_time = Window.partitionBy("host").orderBy("part")
     silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
     parts = parts.withColumn("new", F.coalesce((silence > gap_seconds * 1_000_000).cast("int"), F.lit(1)))
     parts = parts.select("host", "part", F.sum("new").over(in_time).alias("session_no"))
-    return sums.join(parts, ["host", "part"]).groupBy("host", "session_no").agg(
-        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
-        F.sum("requests").alias("requests"), F.sum("bytes").try_cast("bigint").alias("bytes"),
+    return v.join(parts, ["host", "part"]).groupBy("host", "session_no").agg(
+        F.min("log_time").alias("session_start"), F.max("log_time").alias("session_end"),
+        F.count(F.lit(1)).alias("requests"), F.sum(F.col("bytes").cast("decimal(20,0)")).try_cast("bigint").alias("bytes"),
         F.countDistinct("resource").alias("resources")).drop("session_no")
 
 
