parsed_requests_load: remove copies while a record is only its line

Symptom: parsed_requests_load shuffled 198 MB and cached 312 MB for 0.06 GB of records.
Evidence: Records were parsed before copies were removed, so the shuffle and the cache carried each line twice, as text and as its ten fields. The records themselves are scanned only once, and the loaded table once, as the result.
Fix: Copies are removed by record key, arrival day and line. Parsing follows, and only rejected records keep their line.
Effect: at 1 GB of input CPU 718 -> 658 s, shuffle 1.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 3.99 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 2677 -> 2241 s, shuffle 11.83 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 40.06 -> 23.25 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 720 -> 652 s, shuffle 1.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 3.99 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 537 -> 336 MB.

@@ -40,9 +40,14 @@ def _append(df: DataFrame, path: str) -> None:
 
 
 def load_parsed_requests(raw: DataFrame, requests_path: str, quarantine_path: str) -> None:
-    """Parse raw-topic records once and write valid ones and rejects to their tables."""
-    p = with_parsed(raw_topic(raw)).withColumn("arrival_day", utc_day(F.col("timestamp")))
-    p = distinct_records(p.select(*RECORD_KEY, "arrival_day", "value", *PARSED_FIELDS, "is_valid")).persist()
+    """Parse raw-topic records once and write valid ones and rejects to their tables.
+
+    All parsed fields are needed, so copies are removed first, while a record
+    is still only its line.  The line itself is kept on only for rejects.
+    """
+    records = raw_topic(raw).withColumn("arrival_day", utc_day(F.col("timestamp")))
+    p = with_parsed(distinct_records(records.select(*RECORD_KEY, "arrival_day", "value")))
+    p = p.withColumn("value", F.when(~F.col("is_valid"), F.col("value"))).persist()
     try:
         _append(p.where("is_valid").select(*REQUEST_COLUMNS), requests_path)
         _append(p.where(~F.col("is_valid")).select(*RECORD_KEY, "value", "arrival_day"), quarantine_path)
