continuous_file_analysis: read new log files once to number their lines

Symptom: continuous_file_analysis read 5,001,982 rows for 1,000,000 log lines.
Evidence: Each micro-batch read its text files twice, 147 MB each time: once for the lines, once more to count the lines of every file split. The counts came from a column-pruned copy of the plan, which could not share the shuffle.
Fix: Lines are dealt by file and split in a common table expression. With places that are not deterministic Spark runs it once, so lines and counts come from one read and always from the same splits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 759 -> 727 s, shuffle 2.77 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 2.82 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 3006 -> 2771 s, shuffle 16.66 -> 15.34 GB, spill 0.00 -> 0.00 GB, read 26.14 -> 17.33 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 731 -> 650 s, shuffle 2.77 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 2.82 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 638 -> 403 MB.

@@ -13,7 +13,7 @@ levels:
    span of the ordering column, not with the row count;
 3. a join on (group, chunk) brings that carry back.
 
-The summaries are aggregated from the window output of step 1 (each
+Summaries other than row counts are aggregated from the window output of step 1 (each
 summary reads a window column, so Catalyst cannot prune the window away
 and re-plan the summary from the raw input).  That output is already
 partitioned by (group, chunk), so the input is read and shuffled once (the
@@ -49,16 +49,21 @@ def _with_chunk(df: DataFrame, chunk: Column | str) -> tuple[DataFrame, str, lis
 
 def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: Column | str,
                 out: str = "row_no") -> DataFrame:
-    """Number rows from 1 within each group of ``by`` in ``order``, without gaps."""
+    """Number rows from 1 within each group of ``by`` in ``order``, without gaps.
+
+    Rows with a column that is not deterministic, such as lines placed by
+    ``monotonically_increasing_id``, are read and shuffled once: Spark does
+    not repeat a common table expression that could come out differently.
+    """
     d, ck, extra = _with_chunk(df, chunk)
-    w = Window.partitionBy(*by, ck).orderBy(*order)
-    d = d.withColumn("_local", F.row_number().over(w))
-    sizes = d.groupBy(*by, ck).agg(F.max("_local").alias("_n"))
-    before = sizes.select(*by, ck, F.coalesce(
-        F.sum("_n").over(Window.partitionBy(*by).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_base"))
-    joined = d.join(before, on=[*by, ck], how="inner")
-    return joined.withColumn(out, (F.col("_base") + F.col("_local")).cast("bigint")).drop("_local", "_base", *extra)
+    group, key, place = (", ".join(f"`{c}`" for c in columns) for columns in (by, [*by, ck], order))
+    return d.sparkSession.sql(f"""
+        WITH dealt AS (SELECT * FROM {{rows}} DISTRIBUTE BY {key}),
+        sizes AS (SELECT {key}, count(*) AS _n FROM dealt GROUP BY {key}),
+        bases AS (SELECT {key}, coalesce(sum(_n) OVER (
+            PARTITION BY {group} ORDER BY `{ck}` ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _base FROM sizes)
+        SELECT * EXCEPT (_base), _base + row_number() OVER (PARTITION BY {key} ORDER BY {place}) AS `{out}`
+        FROM dealt JOIN bases USING ({key})""", rows=d).drop(*extra)
 
 
 def prior_max(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: Column | str, value: str,

@@ -37,6 +37,13 @@ def test_row_numbers(rows, chunk_size):
     assert _as_set(got, "x") == _as_set(want, "x")
 
 
+def test_row_numbers_leave_out_null_groups_and_number_equal_rows(spark):
+    df = spark.createDataFrame([("a", 1, None), ("a", 1, "x"), ("a", 9, ""), (None, 1, "y")], "g string, pos long, v string")
+    for rows, want in ((df, [("a", 1), ("a", 2), ("a", 3)]), (df.where("false"), [])):
+        got = row_numbers(rows, ["g"], ["pos"], F.floor(F.col("pos") / 5), out="x")
+        assert sorted(got.columns) == ["g", "pos", "v", "x"] and sorted(tuple(r) for r in got.select("g", "x").collect()) == want
+
+
 @pytest.mark.parametrize("chunk_size", [1, 37, 100000])
 def test_prior_max(rows, chunk_size):
     got = prior_max(rows, ["g"], ["pos", "tie"], F.floor(F.col("pos") / chunk_size), "v", out="x")

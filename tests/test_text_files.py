@@ -36,6 +36,18 @@ def test_numbering_follows_file_order_across_splits(spark):
         assert len(got[name]) == len(lines)
 
 
+def test_files_are_read_once(spark):
+    folder = tempfile.mkdtemp(prefix="logs-")
+    with open(os.path.join(folder, "a.log"), "w") as f:
+        f.write("first\nsecond\n")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows which shuffles are used again
+    try:
+        plan = read_text_lines(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan text") == 1
+
+
 def test_text_files_become_keyed_records(spark):
     from logpulse.plans.files import text_file_records
 
