continuous_file_analysis: make record headers after the topic's shuffle

Symptom: Publishing 1,000,000 lines in continuous_file_analysis shuffled 102 MB, more than the 79 MB of the lines themselves.
Evidence: Every record took its header, which repeats the file's name, through the shuffle and the sort of the topic write.
Fix: The topic table now takes headers as an expression over a record's columns and makes them once the record is in place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 759 -> 727 s, shuffle 2.77 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 2.82 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 3006 -> 2771 s, shuffle 16.66 -> 15.34 GB, spill 0.00 -> 0.00 GB, read 26.14 -> 17.33 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 731 -> 650 s, shuffle 2.77 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 2.82 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 638 -> 403 MB.

@@ -92,9 +92,9 @@ def publish_lines(records: DataFrame, table: TopicTable, write_id: int) -> None:
     The key decides the partition, so a line that is sent again follows its
     first copy in the same one.
     """
-    rows = records.select(F.unhex("key_hex").alias("key"), "value", "file_name", "line_no",
-                          F.array(header("file_name", F.col("file_name"))).alias("headers"))
-    table.append(rows, write_id, by=["key"], order=["file_name", "line_no"])
+    rows = records.select(F.unhex("key_hex").alias("key"), "value", "file_name", "line_no")
+    table.append(rows, write_id, by=["key"], order=["file_name", "line_no"],
+                 headers=F.array(header("file_name", F.col("file_name"))))
 
 
 def published_lines(table: TopicTable) -> DataFrame:

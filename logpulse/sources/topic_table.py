@@ -52,12 +52,14 @@ class TopicTable:
         ends = self.spark.read.schema(ENDS).parquet(self._ends_path(write_id))
         return {r.partition: r.end_offset for r in ends.collect()}
 
-    def append(self, records: DataFrame, write_id: int, by: list[str], order: list[str]) -> None:
-        """Add ``records`` (``key``, ``value`` and optionally ``headers``) as write ``write_id``.
+    def append(self, records: DataFrame, write_id: int, by: list[str], order: list[str], headers: Column | None = None) -> None:
+        """Add ``records`` (``key``, ``value`` and what the other arguments use) as write ``write_id``.
 
         Rows that agree in the columns ``by`` go to one partition, in the
         order of the columns ``order``; together they must tell rows apart,
         so that a repeated write gives every record the same offset.
+        ``headers`` are made from a record's columns once it is in place, so
+        that they need not be shuffled and sorted.
         """
         if path_exists(self.spark, f"{self._ends_path(write_id)}/_SUCCESS"):
             return
@@ -67,11 +69,10 @@ class TopicTable:
         place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
         starts = F.create_map(*[c for p, end in before.items() for c in (F.lit(p), F.lit(end).cast("bigint"))])
         start = F.coalesce(starts[F.spark_partition_id()], F.lit(0)) if before else F.lit(0)
-        headers = F.col("headers") if "headers" in records.columns else F.array()
         placed.select(F.lit(self.topic).alias("topic"), F.spark_partition_id().alias("partition"),
                       (start + place).cast("bigint").alias("offset"), F.col("key").cast("binary").alias("key"), "value",
                       F.current_timestamp().alias("timestamp"),
-                      headers.cast(HEADERS).alias("headers")
+                      (F.array() if headers is None else headers).cast(HEADERS).alias("headers")
                       ).write.mode("overwrite").parquet(f"{self.folder}/records/write_id={write_id}")
         ends = self.written(write_id).groupBy("partition").agg((F.max("offset") + 1).alias("end_offset")).collect()
         merged = before | {r.partition: r.end_offset for r in ends}

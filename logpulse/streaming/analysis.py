@@ -67,9 +67,8 @@ class LogAnalysis:
         changed = self.counts.summed(self.counts.after(epoch).where(F.col("batch_id") >= F.lit(first)))
         before = added_totals(self.totals.read(epoch), changed, KEY, sign=-1)
         messages = batch_messages(batch_totals(changed, before), negative_zones_only=self.negative_zones_only)
-        self.results.append(messages.select(F.col("message_type").alias("key"), "value", "batch_id",
-                                            F.array(header("batch_id", F.col("batch_id"))).alias("headers")),
-                            epoch, by=["key"], order=["batch_id", "key"])
+        self.results.append(messages.select(F.col("message_type").alias("key"), "value", "batch_id"), epoch, by=["key"],
+                            order=["batch_id", "key"], headers=F.array(header("batch_id", F.col("batch_id"))))
         if self.kafka_servers:
             sent = self.results.written(epoch).orderBy("partition", "offset")
             write_kafka(sent.select("key", "value"), self.kafka_servers, self.results.topic)

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from logpulse.sources.topic_table import TopicTable
+from logpulse.sources.topic_table import TopicTable, header, header_value
 from logpulse.streaming.analysis import LogAnalysis, result_topic
 from logpulse.streaming.common import run_until_caught_up
 from logpulse.streaming.seen import RecordCounts
@@ -37,6 +37,15 @@ def test_offsets_have_no_gaps_and_a_retried_write_adds_nothing(spark, tmp_path):
         assert [o for o, _ in mine] == list(range(len(mine))) and [v for _, v in mine] == sorted(v for _, v in mine)
 
 
+def test_headers_are_made_from_the_records_columns(spark, tmp_path):
+    topic = TopicTable(spark, str(tmp_path / "topic"), "t", partitions=2)
+    rows = _messages(spark, 0, 3).withColumn("source", F.when(F.col("id") > 0, F.concat(F.lit("file "), "id")))
+    topic.append(rows, 0, by=["key"], order=["id"], headers=F.array(header("source", F.col("source"))))
+    topic.append(rows, 1, by=["key"], order=["id"])
+    found = topic.records().select("value", F.size("headers"), header_value("source")).collect()
+    assert Counter(map(tuple, found)) == Counter([("v0", 1, None), ("v1", 1, "file 1"), ("v2", 1, "file 2"), ("v0", 0, None), ("v1", 0, None), ("v2", 0, None)])
+
+
 def test_half_a_write_is_not_seen_and_is_replaced(spark, tmp_path):
     folder = str(tmp_path / "topic")
     topic = TopicTable(spark, folder, "t", partitions=2)
